@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerisk.functions.dates import ts_literal
-from aerisk.operators.reports import SCORE_ORDER
+from aerisk.operators.reports import score_order
 from aerisk.rules import DRIVERS, GUIDANCE, SEVERITY_PHRASES, Driver
 
 LIST_COLUMNS = (
@@ -20,7 +20,8 @@ HISTORY_COLUMNS = (
     "event_time", "kafka_timestamp", "aqi", "pm25", "ozone", "temperature_c", "humidity", "weather_risk_score",
     "final_risk_score", "final_risk_level",
 )
-PATIENT_ORDER = (F.col("final_risk_score").desc_nulls_last(), F.col("patient_id").asc(), F.col("city").asc_nulls_last())
+def patient_order() -> tuple:
+    return F.col("final_risk_score").desc_nulls_last(), F.col("patient_id").asc(), F.col("city").asc_nulls_last()
 
 
 def list_patients(current_patients_df: DataFrame, levels: Sequence[str] = ("high",), city: str | None = "All",
@@ -30,13 +31,13 @@ def list_patients(current_patients_df: DataFrame, levels: Sequence[str] = ("high
     rows = rows.filter(F.col("final_risk_level").isin(list(levels))) if levels else rows.filter(F.lit(False))
     if city is not None and city != "All":
         rows = rows.filter(F.col("city") == F.lit(city))
-    return rows.orderBy(*PATIENT_ORDER).limit(limit).select(*LIST_COLUMNS)
+    return rows.orderBy(*patient_order()).limit(limit).select(*LIST_COLUMNS)
 
 
 def search_patients(current_patients_df: DataFrame, text: str = " AB1 ", limit: int = 50) -> DataFrame:
     """Case-insensitive id search; '%' and '_' in the text act as wildcards."""
     pattern = "%" + text.strip() + "%"
-    return current_patients_df.filter(F.col("patient_id").ilike(pattern)).orderBy(*PATIENT_ORDER).limit(limit).select(
+    return current_patients_df.filter(F.col("patient_id").ilike(pattern)).orderBy(*patient_order()).limit(limit).select(
         *LIST_COLUMNS
     )
 
@@ -55,7 +56,7 @@ def busiest_patient(scores: DataFrame) -> DataFrame:
 
 def patient_history(scores: DataFrame, patient_id: str, limit: int = 200) -> DataFrame:
     """One patient's newest score rows."""
-    return scores.filter(F.col("patient_id") == F.lit(patient_id)).orderBy(*SCORE_ORDER).limit(limit).select(
+    return scores.filter(F.col("patient_id") == F.lit(patient_id)).orderBy(*score_order()).limit(limit).select(
         *HISTORY_COLUMNS
     )
 

@@ -18,12 +18,14 @@ from aerisk.functions.numeric import exact_mean, mean_above
 from aerisk.operators.current import latest_per
 from aerisk.rules import AQI_UNHEALTHY, OZONE_GUIDELINE, PM25_GUIDELINE
 
-SCORE_ORDER = (
-    F.col("event_time").desc_nulls_last(),
-    F.col("kafka_timestamp").desc_nulls_last(),
-    F.col("event_id").desc_nulls_last(),
-    F.col("final_risk_score").desc_nulls_last(),
-)
+def score_order() -> tuple:
+    """Newest score rows first: event time, broker time, event id, score; NULLs last."""
+    return (
+        F.col("event_time").desc_nulls_last(),
+        F.col("kafka_timestamp").desc_nulls_last(),
+        F.col("event_id").desc_nulls_last(),
+        F.col("final_risk_score").desc_nulls_last(),
+    )
 
 
 def trailing_window(df: DataFrame, now: dt.datetime, hours: float, ts_col: str = "event_time") -> DataFrame:
@@ -118,7 +120,7 @@ def exposure_ranking(scores: DataFrame, current: DataFrame, now: dt.datetime, li
 
 def recent_events(scores: DataFrame, limit: int = 200) -> DataFrame:
     """Newest score rows for the live feed (no patient id)."""
-    return scores.orderBy(*SCORE_ORDER).limit(limit).select(
+    return scores.orderBy(*score_order()).limit(limit).select(
         "event_time", "kafka_timestamp", "location_id", "aqi", "pm25", "ozone", "temperature_c",
         "weather_risk_score", "final_risk_score", "final_risk_level",
     )

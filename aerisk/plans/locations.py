@@ -8,8 +8,7 @@ from aerisk.operators import locations as location_ops
 from aerisk.plans.context import Tables
 from aerisk.plans.features import patient_baseline_frame
 from aerisk.session import scratch_dir
-from aerisk.sources.manifest import MANIFEST_ORDER, read_manifest_text, write_manifest
-from aerisk.sources.manifest import filter_manifest
+from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +43,7 @@ def write_and_read_manifest(spark: SparkSession, manifest: DataFrame, purpose: s
     path = scratch_dir(spark, purpose) + "/location_manifest"
     write_manifest(manifest, path)
     back = filter_manifest(read_manifest_text(spark, path), min_patient_count=0)
-    return path, back.orderBy(*MANIFEST_ORDER)
+    return path, back.orderBy(*manifest_order())
 
 
 def build_location_manifest(spark: SparkSession, root: str) -> DataFrame:

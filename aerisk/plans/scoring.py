@@ -39,15 +39,15 @@ def current_patients(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).current_patients()
 
 
-def run_score_stream(spark: SparkSession, records_path: str, cohort_path_: str, scores_path: str,
-                     checkpoint: str) -> None:
+def run_score_stream(spark: SparkSession, records_dir: str, cohort_path_: str, scores_path: str,
+                     checkpoint: str, file_glob: str | None = None) -> None:
     """Drain every landed record through the scoring stream into ``scores_path`` and stop.
 
     The cohort snapshot is read once; its row count is the broadcast bound.
     """
     cohort = side_cohort(spark.read.parquet(cohort_path_))
     rows = cohort.count()
-    records = read_event_stream(spark, path=records_path, starting_offsets="earliest")
+    records = read_event_stream(spark, path=records_dir, starting_offsets="earliest", file_glob=file_glob)
     query = write_score_stream(stream_scores(records, cohort, rows), scores_path, checkpoint,
                                available_now=True)
     query.awaitTermination()
@@ -80,8 +80,8 @@ class Warehouse:
         run_feature_build(self.tables, self.features)
 
     def run_stream(self) -> None:
-        records = f"{self.tables.root.rstrip('/')}/env_records.parquet"
-        run_score_stream(self.spark, records, self.cohort, self.stream_scores, self.stream_checkpoint)
+        run_score_stream(self.spark, self.tables.root, self.cohort, self.stream_scores, self.stream_checkpoint,
+                         file_glob="env_records.parquet")
 
     def load_scores(self) -> DataFrame:
         return load_new_files(self.spark, self.stream_scores, self.wh_scores, self.wh_scores_checkpoint,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aerisk import schemas
 from aerisk.sources.sinks import write_single_csv
 
-MANIFEST_ORDER = [F.col("patient_count").desc(), F.col("location_id").asc()]
+def manifest_order() -> list:
+    return [F.col("patient_count").desc(), F.col("location_id").asc()]
 
 
 class EmptyManifestError(ValueError):
@@ -17,7 +18,7 @@ class EmptyManifestError(ValueError):
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one header CSV file in manifest order."""
-    write_single_csv(manifest, path, MANIFEST_ORDER)
+    write_single_csv(manifest, path, manifest_order())
 
 
 def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:

@@ -24,12 +24,13 @@ SCORE_TABLE = T.StructType(schemas.SCORES.fields + [T.StructField("event_date",
 
 def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, path: str | None = None,
                       topic: str = TOPIC, starting_offsets: str = "latest",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Subscribe to ``topic`` on the broker, or read landed broker records from files.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) this is the
-    Kafka source. With ``path`` it is a file source over Parquet files that
-    hold the Kafka source's columns, for replay and offline runs.
+    Kafka source. With ``path`` (a folder) it is a file source over Parquet
+    files that hold the Kafka source's columns, for replay and offline runs;
+    ``file_glob`` picks the record files among others in that folder.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", starting_offsets)
@@ -41,6 +42,8 @@ def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, pa
     reader = spark.readStream.schema(schemas.RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path).filter(F.col("topic") == F.lit(topic))
 
 
