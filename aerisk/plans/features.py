@@ -13,6 +13,7 @@ from aerisk.operators import baseline as baseline_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.plans.context import DEFAULT_TODAY, Tables
+from aerisk.plans.reference_sql import FEATURE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
 from aerisk.sources.tables import require_columns
@@ -150,3 +151,24 @@ def preview_patient_baseline(spark: SparkSession, root: str, n: int = 10) -> Dat
         F.col("zip").asc_nulls_last(),
     ).limit(n)
     return first.withColumn("total_rows", F.lit(total).cast("long"))
+
+# DuckDB statements of the same results, used by the tests as independent checks.
+REFERENCE_DATE_SQL = with_ctes(FEATURE_CTES, "SELECT as_of FROM ref")
+VALIDATED_PATIENTS_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM vp")
+CONDITION_FEATURES_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM cf")
+ENCOUNTER_FEATURES_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM ef")
+MEDICATION_FEATURES_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM mf")
+PATIENT_FEATURES_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM features")
+RESPIRATORY_COHORT_SQL = with_ctes(FEATURE_CTES, "SELECT * FROM cohort")
+FEATURE_SUMMARY_SQL = with_ctes(FEATURE_CTES, """
+SELECT t AS total_patients, h AS high_count, m AS medium_count, l AS low_count, c AS cohort_count,
+  CASE WHEN t > 0 THEN ((2000 * h + t) // (2 * t)) / 10.0 END AS high_pct,
+  CASE WHEN t > 0 THEN ((2000 * m + t) // (2 * t)) / 10.0 END AS medium_pct,
+  CASE WHEN t > 0 THEN ((2000 * l + t) // (2 * t)) / 10.0 END AS low_pct,
+  CASE WHEN t > 0 THEN ((2000 * c + t) // (2 * t)) / 10.0 END AS cohort_pct
+FROM (SELECT CAST(count(*) AS BIGINT) AS t,
+  CAST(count(*) FILTER (WHERE ehr_risk_level = 'high') AS BIGINT) AS h,
+  CAST(count(*) FILTER (WHERE ehr_risk_level = 'medium') AS BIGINT) AS m,
+  CAST(count(*) FILTER (WHERE ehr_risk_level = 'low') AS BIGINT) AS l,
+  (SELECT CAST(count(*) AS BIGINT) FROM cohort) AS c FROM features)
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import locations as location_ops
 from aerisk.plans.context import Tables
+from aerisk.plans.reference_sql import SCORE_CTES, with_ctes
 from aerisk.plans.features import patient_baseline_frame
 from aerisk.session import scratch_dir
 from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest
@@ -56,3 +57,19 @@ def baseline_location_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The manifest built from the baseline rows, covering unvalidated towns."""
     manifest = location_ops.location_manifest(patient_baseline_frame(spark, root))
     return write_and_read_manifest(spark, manifest, "baseline-manifest")[1]
+
+# DuckDB statements of the same results, used by the tests as independent checks.
+DIM_LOCATION_SQL = with_ctes(SCORE_CTES, "SELECT * FROM dim")
+LOCATION_RISK_SQL = with_ctes(SCORE_CTES, "SELECT * FROM loc_risk")
+HIGH_RISK_TOWNS_SQL = with_ctes(SCORE_CTES, """
+SELECT location_id, city, state, high_count, patient_count, avg_risk_score FROM loc_risk WHERE high_count > 0
+ORDER BY high_count DESC, avg_risk_score DESC, location_id
+""")
+STATE_RISK_SQL = with_ctes(SCORE_CTES, """
+SELECT CASE WHEN count(*) = 0 THEN NULL ELSE CAST(sign(s) * ((2 * abs(s) * 100 + n * 1000000) // (2 * n * 1000000))
+    AS DOUBLE) / 100.0 END AS state_avg_risk_score,
+  CAST(coalesce(sum(patient_count), 0) AS BIGINT) AS total_patients, CAST(count(*) AS BIGINT) AS location_count
+FROM loc_risk, (SELECT sum(CAST(round(avg_risk_score * 1000000) AS BIGINT)) AS s, count(avg_risk_score) AS n
+  FROM loc_risk) AS agg
+GROUP BY s, n
+""")

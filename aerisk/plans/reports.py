@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import reports as report_ops
 from aerisk.plans.context import Tables
+from aerisk.plans.reference_sql import SCORE_CTES, with_ctes
 
 
 def pollutant_trend(spark: SparkSession, root: str, location_id: str | None = None) -> DataFrame:
@@ -71,3 +72,11 @@ def risk_by_condition(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_level_matrix(spark: SparkSession, root: str) -> DataFrame:
     return report_ops.condition_level_matrix(risk_by_condition(spark, root))
+
+# DuckDB statements of the same results, used by the tests as independent checks.
+RISK_DISTRIBUTION_SQL = with_ctes(SCORE_CTES, """
+SELECT lvl AS final_risk_level, CAST(coalesce(n, 0) AS BIGINT) AS patients FROM
+  (VALUES ('high'), ('medium'), ('low')) AS l(lvl)
+  LEFT JOIN (SELECT final_risk_level, count(*) AS n FROM current_s GROUP BY 1) c ON c.final_risk_level = l.lvl
+UNION ALL SELECT 'total', CAST(count(*) AS BIGINT) FROM current_s
+""")

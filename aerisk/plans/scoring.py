@@ -8,6 +8,7 @@ from aerisk import schemas
 from aerisk.operators import events as event_ops
 from aerisk.plans.context import Tables
 from aerisk.plans.features import run_feature_build
+from aerisk.plans.reference_sql import SCORE_COLUMNS, SCORE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import reload_table
 from aerisk.streaming.loader import load_new_files
@@ -115,3 +116,13 @@ def reload_feature_table(spark: SparkSession, root: str) -> DataFrame:
     wh.reload_features()
     return wh.reload_features()
 
+# DuckDB statements of the same results, used by the tests as independent checks.
+DECODE_EVENTS_SQL = with_ctes(SCORE_CTES, "SELECT * FROM ev")
+SCORE_EVENTS_SQL = with_ctes(SCORE_CTES, f"SELECT {SCORE_COLUMNS} FROM scores_l")
+CURRENT_SCORES_SQL = with_ctes(SCORE_CTES, f"SELECT {SCORE_COLUMNS} FROM current_s")
+CURRENT_PATIENTS_SQL = with_ctes(SCORE_CTES, """
+SELECT c.patient_id, c.location_id, c.final_risk_level, c.final_risk_score, c.weather_risk_score, c.aqi, c.pm25,
+  c.ozone, c.event_time, f.age, f.gender, f.city, f.state, f.has_asthma, f.has_copd, f.uses_oxygen,
+  f.ehr_risk_score, f.ehr_risk_level
+FROM current_s c JOIN features f ON c.patient_id = f.patient_id
+""")
