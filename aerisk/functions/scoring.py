@@ -27,11 +27,21 @@ def _z(col: str | Column) -> Column:
     return F.coalesce(_c(col), F.lit(0))
 
 
+def band_score_sql(column: str, band: Band) -> str:
+    """:func:`band_score` as one SQL CASE expression over a named column."""
+    ref = f"`{column}`"
+    arms = [f"WHEN {ref} > {float(t)!r} THEN {s}" for t, s in band.above]
+    arms += [f"WHEN {ref} < {float(t)!r} THEN {s}" for t, s in band.below]
+    return f"CAST(CASE {' '.join(arms)} ELSE 0 END AS INT)"
+
+
 def band_score(value: str | Column, band: Band) -> Column:
     """Score of the first passed threshold (strict > for ``above``, < for ``below``); else 0.
 
     NaN compares above every threshold, so it takes the top ``above`` band.
     """
+    if isinstance(value, str):
+        return F.expr(band_score_sql(value, band))
     v = _c(value)
     expr = None
     for threshold, score in band.above:

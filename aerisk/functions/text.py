@@ -43,6 +43,22 @@ def keyword_hit(rule: KeywordFlag, upper_col: Column | None = None) -> Column:
     return matches_any(text, rule.terms, rule.words)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def keyword_hit_sql(rule: KeywordFlag, column: str) -> str:
+    """The same test as :func:`keyword_hit` as one SQL expression over an upper-cased column.
+
+    Built as text so a rule with many terms is a single expression for the
+    planner rather than one client call per term.
+    """
+    ref = f"`{column}`"
+    tests = [f"contains({ref}, {_sql_text(t)})" for t in rule.terms]
+    tests += [f"({ref} RLIKE {_sql_text(chr(92) + 'b' + w + chr(92) + 'b')})" for w in rule.words]
+    return "(" + " OR ".join(tests) + ")" if tests else "false"
+
+
 def empty_to_null(col: str | Column) -> Column:
     """The text, with the empty string read as NULL (no trimming)."""
     c = F.col(col) if isinstance(col, str) else col

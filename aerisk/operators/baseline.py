@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerisk import schemas
 from aerisk.functions.dates import age_years, strict_date
 from aerisk.functions.scoring import baseline_risk
-from aerisk.functions.text import empty_to_null, keyword_hit, location_id, upper_text
+from aerisk.functions.text import empty_to_null, keyword_hit_sql, location_id, upper_text
 from aerisk.rules import BASELINE_FLAGS, BaselineWeights, KeywordFlag
 from aerisk.sources.tables import MissingColumnError, column_or_null, pick_column, require_columns
 
@@ -19,10 +19,10 @@ MODERN_COLUMNS = ("Id", "BIRTHDATE", "GENDER", "RACE", "ETHNICITY", "CITY", "STA
 def baseline_flags(conditions: DataFrame, rules: tuple[KeywordFlag, ...] = BASELINE_FLAGS) -> DataFrame:
     """Four undated flags per distinct patient from plain description substrings."""
     require_columns(conditions, ("PATIENT", "DESCRIPTION"), "conditions")
-    text = upper_text("DESCRIPTION")
-    rows = conditions.filter(F.col("PATIENT").isNotNull()).select(
-        F.col("PATIENT").alias("patient_id"), *[keyword_hit(r, text).alias(r.name) for r in rules]
+    upper = conditions.filter(F.col("PATIENT").isNotNull()).select(
+        F.col("PATIENT").alias("patient_id"), upper_text("DESCRIPTION").alias("_text")
     )
+    rows = upper.select("patient_id", *[F.expr(keyword_hit_sql(r, "_text")).alias(r.name) for r in rules])
     return rows.groupBy("patient_id").agg(*[F.max(F.col(r.name).cast("int")).alias(r.name) for r in rules])
 
 

@@ -33,19 +33,19 @@ def decode_events(records: DataFrame, value_col: str = "value", ts_col: str = "t
 
 def with_weather_scores(events: DataFrame) -> DataFrame:
     """Add the banded component scores and their 0-15 sum to each event."""
-    return (
-        events.withColumn("aqi_score", scoring.aqi_score("aqi"))
-        .withColumn("pm25_score", scoring.pm25_score("pm25"))
-        .withColumn("particulate_score", F.greatest("aqi_score", "pm25_score"))
-        .withColumn("ozone_score", scoring.ozone_score("ozone"))
-        .withColumn("humidity_score", scoring.humidity_score("humidity"))
-        .withColumn("temperature_score", scoring.temperature_score("temperature_c"))
-        .withColumn(
-            "weather_risk_score",
-            (F.col("particulate_score") + F.col("ozone_score") + F.col("humidity_score")
-             + F.col("temperature_score")).cast("int"),
-        )
-    )
+    banded = events.withColumns({
+        "aqi_score": scoring.aqi_score("aqi"),
+        "pm25_score": scoring.pm25_score("pm25"),
+        "ozone_score": scoring.ozone_score("ozone"),
+        "humidity_score": scoring.humidity_score("humidity"),
+        "temperature_score": scoring.temperature_score("temperature_c"),
+    })
+    return banded.withColumns({
+        "particulate_score": F.expr("greatest(aqi_score, pm25_score)"),
+        "weather_risk_score": F.expr(
+            "CAST(greatest(aqi_score, pm25_score) + ozone_score + humidity_score + temperature_score AS INT)"
+        ),
+    })
 
 
 def weather_risk_scores(events: DataFrame) -> DataFrame:

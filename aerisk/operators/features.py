@@ -16,7 +16,7 @@ from aerisk import schemas
 from aerisk.functions import scoring
 from aerisk.functions.dates import date_prefix
 from aerisk.functions.numeric import percent
-from aerisk.functions.text import keyword_hit, upper_text
+from aerisk.functions.text import keyword_hit_sql, upper_text
 from aerisk.rules import (
     COHORT_FLAGS,
     CONDITION_FLAGS,
@@ -42,15 +42,19 @@ def _recent(day: Column, as_of: Column, days: int) -> Column:
     return day >= F.date_sub(as_of, days)
 
 
-def _hits(rules: tuple[KeywordFlag, ...], recent: Column | None = None) -> list[Column]:
-    upper_cache: dict[str, Column] = {}
+def _upper_columns(rules: tuple[KeywordFlag, ...]) -> list[Column]:
+    """Each text column the rules read, upper-cased once per row as ``_U_<column>``."""
+    names = sorted({r.column for r in rules})
+    return [upper_text(n).alias(f"_U_{n}") for n in names]
+
+
+def _hits(rules: tuple[KeywordFlag, ...], recent: str | None = None) -> list[Column]:
     out = []
     for rule in rules:
-        text = upper_cache.setdefault(rule.column, upper_text(rule.column))
-        hit = keyword_hit(rule, text)
+        hit = keyword_hit_sql(rule, f"_U_{rule.column}")
         if rule.recent_only and recent is not None:
-            hit = hit & F.coalesce(recent, F.lit(False))
-        out.append(hit.alias(rule.name))
+            hit = f"({hit} AND coalesce(`{recent}`, false))"
+        out.append(F.expr(hit).alias(rule.name))
     return out
 
 
@@ -58,24 +62,24 @@ def condition_indicators(conditions: DataFrame, as_of: Column, days: int = 90,
                          rules: tuple[KeywordFlag, ...] = CONDITION_FLAGS) -> DataFrame:
     """Per diagnosis row: the patient and one boolean per condition rule."""
     day = date_prefix(F.col(pick_column(conditions, "START", "DATE")))
-    src = conditions.select(
+    src = conditions.filter(F.col("PATIENT").isNotNull()).select(
         F.col("PATIENT").alias("patient_id"),
-        F.col("DESCRIPTION"),
+        *_upper_columns(rules),
         _recent(day, as_of, days).alias("_recent"),
-    ).filter(F.col("patient_id").isNotNull())
-    return src.select("patient_id", *_hits(rules, F.col("_recent")))
+    )
+    return src.select("patient_id", *_hits(rules, "_recent"))
 
 
 def encounter_indicators(encounters: DataFrame, as_of: Column, days: int = 90,
                          rules: tuple[KeywordFlag, ...] = ENCOUNTER_COUNTS) -> DataFrame:
     """Per visit inside the lookback window: the patient and one boolean per counter."""
     day = date_prefix(F.col(pick_column(encounters, "DATE", "START")))
-    src = encounters.select(
+    kept = encounters.filter(F.col("PATIENT").isNotNull() & _recent(day, as_of, days)).select(
         F.col("PATIENT").alias("patient_id"),
         column_or_null(encounters, "DESCRIPTION").alias("DESCRIPTION"),
         column_or_null(encounters, "REASONDESCRIPTION").alias("REASONDESCRIPTION"),
-        day.alias("_day"),
-    ).filter(F.col("patient_id").isNotNull() & _recent(F.col("_day"), as_of, days))
+    )
+    src = kept.select("patient_id", *_upper_columns(rules))
     return src.select("patient_id", *_hits(rules))
 
 
@@ -97,7 +101,7 @@ def medication_indicators(meds: DataFrame, as_of: Column, days: int = 90,
                           rules: tuple[KeywordFlag, ...] = MEDICATION_FLAGS) -> DataFrame:
     src = active_medications(meds, as_of, days).select(
         F.col("PATIENT").alias("patient_id"), column_or_null(meds, "DESCRIPTION").alias("DESCRIPTION")
-    )
+    ).select("patient_id", *_upper_columns(rules))
     return src.select("patient_id", *_hits(rules))
 
 
@@ -132,20 +136,16 @@ def health_indicators(conditions: DataFrame, encounters: DataFrame, meds: DataFr
     """All 15 flags and counts per patient from one aggregation over the three sources."""
     all_cols = FLAG_COLUMNS + COUNT_COLUMNS
 
-    def widen(df: DataFrame) -> DataFrame:
-        present = set(df.columns)
-        cols = [F.col("patient_id")]
-        for c in all_cols:
-            if c in present:
-                cols.append(F.col(c).cast("long").alias(c))
-            else:
-                cols.append(F.lit(0).cast("long").alias(c))
-        return df.select(*cols)
+    def widen(df: DataFrame, present: tuple[str, ...]) -> DataFrame:
+        exprs = ["patient_id"] + [
+            f"CAST(`{c}` AS BIGINT) AS `{c}`" if c in present else f"0L AS `{c}`" for c in all_cols
+        ]
+        return df.selectExpr(*exprs)
 
     unioned = (
-        widen(condition_indicators(conditions, as_of, days))
-        .unionByName(widen(encounter_indicators(encounters, as_of, days)))
-        .unionByName(widen(medication_indicators(meds, as_of, days)))
+        widen(condition_indicators(conditions, as_of, days), schemas.CONDITION_FLAG_COLUMNS)
+        .unionByName(widen(encounter_indicators(encounters, as_of, days), COUNT_COLUMNS))
+        .unionByName(widen(medication_indicators(meds, as_of, days), schemas.MEDICATION_FLAG_COLUMNS))
     )
     return unioned.groupBy("patient_id").agg(
         *[F.max(c).cast("int").alias(c) for c in FLAG_COLUMNS],
@@ -155,15 +155,17 @@ def health_indicators(conditions: DataFrame, encounters: DataFrame, meds: DataFr
 
 def score_features(df: DataFrame, as_of: Column, w: EhrWeights = EhrWeights()) -> DataFrame:
     """Add the component scores, the capped EHR score, its level and ``last_updated``."""
-    return (
-        df.withColumn("age_score", scoring.age_score("age", w))
-        .withColumn("condition_score", scoring.condition_score(w))
-        .withColumn("encounter_score", scoring.encounter_score(w))
-        .withColumn("medication_score", scoring.medication_score(w))
-        .withColumn("ehr_risk_score", scoring.ehr_risk_score(w))
-        .withColumn("ehr_risk_level", scoring.level("ehr_risk_score", w.high_at, w.medium_at))
-        .withColumn("last_updated", as_of.cast("date"))
-    )
+    parts = df.withColumns({
+        "age_score": scoring.age_score("age", w),
+        "condition_score": scoring.condition_score(w),
+        "encounter_score": scoring.encounter_score(w),
+        "medication_score": scoring.medication_score(w),
+    })
+    total = parts.withColumn("ehr_risk_score", scoring.ehr_risk_score(w))
+    return total.withColumns({
+        "ehr_risk_level": scoring.level("ehr_risk_score", w.high_at, w.medium_at),
+        "last_updated": as_of.cast("date"),
+    })
 
 
 def patient_features(patients: DataFrame, conditions: DataFrame, encounters: DataFrame, meds: DataFrame,

@@ -56,6 +56,18 @@ def _finish(joined: DataFrame, w: FinalWeights) -> DataFrame:
     ).select(*schemas.SCORES.fieldNames())
 
 
+def spread_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-spread events over ``partitions`` tasks (default: the session's shuffle partitions).
+
+    Events arrive in few partitions (a broker topic may have three), but
+    each one multiplies into as many rows as its town has patients, so the
+    fan-out should not inherit the source's parallelism. The shuffle moves only
+    event rows; hashing on the event's identity keeps it deterministic on retry.
+    """
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.repartition(n, "event_id", "kafka_timestamp", "location_id")
+
+
 def score_events(
     events: DataFrame,
     cohort: DataFrame,
@@ -63,6 +75,7 @@ def score_events(
     broadcast_rows: int = BROADCAST_ROWS,
     bucket_rows: int = BUCKET_ROWS,
     w: FinalWeights = FinalWeights(),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Score rows: one per (decoded event, cohort row) with equal ``location_id``.
 
@@ -74,7 +87,7 @@ def score_events(
     ev = _event_side(events)
     side = cohort_side(cohort)
     if cohort_rows is not None and cohort_rows <= broadcast_rows:
-        return _finish(ev.join(F.broadcast(side), "location_id"), w)
+        return _finish(spread_events(ev, partitions).join(F.broadcast(side), "location_id"), w)
     return _finish(salted_join(ev, side, bucket_rows), w)
 
 

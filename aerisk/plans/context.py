@@ -59,42 +59,52 @@ class Tables:
         """Rows of the patient export: an upper bound of any cohort built from it (a footer-only count)."""
         return self.raw("patients").count()
 
+    def _memo(self, key, build):
+        """Build each shared frame once per instance, so one plan reuses the same subtree."""
+        cache = self.__dict__.setdefault("_frames", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     def validated_patients(self) -> DataFrame:
-        return patient_ops.validated_patients(self.raw("patients"), self.raw("towns"), self.as_of_col)
+        return self._memo("validated", lambda: patient_ops.validated_patients(
+            self.raw("patients"), self.raw("towns"), self.as_of_col))
 
     def features(self) -> DataFrame:
-        return feature_ops.patient_features(
+        return self._memo("features", lambda: feature_ops.patient_features(
             self.validated_patients(), self.raw("conditions"), self.raw("encounters"), self.raw("medications"),
             self.as_of_col, self.days,
-        )
+        ))
 
     def cohort(self) -> DataFrame:
-        return feature_ops.respiratory_cohort(self.features())
+        return self._memo("cohort", lambda: feature_ops.respiratory_cohort(self.features()))
 
     def events(self) -> DataFrame:
-        return decode_events(self.raw("env_records"))
+        return self._memo("events", lambda: decode_events(self.raw("env_records")))
 
     def scores(self) -> DataFrame:
-        return score_events(self.events(), self.cohort(), cohort_rows=self.patient_rows)
+        return self._memo("scores", lambda: score_events(self.events(), self.cohort(), cohort_rows=self.patient_rows))
 
     def current(self) -> DataFrame:
-        return current_ops.current_scores(self.scores())
+        return self._memo("current", lambda: current_ops.current_scores(self.scores()))
 
     def scores_as_of(self, hours: float) -> DataFrame:
-        return current_ops.scores_as_of(self.scores(), self.now - dt.timedelta(hours=hours))
+        return self._memo(("as_of", hours), lambda: current_ops.scores_as_of(
+            self.scores(), self.now - dt.timedelta(hours=hours)))
 
     def current_patients(self) -> DataFrame:
-        return current_ops.current_patients(self.current(), self.features())
+        return self._memo("current_patients", lambda: current_ops.current_patients(self.current(), self.features()))
 
     def dim_location(self) -> DataFrame:
-        return location_ops.dim_location(self.features())
+        return self._memo("dim", lambda: location_ops.dim_location(self.features()))
 
     def location_risk(self) -> DataFrame:
-        return location_ops.location_risk(self.current(), self.dim_location())
+        return self._memo("location_risk", lambda: location_ops.location_risk(self.current(), self.dim_location()))
 
     def new_alerts(self) -> DataFrame:
-        return alert_ops.new_alerts(self.current(), self.features(), self.raw("alert_log"), self.now)
+        return self._memo("new_alerts", lambda: alert_ops.new_alerts(
+            self.current(), self.features(), self.raw("alert_log"), self.now))
 
     def alerts_after(self) -> DataFrame:
         """The alert log after this cycle's alerts are appended."""
-        return alert_ops.append_alerts(self.raw("alert_log"), self.new_alerts())
+        return self._memo("alerts_after", lambda: alert_ops.append_alerts(self.raw("alert_log"), self.new_alerts()))

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Client-side call-site capture only enriches error messages; off, plans build with fewer round trips.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -13,9 +13,35 @@ class MissingColumnError(ValueError):
     """A required input column is absent under every accepted name."""
 
 
+_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """(path, length, modification time) from one metadata call; no Spark job."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    summary = fs.getContentSummary(hpath) if status.isDirectory() else None
+    length = summary.getLength() if summary is not None else status.getLen()
+    return path, int(length), int(status.getModificationTime())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan the Parquet table ``<root>/<name>.parquet`` (any Hadoop URI)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Scan the Parquet table ``<root>/<name>.parquet`` (any Hadoop URI).
+
+    Parquet schema discovery runs a small Spark job per read; the footer
+    schema is kept per (path, size, modification time), so a table read many
+    times by one plan is discovered once and a rewritten table is read afresh.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    key = _signature(spark, path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def pick_column(df: DataFrame, *names: str, required: bool = True) -> str | None:
