@@ -127,6 +127,18 @@ def temperature_score(col: str | Column = "temperature_c") -> Column:
     return band_score(col, TEMPERATURE_BAND)
 
 
+def interaction(ehr: str | Column, weather: str | Column, w: FinalWeights = FinalWeights()) -> Column:
+    """min(ehr * weather / 20, 12) as a double; NULL ehr counts as 0."""
+    e = _z(ehr).cast("double")
+    return F.least(e * _z(weather).cast("double") / F.lit(w.interaction_divisor), F.lit(w.interaction_cap))
+
+
+def sensitivity_bonus(asthma: str | Column, copd: str | Column, ozone_s: str | Column,
+                      particulate_s: str | Column) -> Column:
+    """asthma * ozone score + chronic-obstructive * particulate score; NULL flags count as 0."""
+    return _z(asthma) * _z(ozone_s) + _z(copd) * _z(particulate_s)
+
+
 def final_risk_score(
     ehr: str | Column,
     weather: str | Column,
@@ -139,9 +151,8 @@ def final_risk_score(
     """ehr + weather + min(ehr * weather / 20, 12) + asthma * ozone + copd * particulate (unrounded)."""
     e = _z(ehr).cast("double")
     wx = _z(weather).cast("double")
-    interaction = F.least(e * wx / F.lit(w.interaction_divisor), F.lit(w.interaction_cap))
-    bonus = _z(asthma) * _z(ozone_s) + _z(copd) * _z(particulate_s)
-    return (e + wx + interaction + bonus.cast("double")).cast("double")
+    bonus = sensitivity_bonus(asthma, copd, ozone_s, particulate_s)
+    return (e + wx + interaction(ehr, weather, w) + bonus.cast("double")).cast("double")
 
 
 def baseline_risk(age: str | Column, w: BaselineWeights = BaselineWeights()) -> Column:

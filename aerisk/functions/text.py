@@ -108,3 +108,8 @@ def parse_address(address: Column, pattern: str = STRICT_ADDRESS) -> tuple[Colum
         F.regexp_extract(address, pattern, 2),
         F.regexp_extract(address, pattern, 3),
     )
+
+
+def event_id(location: Column, fetched_at: Column) -> Column:
+    """``<location_id>-<fetch time in epoch milliseconds>``."""
+    return F.concat(location, F.lit("-"), F.unix_millis(fetched_at).cast("string"))

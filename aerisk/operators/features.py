@@ -42,6 +42,19 @@ def _recent(day: Column, as_of: Column, days: int) -> Column:
     return day >= F.date_sub(as_of, days)
 
 
+def within_lookback(df: DataFrame, date_col: str, as_of: Column, days: int = 90) -> DataFrame:
+    """Rows whose date (the yyyy-MM-dd at the start of ``date_col``) is at most ``days`` before ``as_of``.
+
+    There is no upper bound: rows dated after ``as_of`` are kept.
+    """
+    return df.filter(_recent(date_prefix(F.col(date_col)), as_of, days))
+
+
+def fill_missing_features(df: DataFrame) -> DataFrame:
+    """Flags and counts absent after the left joins become 0, with their declared types."""
+    return df.fillna(0, subset=[c for c in FLAG_COLUMNS + COUNT_COLUMNS if c in df.columns])
+
+
 def _upper_columns(rules: tuple[KeywordFlag, ...]) -> list[Column]:
     """Each text column the rules read, upper-cased once per row as ``_U_<column>``."""
     names = sorted({r.column for r in rules})
@@ -172,13 +185,7 @@ def patient_features(patients: DataFrame, conditions: DataFrame, encounters: Dat
                      as_of: Column, days: int = 90, w: EhrWeights = EhrWeights()) -> DataFrame:
     """One scored feature row per validated patient row (repeats stay), 33 columns."""
     ind = health_indicators(conditions, encounters, meds, as_of, days)
-    joined = patients.join(ind, "patient_id", "left")
-    filled = joined.select(
-        *[F.col(c) for c in patients.columns],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in schemas.CONDITION_FLAG_COLUMNS],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS],
-        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in schemas.MEDICATION_FLAG_COLUMNS],
-    )
+    filled = fill_missing_features(patients.join(ind, "patient_id", "left"))
     return score_features(filled, as_of, w).select(*schemas.FEATURES.fieldNames())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerisk import schemas
 from aerisk.functions.dates import local_to_utc
-from aerisk.functions.text import empty_to_null
+from aerisk.functions.text import empty_to_null, event_id
 
 
 def sample_locations(manifest: DataFrame, n: int = 25, seed: int = 42, poll: int = 0) -> DataFrame:
@@ -107,9 +107,8 @@ def normalize_observations(payloads: DataFrame, manifest: DataFrame, geocodes: D
     local = F.coalesce(F.nullif(F.col("w.time"), F.lit("")), F.nullif(F.col("a.time"), F.lit("")))
     event_time = F.coalesce(local_to_utc(local, F.col("tz")), F.col("w_polled"))
     fetched = F.greatest("w_fetched", "a_fetched")
-    event_id = F.concat(F.col("location_id"), F.lit("-"), F.unix_millis(fetched).cast("string"))
     return joined.select(
-        event_id.alias("event_id"),
+        event_id(F.col("location_id"), fetched).alias("event_id"),
         event_time.alias("event_time"),
         "location_id",
         empty_to_null("city").alias("city"),

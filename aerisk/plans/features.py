@@ -16,7 +16,7 @@ from aerisk.plans.context import DEFAULT_TODAY, Tables
 from aerisk.plans.reference_sql import FEATURE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
-from aerisk.sources.tables import require_columns
+from aerisk.sources.tables import preview_table, require_columns
 
 
 def validated_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -144,12 +144,7 @@ def preview_patient_baseline(spark: SparkSession, root: str, n: int = 10) -> Dat
 
     The count is one scalar action; the schema is the frame's own.
     """
-    base = patient_baseline_frame(spark, root)
-    total = base.count()
-    first = base.orderBy(
-        F.col("patient_id").asc_nulls_last(), F.col("birth_date").asc_nulls_last(), F.col("city").asc_nulls_last(),
-        F.col("zip").asc_nulls_last(),
-    ).limit(n)
+    total, _, first = preview_table(patient_baseline_frame(spark, root), "patient_id", n, ("birth_date", "city", "zip"))
     return first.withColumn("total_rows", F.lit(total).cast("long"))
 
 # DuckDB statements of the same results, used by the tests as independent checks.

@@ -80,3 +80,9 @@ def conform_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
         col = F.col(f"`{src}`").cast(f.dataType) if src is not None else F.lit(None).cast(f.dataType)
         out.append(col.alias(f.name))
     return df.select(*out)
+
+
+def preview_table(df: DataFrame, key: str, n: int = 10, ties: tuple[str, ...] = ()) -> tuple[int, T.StructType, DataFrame]:
+    """(row count, schema, first ``n`` rows by ``key`` then ``ties``, NULLs last) of a table."""
+    order = [F.col(c).asc_nulls_last() for c in (key, *ties)]
+    return df.count(), df.schema, df.orderBy(*order).limit(n)
