@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from aerisk import schemas
@@ -46,7 +47,7 @@ def run_score_stream(spark: SparkSession, records_dir: str, cohort_path_: str, s
 
     The cohort snapshot is read once; its row count is the broadcast bound.
     """
-    cohort = side_cohort(spark.read.parquet(cohort_path_))
+    cohort = load_cohort(spark, cohort_path_)
     rows = cohort.count()
     records = read_event_stream(spark, path=records_dir, starting_offsets="earliest", file_glob=file_glob)
     query = write_score_stream(stream_scores(records, cohort, rows), scores_path, checkpoint,
@@ -54,6 +55,16 @@ def run_score_stream(spark: SparkSession, records_dir: str, cohort_path_: str, s
     query.awaitTermination()
 
 
+def load_cohort(spark: SparkSession, path: str) -> DataFrame:
+    """The cohort snapshot's narrow columns, cached once for the life of a stream.
+
+    Every micro-batch is planned afresh and broadcasts the cohort again; the
+    cache makes that a memory read instead of a scan. Lost blocks are
+    recomputed from the snapshot.
+    """
+    return side_cohort(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def side_cohort(cohort: DataFrame) -> DataFrame:
     """The cohort columns the fan-out needs (so the static side stays narrow)."""
     return cohort.select("location_id", "patient_id", "ehr_risk_score", "has_asthma", "has_copd", "has_emphysema",
