@@ -44,8 +44,8 @@ def status_metrics(scores: DataFrame, features: DataFrame, alerts: DataFrame) ->
 
 
 def _minutes_since(ts: str, now: dt.datetime) -> F.Column:
-    secs = F.unix_seconds(ts_literal(now)) - F.unix_seconds(F.col(ts))
-    return F.floor(secs / 60).cast("long")
+    micros = F.unix_micros(ts_literal(now)) - F.unix_micros(F.col(ts))
+    return F.floor(micros / F.lit(60_000_000)).cast("long")
 
 
 def stream_freshness(metrics: DataFrame, now: dt.datetime) -> DataFrame:
