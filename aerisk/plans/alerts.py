@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerisk.operators import alerts as alert_ops
 from aerisk.operators import status as status_ops
 from aerisk.plans.context import Tables
+from aerisk.plans.reference_sql import NOW, REPORT_CTES, with_ctes
 
 
 def new_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +68,28 @@ def stream_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def display_times(spark: SparkSession, root: str) -> DataFrame:
     return status_ops.display_times(status_metrics(spark, root))
+
+# DuckDB statements of the same results, used by the tests as independent checks.
+NEW_ALERTS_SQL = with_ctes(REPORT_CTES, "SELECT * FROM fresh")
+APPEND_ALERTS_SQL = with_ctes(REPORT_CTES, "SELECT * FROM log_after")
+NEW_ALERT_COUNT_SQL = with_ctes(REPORT_CTES, f"""
+SELECT CAST(count(*) AS BIGINT) AS new_alerts FROM log_after WHERE alert_time >= {NOW} - INTERVAL 15 MINUTE
+""")
+CONDITION_LABELS_SQL = with_ctes(REPORT_CTES, """
+SELECT patient_id, alert_time, location_id, final_risk_score,
+  coalesce(NULLIF(concat_ws('+', CASE WHEN coalesce(has_asthma, 0) <> 0 THEN 'asthma' END,
+    CASE WHEN coalesce(has_copd, 0) <> 0 THEN 'COPD' END, CASE WHEN coalesce(uses_oxygen, 0) <> 0 THEN 'O2' END), ''),
+    'none') AS tags
+FROM log_after
+""")
+TABLE_ROW_COUNTS_SQL = with_ctes(REPORT_CTES, """
+SELECT 'respiratory_risk_scores' AS table_name, CAST(count(*) AS BIGINT) AS total_rows FROM scores_l
+UNION ALL SELECT 'patient_respiratory_features', CAST(count(*) AS BIGINT) FROM features
+UNION ALL SELECT 'respiratory_alerts', CAST(count(*) AS BIGINT) FROM log_after
+""")
+STATUS_METRICS_SQL = with_ctes(REPORT_CTES, """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM scores_l) AS total_events, (SELECT max(event_time) FROM scores_l)
+    AS latest_event, (SELECT CAST(count(*) AS BIGINT) FROM features) AS total_patients,
+  (SELECT CAST(count(*) AS BIGINT) FROM log_after) AS total_alerts, (SELECT max(alert_time) FROM log_after)
+    AS latest_alert
+""")

@@ -13,7 +13,7 @@ from aerisk.operators import baseline as baseline_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.plans.context import DEFAULT_TODAY, Tables
-from aerisk.plans.reference_sql import FEATURE_CTES, with_ctes
+from aerisk.plans.reference_sql import FEATURE_CTES, slug_sql, with_ctes, years_sql
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
 from aerisk.sources.tables import preview_table, require_columns
@@ -167,3 +167,58 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS t,
   CAST(count(*) FILTER (WHERE ehr_risk_level = 'low') AS BIGINT) AS l,
   (SELECT CAST(count(*) AS BIGINT) FROM cohort) AS c FROM features)
 """)
+BASELINE_FLAGS_BODY = """
+SELECT PATIENT AS patient_id,
+  CAST(max(CAST(contains(d, 'ASTHMA') AS INTEGER)) AS INTEGER) AS has_asthma,
+  CAST(max(CAST(contains(d, 'CHRONIC OBSTRUCTIVE') OR contains(d, 'COPD') OR contains(d, 'EMPHYSEMA') AS INTEGER))
+    AS INTEGER) AS has_copd,
+  CAST(max(CAST(contains(d, 'HEART FAILURE') AS INTEGER)) AS INTEGER) AS has_heart_failure,
+  CAST(max(CAST(contains(d, 'HYPERTENSION') AS INTEGER)) AS INTEGER) AS has_hypertension
+FROM (SELECT PATIENT, upper(coalesce(DESCRIPTION, '')) AS d FROM conditions WHERE PATIENT IS NOT NULL)
+GROUP BY PATIENT
+"""
+BASELINE_FLAGS_SQL = BASELINE_FLAGS_BODY
+
+_BASELINE_PEOPLE = """
+SELECT Id AS patient_id, TRY_CAST(regexp_extract(NULLIF(BIRTHDATE, ''), '^([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) AS DATE)
+    AS birth_date, NULLIF(GENDER, '') AS gender, NULLIF(RACE, '') AS race, NULLIF(ETHNICITY, '') AS ethnicity,
+  NULLIF(CITY, '') AS city, NULLIF(STATE, '') AS state, NULLIF(COUNTY, '') AS county, NULLIF(ZIP, '') AS zip,
+  TRY_CAST(NULLIF(LAT, '') AS DOUBLE) AS lat, TRY_CAST(NULLIF(LON, '') AS DOUBLE) AS lon
+FROM patients
+"""
+_LEGACY_PEOPLE = """
+SELECT p[1] AS patient_id, TRY_CAST(regexp_extract(p[2], '^([0-9]{4}-[0-9]{2}-[0-9]{2})$', 1) AS DATE) AS birth_date,
+  p[13] AS race, p[14] AS ethnicity, p[15] AS gender,
+  regexp_extract(p[17], '^.+? ([A-Za-z .''\\-]+) ([A-Z]{2}) ([0-9]{5}) US$', 1) AS city,
+  regexp_extract(p[17], '^.+? ([A-Za-z .''\\-]+) ([A-Z]{2}) ([0-9]{5}) US$', 2) AS state,
+  regexp_extract(p[17], '^.+? ([A-Za-z .''\\-]+) ([A-Z]{2}) ([0-9]{5}) US$', 3) AS zip
+FROM (SELECT value, string_split(value, ',') AS p FROM patient_lines)
+WHERE regexp_matches(value, '^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12},') AND len(p) = 17
+"""
+
+
+def _baseline_sql(people: str) -> str:
+    age = years_sql("birth_date", "DATE '2026-03-31'")
+    city_slug = slug_sql("coalesce(city, 'unknown')")
+    state_slug = slug_sql("coalesce(state, 'unknown')")
+    loc = f"{city_slug} || '_' || {state_slug}"
+    return f"""
+WITH bf AS ({BASELINE_FLAGS_BODY}), people AS ({people})
+SELECT patient_id, birth_date, gender, race, ethnicity, city, state, county, zip, lat, lon, age, location_id,
+  has_asthma, has_copd, has_heart_failure, has_hypertension,
+  CAST(round(0.05 + CASE WHEN age >= 65 THEN 0.12 ELSE 0.0 END + 0.18 * has_asthma + 0.25 * has_copd
+    + 0.22 * has_heart_failure + 0.10 * has_hypertension, 3) AS DOUBLE) AS baseline_risk
+FROM (SELECT p.patient_id, birth_date, gender, race, ethnicity, city, state, county, zip, lat, lon,
+    {age} AS age, {loc} AS location_id,
+    coalesce(has_asthma, 0) AS has_asthma, coalesce(has_copd, 0) AS has_copd,
+    coalesce(has_heart_failure, 0) AS has_heart_failure, coalesce(has_hypertension, 0) AS has_hypertension
+  FROM people p LEFT JOIN bf ON p.patient_id = bf.patient_id)
+"""
+
+
+PATIENT_BASELINE_SQL = _baseline_sql(_BASELINE_PEOPLE)
+READ_LEGACY_PATIENTS_SQL = _LEGACY_PEOPLE
+LEGACY_BASELINE_SQL = _baseline_sql(
+    "SELECT patient_id, birth_date, gender, race, ethnicity, city, state, CAST(NULL AS VARCHAR) AS county, zip, "
+    "CAST(NULL AS DOUBLE) AS lat, CAST(NULL AS DOUBLE) AS lon FROM (" + _LEGACY_PEOPLE + ")"
+)

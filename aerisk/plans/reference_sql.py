@@ -31,13 +31,24 @@ def _years(birth: str, as_of: str) -> str:
     return f"CAST(floor({months} / 12.0) AS BIGINT)"
 
 
+def _fp(col: str) -> str:
+    d = f"CAST({col} AS DOUBLE)"
+    return f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) THEN CAST(round({d} * 1000000) AS BIGINT) END"
+
+
+def _mean_above(col: str, threshold: float) -> str:
+    fp = _fp(col)
+    return (f"(coalesce(bool_or(isnan(CAST({col} AS DOUBLE))), false) OR "
+            f"coalesce(sum({fp}) > {int(threshold * 1_000_000)} * count({fp}), false))")
+
+
 def _exact_mean(col: str, digits: int) -> str:
     p = 10**digits
-    fp = f"CASE WHEN {col} IS NOT NULL AND NOT isnan({col}) THEN CAST(round({col} * 1000000) AS BIGINT) END"
+    fp = _fp(col)
     s, n = f"sum({fp})", f"count({fp})"
     q = f"((2 * abs({s}) * {p} + {n} * 1000000) // (2 * {n} * 1000000))"
     return (
-        f"CASE WHEN bool_or(isnan({col})) THEN CAST('nan' AS DOUBLE) WHEN {n} = 0 THEN NULL "
+        f"CASE WHEN bool_or(isnan(CAST({col} AS DOUBLE))) THEN CAST('nan' AS DOUBLE) WHEN {n} = 0 THEN NULL "
         f"ELSE CAST(sign({s}) * {q} AS DOUBLE) / {float(p)} END"
     )
 
@@ -237,6 +248,46 @@ loc_risk AS (
   GROUP BY d.location_id, d.city, d.state
 )"""
 
+NOW = "TIMESTAMP '2026-03-31 00:00:00'"
+NOW_TZ = "TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+
+
+def _latest(where: str, partition: str = "patient_id") -> str:
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY "
+        f"event_time DESC NULLS LAST, kafka_timestamp DESC NULLS LAST, event_id DESC NULLS LAST, "
+        f"final_risk_score DESC NULLS LAST) AS rn FROM scores_l WHERE {where}) WHERE rn = 1"
+    )
+
+
+REPORT_CTES = SCORE_CTES + f""",
+prev_24 AS ({_latest(f"event_time < {NOW} - INTERVAL 24 HOUR")}),
+prev_6 AS ({_latest(f"event_time < {NOW} - INTERVAL 6 HOUR")}),
+window_24 AS (SELECT * FROM scores_l WHERE event_time >= {NOW} - INTERVAL 24 HOUR),
+cp AS (
+  SELECT c.patient_id, c.location_id, c.final_risk_level, c.final_risk_score, c.weather_risk_score, c.aqi, c.pm25,
+    c.ozone, c.event_time, f.age, f.gender, f.city, f.state, f.has_asthma, f.has_copd, f.uses_oxygen,
+    f.ehr_risk_score, f.ehr_risk_level
+  FROM current_s c JOIN features f ON c.patient_id = f.patient_id
+),
+log0 AS (
+  SELECT patient_id, CAST(alert_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS alert_time,
+    CAST(event_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS event_time, location_id,
+    CAST(final_risk_score AS DOUBLE) AS final_risk_score, CAST(ehr_risk_score AS BIGINT) AS ehr_risk_score,
+    CAST(weather_risk_score AS INTEGER) AS weather_risk_score, CAST(aqi AS INTEGER) AS aqi,
+    CAST(pm25 AS DOUBLE) AS pm25, CAST(ozone AS DOUBLE) AS ozone, CAST(age AS INTEGER) AS age,
+    CAST(has_asthma AS INTEGER) AS has_asthma, CAST(has_copd AS INTEGER) AS has_copd,
+    CAST(uses_oxygen AS INTEGER) AS uses_oxygen
+  FROM alert_log
+),
+fresh AS (
+  SELECT cp.patient_id, {NOW} AS alert_time, cp.event_time, cp.location_id, cp.final_risk_score, cp.ehr_risk_score,
+    cp.weather_risk_score, cp.aqi, cp.pm25, cp.ozone, cp.age, cp.has_asthma, cp.has_copd, cp.uses_oxygen
+  FROM cp WHERE cp.final_risk_level = 'high' AND NOT EXISTS (
+    SELECT 1 FROM log0 WHERE log0.patient_id = cp.patient_id AND log0.alert_time >= {NOW} - INTERVAL 24 HOUR)
+),
+log_after AS (SELECT * FROM log0 UNION ALL SELECT * FROM fresh)"""
+
 SCORE_COLUMNS = (
     "event_id, event_time, kafka_timestamp, location_id, temperature_c, pm25, pm10, ozone, nitrogen_dioxide, aqi, "
     "humidity, wind_speed, patient_id, weather_risk_score, final_risk_score, final_risk_level"
@@ -245,3 +296,19 @@ SCORE_COLUMNS = (
 
 def with_ctes(ctes: str, body: str) -> str:
     return f"WITH {ctes.strip()}\n{body}"
+
+
+def exact_mean_sql(col: str, digits: int) -> str:
+    return _exact_mean(col, digits)
+
+
+def mean_above_sql(col: str, threshold: float) -> str:
+    return _mean_above(col, threshold)
+
+
+def years_sql(birth: str, as_of: str) -> str:
+    return _years(birth, as_of)
+
+
+def slug_sql(c: str) -> str:
+    return _slug(c)

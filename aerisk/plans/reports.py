@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import reports as report_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import SCORE_CTES, with_ctes
+from aerisk.plans.reference_sql import REPORT_CTES, SCORE_CTES, exact_mean_sql, mean_above_sql, with_ctes
 
 
 def pollutant_trend(spark: SparkSession, root: str, location_id: str | None = None) -> DataFrame:
@@ -80,3 +80,45 @@ SELECT lvl AS final_risk_level, CAST(coalesce(n, 0) AS BIGINT) AS patients FROM
   LEFT JOIN (SELECT final_risk_level, count(*) AS n FROM current_s GROUP BY 1) c ON c.final_risk_level = l.lvl
 UNION ALL SELECT 'total', CAST(count(*) AS BIGINT) FROM current_s
 """)
+POLLUTANT_TREND_SQL = with_ctes(REPORT_CTES, f"""
+SELECT date_trunc('hour', event_time) AS hour, {exact_mean_sql('pm25', 2)} AS avg_pm25,
+  {exact_mean_sql('ozone', 2)} AS avg_ozone, {exact_mean_sql('aqi', 1)} AS avg_aqi
+FROM window_24 GROUP BY 1
+""")
+THRESHOLD_VIOLATIONS_SQL = with_ctes(REPORT_CTES, f"""
+SELECT CAST(count(*) AS BIGINT) AS total_locations, CAST(count(*) FILTER (WHERE p) AS BIGINT) AS pm25_over_who,
+  CAST(count(*) FILTER (WHERE o) AS BIGINT) AS ozone_over_epa, CAST(count(*) FILTER (WHERE a) AS BIGINT) AS aqi_unhealthy
+FROM (SELECT location_id, {mean_above_sql('pm25', 15)} AS p, {mean_above_sql('ozone', 70)} AS o,
+  {mean_above_sql('aqi', 100)} AS a FROM window_24 GROUP BY location_id)
+""")
+WEATHER_BY_LOCATION_SQL = with_ctes(REPORT_CTES, f"""
+SELECT location_id, {exact_mean_sql('aqi', 1)} AS avg_aqi, max(aqi) AS max_aqi, {exact_mean_sql('pm25', 1)} AS avg_pm25,
+  {exact_mean_sql('ozone', 1)} AS avg_ozone, {exact_mean_sql('temperature_c', 1)} AS avg_temp_c,
+  {exact_mean_sql('humidity', 1)} AS avg_humidity, CAST(count(*) AS BIGINT) AS events
+FROM window_24 GROUP BY location_id
+""")
+RISK_TRANSITIONS_SQL = with_ctes(REPORT_CTES, """
+SELECT coalesce(p.final_risk_level, 'new') AS from_level, c.final_risk_level AS to_level,
+  CAST(count(*) AS BIGINT) AS patient_count
+FROM current_s c LEFT JOIN prev_24 p ON c.patient_id = p.patient_id GROUP BY 1, 2
+""")
+MOVEMENT_SUMMARY_SQL = with_ctes(REPORT_CTES, """
+SELECT CAST(count(*) FILTER (WHERE c.final_risk_level = 'high' AND coalesce(p.final_risk_level, 'new') <> 'high')
+    AS BIGINT) AS newly_high,
+  CAST(count(*) FILTER (WHERE p.final_risk_level = 'high' AND c.final_risk_level <> 'high') AS BIGINT) AS improved,
+  CAST(count(*) FILTER (WHERE p.final_risk_level = 'high' AND c.final_risk_level = 'high') AS BIGINT) AS stable_high
+FROM current_s c LEFT JOIN prev_24 p ON c.patient_id = p.patient_id
+""")
+HOURLY_RISK_TREND_SQL = with_ctes(REPORT_CTES, """
+SELECT hour, final_risk_level, CAST(count(DISTINCT patient_id) AS BIGINT) AS patients FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour, patient_id ORDER BY event_time DESC NULLS LAST,
+    kafka_timestamp DESC NULLS LAST, event_id DESC NULLS LAST, final_risk_score DESC NULLS LAST) AS rn
+  FROM (SELECT *, date_trunc('hour', event_time) AS hour FROM window_24))
+WHERE rn = 1 GROUP BY 1, 2
+""")
+RISK_BY_CONDITION_SQL = with_ctes(REPORT_CTES, f"""
+SELECT CASE WHEN has_asthma = 1 AND has_copd = 1 THEN 'Asthma + COPD' WHEN has_asthma = 1 THEN 'Asthma'
+    WHEN has_copd = 1 THEN 'COPD' ELSE 'Neither' END AS condition, final_risk_level,
+  CAST(count(*) AS BIGINT) AS patient_count, {exact_mean_sql('final_risk_score', 2)} AS avg_score
+FROM cp GROUP BY 1, 2
+""")
