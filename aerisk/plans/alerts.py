@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerisk.operators import alerts as alert_ops
 from aerisk.operators import status as status_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import NOW, REPORT_CTES, with_ctes
+from aerisk.plans.reference_sql import NOW, REPORT_CTES, exact_mean_sql, with_ctes
 
 
 def new_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +93,45 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM scores_l) AS total_events, (SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM log_after) AS total_alerts, (SELECT max(alert_time) FROM log_after)
     AS latest_alert
 """)
+ALERT_TOP_LOCATIONS_SQL = with_ctes(REPORT_CTES, f"""
+SELECT location_id, CAST(count(*) AS BIGINT) AS patients, {exact_mean_sql('final_risk_score', 1)} AS avg_score,
+  {exact_mean_sql('aqi', 0)} AS avg_aqi
+FROM digest_window GROUP BY location_id ORDER BY patients DESC, location_id ASC NULLS LAST LIMIT 5
+""")
+WORST_ALERTS_SQL = with_ctes(REPORT_CTES, """
+SELECT patient_id, location_id, final_risk_score, ehr_risk_score, weather_risk_score, aqi, age, has_asthma, has_copd,
+  uses_oxygen
+FROM digest_window ORDER BY final_risk_score DESC NULLS LAST, patient_id ASC NULLS LAST, location_id ASC NULLS LAST
+LIMIT 5
+""")
+RECENT_ALERTS_SQL = with_ctes(REPORT_CTES, """
+SELECT alert_time, patient_id, location_id, age, has_asthma, has_copd, uses_oxygen, ehr_risk_score, weather_risk_score,
+  final_risk_score, aqi, pm25, ozone
+FROM log_after ORDER BY alert_time DESC NULLS LAST, patient_id ASC NULLS LAST, location_id ASC NULLS LAST,
+  final_risk_score DESC NULLS LAST LIMIT 500
+""")
+ALERT_SUMMARY_SQL = with_ctes(REPORT_CTES, """
+SELECT CAST(count(*) AS BIGINT) AS alerts, CAST(count(*) FILTER (WHERE has_asthma = 1) AS BIGINT) AS with_asthma,
+  CAST(count(*) FILTER (WHERE uses_oxygen = 1) AS BIGINT) AS on_oxygen
+FROM (SELECT * FROM log_after ORDER BY alert_time DESC NULLS LAST, patient_id ASC NULLS LAST,
+  location_id ASC NULLS LAST, final_risk_score DESC NULLS LAST LIMIT 500)
+""")
+STREAM_FRESHNESS_SQL = with_ctes(REPORT_CTES, f"""
+SELECT em AS event_minutes,
+  CASE WHEN em IS NULL THEN 'gray' WHEN em < 10 THEN 'green' WHEN em < 60 THEN 'amber' ELSE 'red' END AS event_status,
+  CASE WHEN em IS NULL THEN 'no events' WHEN em < 60 THEN CAST(em AS VARCHAR) || 'm ago'
+    ELSE CAST(CAST(floor(em / 60) AS BIGINT) AS VARCHAR) || 'h ago' END AS event_label,
+  am AS alert_minutes, CASE WHEN am IS NOT NULL AND am < 60 THEN 'amber' ELSE 'gray' END AS alert_status
+FROM (SELECT CAST(floor((epoch_us({NOW}) - epoch_us(latest_event)) / 60000000.0) AS BIGINT) AS em,
+  CAST(floor((epoch_us({NOW}) - epoch_us(latest_alert)) / 60000000.0) AS BIGINT) AS am FROM status)
+""")
+DISPLAY_TIMES_SQL = with_ctes(REPORT_CTES, """
+SELECT strftime(timezone('America/Chicago', latest_event AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M:%S') AS latest_event_long,
+  coalesce(strftime(timezone('America/Chicago', latest_event AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M') || ' CT', 'n/a')
+    AS latest_event_short,
+  strftime(timezone('America/Chicago', latest_alert AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M:%S') AS latest_alert_long,
+  coalesce(strftime(timezone('America/Chicago', latest_alert AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M') || ' CT', 'n/a')
+    AS latest_alert_short
+FROM status
+""")
+REFRESH_CYCLE_SQL = NEW_ALERTS_SQL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import locations as location_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import SCORE_CTES, with_ctes
+from aerisk.plans.reference_sql import REPORT_CTES, SCORE_CTES, with_ctes
 from aerisk.plans.features import patient_baseline_frame
 from aerisk.session import scratch_dir
 from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest
@@ -73,3 +73,7 @@ FROM loc_risk, (SELECT sum(CAST(round(avg_risk_score * 1000000) AS BIGINT)) AS s
   FROM loc_risk) AS agg
 GROUP BY s, n
 """)
+ACTIVE_LOCATIONS_SQL = with_ctes(SCORE_CTES, """
+SELECT location_id, city FROM dim WHERE city IS NOT NULL AND location_id IN (SELECT location_id FROM current_s)
+""")
+LOCATION_MANIFEST_SQL = with_ctes(REPORT_CTES, "SELECT * FROM manifest")

@@ -8,6 +8,7 @@ from aerisk.operators import events as event_ops
 from aerisk.operators import locations as location_ops
 from aerisk.operators import observations as obs
 from aerisk.plans.context import Tables
+from aerisk.plans.reference_sql import REPORT_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources import manifest as manifest_src
 from aerisk.sources.geocodes import geocodes_from_json, write_geocodes
@@ -73,3 +74,13 @@ def publish_events(spark: SparkSession, root: str, dry_run: bool = False) -> Dat
     if dry_run:
         return encoded.select("key", "value")
     return spark.read.parquet(path).select("key", "value")
+
+# DuckDB statements of the same results, used by the tests as independent checks.
+READ_MANIFEST_SQL = with_ctes(REPORT_CTES, "SELECT * FROM manifest WHERE patient_count >= 1")
+GEOCODE_QUERIES_SQL = with_ctes(REPORT_CTES, """
+SELECT location_id, city, state,
+  CASE WHEN coalesce(trim(zip), '') <> '' THEN trim(zip)
+    WHEN coalesce(trim(city), '') <> '' AND coalesce(trim(state), '') <> '' THEN trim(city) || ', ' || trim(state)
+    WHEN coalesce(trim(city), '') <> '' THEN trim(city) ELSE location_id END AS query
+FROM manifest
+""")

@@ -286,7 +286,71 @@ fresh AS (
   FROM cp WHERE cp.final_risk_level = 'high' AND NOT EXISTS (
     SELECT 1 FROM log0 WHERE log0.patient_id = cp.patient_id AND log0.alert_time >= {NOW} - INTERVAL 24 HOUR)
 ),
-log_after AS (SELECT * FROM log0 UNION ALL SELECT * FROM fresh)"""
+log_after AS (SELECT * FROM log0 UNION ALL SELECT * FROM fresh),
+violations AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_locations, CAST(count(*) FILTER (WHERE p) AS BIGINT) AS pm25_over_who,
+    CAST(count(*) FILTER (WHERE o) AS BIGINT) AS ozone_over_epa, CAST(count(*) FILTER (WHERE a) AS BIGINT) AS aqi_unhealthy
+  FROM (SELECT location_id, {_mean_above('pm25', 15)} AS p, {_mean_above('ozone', 70)} AS o,
+    {_mean_above('aqi', 100)} AS a FROM window_24 GROUP BY location_id)
+),
+weather_loc AS (
+  SELECT location_id, {_exact_mean('aqi', 1)} AS avg_aqi, max(aqi) AS max_aqi, {_exact_mean('pm25', 1)} AS avg_pm25,
+    {_exact_mean('ozone', 1)} AS avg_ozone, {_exact_mean('temperature_c', 1)} AS avg_temp_c,
+    {_exact_mean('humidity', 1)} AS avg_humidity, CAST(count(*) AS BIGINT) AS events
+  FROM window_24 GROUP BY location_id
+),
+by_condition AS (
+  SELECT CASE WHEN has_asthma = 1 AND has_copd = 1 THEN 'Asthma + COPD' WHEN has_asthma = 1 THEN 'Asthma'
+      WHEN has_copd = 1 THEN 'COPD' ELSE 'Neither' END AS condition, final_risk_level,
+    CAST(count(*) AS BIGINT) AS patient_count, {_exact_mean('final_risk_score', 2)} AS avg_score
+  FROM cp GROUP BY 1, 2
+),
+drivers AS (
+  SELECT patient_id, CAST(rank AS INTEGER) AS rank, driver, value, severity FROM (
+    SELECT patient_id, driver, value,
+      CASE WHEN value >= bad THEN 'high' WHEN value >= ok THEN 'medium' ELSE 'low' END AS severity,
+      row_number() OVER (PARTITION BY patient_id ORDER BY (value - ok) / greatest(bad - ok, 1.0) DESC, driver DESC)
+        AS rank
+    FROM (
+      SELECT patient_id, 'PM2.5' AS driver, CAST(pm25 AS DOUBLE) AS value, 15.0 AS ok, 35.0 AS bad FROM current_s
+      UNION ALL SELECT patient_id, 'Ozone', CAST(ozone AS DOUBLE), 50.0, 70.0 FROM current_s
+      UNION ALL SELECT patient_id, 'AQI', CAST(aqi AS DOUBLE), 50.0, 100.0 FROM current_s)
+    WHERE value IS NOT NULL AND NOT isnan(value))
+  WHERE rank <= 2
+),
+manifest AS (
+  SELECT location_id, city, state, zip, lat, lon, patient_count FROM (
+    SELECT location_id, city, state, zip, lat, lon,
+      CAST(count(*) OVER (PARTITION BY location_id, city, state) AS BIGINT) AS patient_count,
+      row_number() OVER (PARTITION BY location_id, city, state ORDER BY patient_id NULLS LAST, zip NULLS LAST,
+        lat NULLS LAST, lon NULLS LAST) AS rn
+    FROM features WHERE location_id IS NOT NULL) WHERE rn = 1
+),
+status AS (
+  SELECT (SELECT CAST(count(*) AS BIGINT) FROM scores_l) AS total_events,
+    (SELECT max(event_time) FROM scores_l) AS latest_event,
+    (SELECT CAST(count(*) AS BIGINT) FROM features) AS total_patients,
+    (SELECT CAST(count(*) AS BIGINT) FROM log_after) AS total_alerts,
+    (SELECT max(alert_time) FROM log_after) AS latest_alert
+),
+digest_window AS (SELECT * FROM log_after WHERE alert_time >= {NOW} - INTERVAL 15 MINUTE),
+history AS (
+  SELECT * FROM scores_l WHERE patient_id = (
+    SELECT patient_id FROM scores_l WHERE patient_id IS NOT NULL GROUP BY patient_id
+    ORDER BY count(*) DESC, patient_id LIMIT 1)
+  ORDER BY event_time DESC NULLS LAST, kafka_timestamp DESC NULLS LAST, event_id DESC NULLS LAST,
+    final_risk_score DESC NULLS LAST LIMIT 200
+)"""
+
+LIST_COLUMNS = (
+    "patient_id, location_id, final_risk_level, final_risk_score, weather_risk_score, aqi, age, gender, city, state, "
+    "has_asthma, has_copd, uses_oxygen, ehr_risk_score, ehr_risk_level"
+)
+PATIENT_ORDER = "final_risk_score DESC NULLS LAST, patient_id ASC, city ASC NULLS LAST"
+HISTORY_COLUMNS = (
+    "event_time, kafka_timestamp, aqi, pm25, ozone, temperature_c, humidity, weather_risk_score, final_risk_score, "
+    "final_risk_level"
+)
 
 SCORE_COLUMNS = (
     "event_id, event_time, kafka_timestamp, location_id, temperature_c, pm25, pm10, ozone, nitrogen_dioxide, aqi, "

@@ -122,3 +122,43 @@ SELECT CASE WHEN has_asthma = 1 AND has_copd = 1 THEN 'Asthma + COPD' WHEN has_a
   CAST(count(*) AS BIGINT) AS patient_count, {exact_mean_sql('final_risk_score', 2)} AS avg_score
 FROM cp GROUP BY 1, 2
 """)
+VIOLATION_SEVERITY_SQL = with_ctes(REPORT_CTES, """
+SELECT pollutant, locations, share,
+  CASE WHEN share >= 0.5 THEN 'high' WHEN share >= 0.2 THEN 'medium' ELSE 'low' END AS severity
+FROM (SELECT pollutant, locations, CAST(locations AS DOUBLE) / total_locations AS share FROM (
+    SELECT 'PM2.5' AS pollutant, pm25_over_who AS locations, total_locations FROM violations
+    UNION ALL SELECT 'Ozone', ozone_over_epa, total_locations FROM violations
+    UNION ALL SELECT 'AQI', aqi_unhealthy, total_locations FROM violations)
+  WHERE total_locations > 0)
+""")
+WORST_AIR_LOCATIONS_SQL = with_ctes(REPORT_CTES, """
+SELECT * FROM weather_loc ORDER BY avg_aqi DESC NULLS LAST, location_id LIMIT 15
+""")
+EXPOSURE_RANKING_SQL = with_ctes(REPORT_CTES, f"""
+SELECT location_id, avg_aqi, avg_pm25, patient_count,
+  CAST(round(CAST(avg_aqi AS DECIMAL(20, 1)) * patient_count, 1) AS DOUBLE) AS exposure_score
+FROM (SELECT location_id, {exact_mean_sql('aqi', 1)} AS avg_aqi, {exact_mean_sql('pm25', 1)} AS avg_pm25
+      FROM window_24 GROUP BY location_id)
+JOIN (SELECT location_id, CAST(count(DISTINCT patient_id) AS BIGINT) AS patient_count FROM current_s
+      WHERE location_id IS NOT NULL GROUP BY location_id) USING (location_id)
+WHERE patient_count > 0
+ORDER BY exposure_score DESC NULLS LAST, location_id LIMIT 15
+""")
+RECENT_EVENTS_SQL = with_ctes(REPORT_CTES, """
+SELECT event_time, kafka_timestamp, location_id, aqi, pm25, ozone, temperature_c, weather_risk_score, final_risk_score,
+  final_risk_level
+FROM scores_l ORDER BY event_time DESC NULLS LAST, kafka_timestamp DESC NULLS LAST, event_id DESC NULLS LAST,
+  final_risk_score DESC NULLS LAST LIMIT 200
+""")
+RISK_VELOCITY_SQL = with_ctes(REPORT_CTES, """
+SELECT c.patient_id, c.location_id, c.final_risk_level AS now_level, round(c.final_risk_score, 2) AS now_score,
+  round(p.final_risk_score, 2) AS prev_score, round(c.final_risk_score - p.final_risk_score, 2) AS delta_score
+FROM current_s c JOIN prev_6 p ON c.patient_id = p.patient_id
+ORDER BY delta_score DESC NULLS LAST, c.patient_id LIMIT 15
+""")
+CONDITION_LEVEL_MATRIX_SQL = with_ctes(REPORT_CTES, """
+SELECT condition, CAST(coalesce(sum(patient_count) FILTER (WHERE final_risk_level = 'high'), 0) AS BIGINT) AS high,
+  CAST(coalesce(sum(patient_count) FILTER (WHERE final_risk_level = 'medium'), 0) AS BIGINT) AS medium,
+  CAST(coalesce(sum(patient_count) FILTER (WHERE final_risk_level = 'low'), 0) AS BIGINT) AS low
+FROM by_condition GROUP BY condition
+""")
