@@ -222,3 +222,7 @@ LEGACY_BASELINE_SQL = _baseline_sql(
     "SELECT patient_id, birth_date, gender, race, ethnicity, city, state, CAST(NULL AS VARCHAR) AS county, zip, "
     "CAST(NULL AS DOUBLE) AS lat, CAST(NULL AS DOUBLE) AS lon FROM (" + _LEGACY_PEOPLE + ")"
 )
+PREVIEW_PATIENT_BASELINE_SQL = f"""
+SELECT *, (SELECT count(*) FROM ({PATIENT_BASELINE_SQL})) AS total_rows FROM ({PATIENT_BASELINE_SQL})
+ORDER BY patient_id NULLS LAST, birth_date NULLS LAST, city NULLS LAST, zip NULLS LAST LIMIT 10
+"""

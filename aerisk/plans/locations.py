@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerisk.operators import locations as location_ops
 from aerisk.plans.context import Tables
 from aerisk.plans.reference_sql import REPORT_CTES, SCORE_CTES, with_ctes
-from aerisk.plans.features import patient_baseline_frame
+from aerisk.plans.features import PATIENT_BASELINE_SQL, patient_baseline_frame
 from aerisk.session import scratch_dir
 from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest
 
@@ -77,3 +77,23 @@ ACTIVE_LOCATIONS_SQL = with_ctes(SCORE_CTES, """
 SELECT location_id, city FROM dim WHERE city IS NOT NULL AND location_id IN (SELECT location_id FROM current_s)
 """)
 LOCATION_MANIFEST_SQL = with_ctes(REPORT_CTES, "SELECT * FROM manifest")
+BASELINE_LOCATION_MANIFEST_SQL = f"""
+SELECT location_id, city, state, zip, lat, lon, patient_count FROM (
+  SELECT location_id, city, state, zip, lat, lon,
+    CAST(count(*) OVER (PARTITION BY location_id, city, state) AS BIGINT) AS patient_count,
+    row_number() OVER (PARTITION BY location_id, city, state ORDER BY patient_id NULLS LAST, zip NULLS LAST,
+      lat NULLS LAST, lon NULLS LAST) AS rn
+  FROM ({PATIENT_BASELINE_SQL}) WHERE location_id IS NOT NULL) WHERE rn = 1
+"""
+_TITLE = (
+    "coalesce(list_aggregate(list_transform(range(1, length({s}) + 1), lambda i: CASE WHEN i = 1 OR NOT "
+    "regexp_matches({s}[i - 1], '^\\p{{L}}$') THEN upper({s}[i]) ELSE lower({s}[i]) END), 'string_agg', ''), '')"
+)
+TOWN_COVERAGE_SQL = with_ctes(REPORT_CTES, f"""
+SELECT towns.city AS town, best.location_id IS NOT NULL AS has_data, best.location_id, best.avg_risk_score,
+  best.dominant_risk, best.patient_count, best.high_count, best.medium_count, best.low_count
+FROM towns LEFT JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY t ORDER BY patient_count DESC, location_id) AS rn
+    FROM (SELECT *, {_TITLE.format(s="trim(city)")} AS t FROM loc_risk WHERE city IS NOT NULL)) WHERE rn = 1
+) AS best ON best.t = towns.city
+""")

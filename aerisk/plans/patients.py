@@ -105,3 +105,10 @@ SELECT patient_id, patient_id || ' | ' || coalesce(city, 'None') || ' | ' || fin
   CASE WHEN uses_oxygen = 1 THEN 'Yes' ELSE 'No' END AS oxygen
 FROM cp
 """)
+PATIENT_VERDICTS_SQL = with_ctes(REPORT_CTES, """
+SELECT c.patient_id, 'Today your risk is ' || upper(c.final_risk_level) || '.' || CASE WHEN d.driver IS NULL THEN ''
+  ELSE ' ' || d.driver || ' ' || CASE d.severity WHEN 'high' THEN 'is high' WHEN 'medium' THEN 'is elevated'
+    ELSE 'is within normal range' END || ' (' || printf('%.1f', round(d.value, 1)) || ' '
+    || CASE d.driver WHEN 'PM2.5' THEN 'µg/m³' WHEN 'Ozone' THEN 'ppb' ELSE '' END || ').' END AS verdict
+FROM current_s c LEFT JOIN drivers d ON c.patient_id = d.patient_id AND d.rank = 1
+""")

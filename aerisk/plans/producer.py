@@ -84,3 +84,9 @@ SELECT location_id, city, state,
     WHEN coalesce(trim(city), '') <> '' THEN trim(city) ELSE location_id END AS query
 FROM manifest
 """)
+READ_GEOCODES_SQL = """
+SELECT e.key AS location_id, CAST(json_extract(e.value, '$.latitude') AS DOUBLE) AS latitude,
+  CAST(json_extract(e.value, '$.longitude') AS DOUBLE) AS longitude,
+  json_extract_string(e.value, '$.timezone') AS timezone, json_extract_string(e.value, '$.resolved_name') AS resolved_name
+FROM geocode_cache, json_each(geocode_cache.value) AS e
+"""

@@ -138,3 +138,8 @@ SELECT c.patient_id, c.location_id, c.final_risk_level, c.final_risk_score, c.we
 FROM current_s c JOIN features f ON c.patient_id = f.patient_id
 """)
 SCORES_AS_OF_SQL = with_ctes(REPORT_CTES, f"SELECT {SCORE_COLUMNS} FROM prev_24")
+WEATHER_RISK_SCORES_SQL = with_ctes(SCORE_CTES, """
+SELECT event_id, event_time, kafka_timestamp, location_id, aqi_s AS aqi_score, pm25_s AS pm25_score,
+  particulate_score, ozone_score, humidity_s AS humidity_score, temp_s AS temperature_score, weather_risk_score
+FROM ev_scored
+""")

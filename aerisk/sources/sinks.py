@@ -24,7 +24,13 @@ def write_single_csv(df: DataFrame, path: str, order: list) -> None:
     A single file means a single writing task, so this is only for small,
     already aggregated outputs such as the per-location manifest.
     """
-    df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)  # the writer trims by default; values are kept as they are
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def reload_table(spark: SparkSession, src: str, dest: str, schema: T.StructType) -> DataFrame:
