@@ -51,10 +51,6 @@ def hour_bucket(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-def minus_hours(now: dt.datetime, hours: float) -> dt.datetime:
-    return now - dt.timedelta(hours=hours)
-
-
 def local_to_utc(local_text: Column, zone: Column) -> Column:
     """A wall-clock text (no offset) in a per-row IANA zone, as a UTC instant.
 

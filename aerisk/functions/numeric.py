@@ -82,11 +82,6 @@ def mean_above(col: str | Column, threshold: float) -> Column:
     return F.when(has_nan, F.lit(True)).when(n > 0, F.sum(fp).cast("decimal(38,0)") > bound).otherwise(F.lit(False))
 
 
-def round_half_away(col: str | Column, digits: int) -> Column:
-    """Scalar rounding half away from zero on the value's decimal form."""
-    return F.round(_c(col), digits)
-
-
 def percent(count: Column, total: Column, digits: int = 1) -> Column:
     """100 * count / total, rounded half away from zero; NULL when total is 0."""
     return round_ratio(count * F.lit(100), total, digits)

@@ -12,9 +12,6 @@ from aerisk.functions.dates import ts_literal
 from aerisk.functions.numeric import exact_mean
 from aerisk.operators.reports import trailing_window
 
-ALERT_COLUMNS = schemas.ALERTS.fieldNames()
-
-
 def as_alert_log(df: DataFrame) -> DataFrame:
     """The 14 alert columns with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ALERTS.fields])

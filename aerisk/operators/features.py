@@ -86,8 +86,8 @@ def condition_indicators(conditions: DataFrame, as_of: Column, days: int = 90,
 def encounter_indicators(encounters: DataFrame, as_of: Column, days: int = 90,
                          rules: tuple[KeywordFlag, ...] = ENCOUNTER_COUNTS) -> DataFrame:
     """Per visit inside the lookback window: the patient and one boolean per counter."""
-    day = date_prefix(F.col(pick_column(encounters, "DATE", "START")))
-    kept = encounters.filter(F.col("PATIENT").isNotNull() & _recent(day, as_of, days)).select(
+    recent = within_lookback(encounters, pick_column(encounters, "DATE", "START"), as_of, days)
+    kept = recent.filter(F.col("PATIENT").isNotNull()).select(
         F.col("PATIENT").alias("patient_id"),
         column_or_null(encounters, "DESCRIPTION").alias("DESCRIPTION"),
         column_or_null(encounters, "REASONDESCRIPTION").alias("REASONDESCRIPTION"),

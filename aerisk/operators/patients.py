@@ -29,11 +29,6 @@ PATIENT_COLUMNS = (
 )
 
 
-def is_modern_layout(raw: DataFrame) -> bool:
-    """The modern export splits the address into CITY/STATE/ZIP columns."""
-    return pick_column(raw, "CITY", required=False) is not None
-
-
 def normalize_patients(raw: DataFrame, as_of: Column) -> DataFrame:
     """Modern rows: id, age at ``as_of``, demographics, word-cased city, numeric coordinates.
 

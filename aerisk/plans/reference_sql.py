@@ -249,7 +249,6 @@ loc_risk AS (
 )"""
 
 NOW = "TIMESTAMP '2026-03-31 00:00:00'"
-NOW_TZ = "TIMESTAMPTZ '2026-03-31 00:00:00+00'"
 
 
 def _latest(where: str, partition: str = "patient_id") -> str:

@@ -41,7 +41,3 @@ def reload_table(spark: SparkSession, src: str, dest: str, schema: T.StructType)
     """
     conform_by_name(spark.read.parquet(src), schema).write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from aerisk.functions.dates import date_literal
 from aerisk.operators import features as fo

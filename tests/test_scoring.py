@@ -34,7 +34,9 @@ def test_decode_dirty_records(spark):
         event(None),
         json.dumps({"location_id": "e_ma", "extra": 1}),
     ]
-    got = {r["location_id"]: r for r in decode_events(records(spark, vals)).collect()}
+    decoded = decode_events(records(spark, vals))
+    assert decoded.schema.simpleString() == schemas.DECODED_EVENT.simpleString()
+    got = {r["location_id"]: r for r in decoded.collect()}
     assert set(got) == {"a_ma", "b_ma", "c_ma", "e_ma"}
     assert got["a_ma"]["aqi"] is None and got["a_ma"]["pm25"] == 10.0
     assert got["b_ma"]["event_time"] is None and got["b_ma"]["pm25"] != got["b_ma"]["pm25"]
