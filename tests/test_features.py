@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from aerisk.functions.dates import date_literal
 from aerisk.operators import features as fo
 from aerisk.operators import patients as po
