@@ -17,14 +17,15 @@ _SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
 
 
 def _signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    """(path, length, modification time) from one metadata call; no Spark job."""
+    """(path, length, modification time) from one status call; no listing and no Spark job.
+
+    A file's length and time change when it is rewritten; a folder's time
+    changes when files are added or removed (on stores that keep folder times).
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    summary = fs.getContentSummary(hpath) if status.isDirectory() else None
-    length = summary.getLength() if summary is not None else status.getLen()
-    return path, int(length), int(status.getModificationTime())
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return path, int(status.getLen()), int(status.getModificationTime())
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
