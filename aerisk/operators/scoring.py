@@ -10,7 +10,11 @@ Strategy:
 * salted shuffle: above that, each location's cohort is split into buckets of
   about ``bucket_rows`` patients and each event is replicated once per bucket
   of its location, so a town holding a large share of the population is
-  spread over many tasks instead of one.
+  spread over many tasks instead of one;
+* broadcast events: when the caller knows the events are few (a stream
+  micro-batch capped by the source's rate limit), the events are shipped to
+  every task and the cohort is only scanned where it lies, in evenly sized
+  partitions, so neither side shuffles and no town lands in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from aerisk.rules import FinalWeights
 
 BROADCAST_ROWS = 1_000_000
 BUCKET_ROWS = 50_000
+EVENT_BROADCAST_ROWS = 100_000
 
 EVENT_COLUMNS = (
     "event_id", "event_time", "kafka_timestamp", "location_id", "temperature_c", "pm25", "pm10", "ozone",
@@ -76,16 +81,21 @@ def score_events(
     bucket_rows: int = BUCKET_ROWS,
     w: FinalWeights = FinalWeights(),
     partitions: int | None = None,
+    event_rows: int | None = None,
 ) -> DataFrame:
     """Score rows: one per (decoded event, cohort row) with equal ``location_id``.
 
     ``cohort_rows`` is a known upper bound of the cohort's size (for instance
-    the row count of its snapshot, or of the patient table it came from). The
-    cohort is broadcast only when that bound is given and within
-    ``broadcast_rows``; otherwise the salted shuffle join is used.
+    the row count of its snapshot, or of the patient table it came from);
+    ``event_rows`` a known upper bound of the events (a micro-batch's rate
+    limit). Events within ``EVENT_BROADCAST_ROWS`` are broadcast; else the
+    cohort is broadcast when within ``broadcast_rows``; otherwise the salted
+    shuffle join is used.
     """
     ev = _event_side(events)
     side = cohort_side(cohort)
+    if event_rows is not None and event_rows <= EVENT_BROADCAST_ROWS:
+        return _finish(F.broadcast(ev).join(side, "location_id"), w)
     if cohort_rows is not None and cohort_rows <= broadcast_rows:
         return _finish(spread_events(ev, partitions).join(F.broadcast(side), "location_id"), w)
     return _finish(salted_join(ev, side, bucket_rows), w)

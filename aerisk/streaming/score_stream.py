@@ -24,16 +24,21 @@ SCORE_TABLE = T.StructType(schemas.SCORES.fields + [T.StructField("event_date",
 
 def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, path: str | None = None,
                       topic: str = TOPIC, starting_offsets: str = "latest",
-                      max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, file_glob: str | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` on the broker, or read landed broker records from files.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) this is the
     Kafka source. With ``path`` (a folder) it is a file source over Parquet
     files that hold the Kafka source's columns, for replay and offline runs;
     ``file_glob`` picks the record files among others in that folder.
+    ``max_offsets_per_trigger`` caps each Kafka micro-batch, which also bounds
+    the events the scoring join may broadcast.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", starting_offsets)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return reader.load()
@@ -48,9 +53,14 @@ def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, pa
 
 
 def stream_scores(records: DataFrame, cohort: DataFrame, cohort_rows: int | None,
-                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Stateless decode then fan-out scoring; usable on batch frames too."""
-    return score_events(decode_events(records), cohort, cohort_rows=cohort_rows, broadcast_rows=broadcast_rows)
+                  broadcast_rows: int = BROADCAST_ROWS, max_events_per_batch: int | None = None) -> DataFrame:
+    """Stateless decode then fan-out scoring; usable on batch frames too.
+
+    With ``max_events_per_batch`` (the source's per-batch cap) each micro-batch's
+    events are broadcast and the cached cohort is probed in place.
+    """
+    return score_events(decode_events(records), cohort, cohort_rows=cohort_rows, broadcast_rows=broadcast_rows,
+                        event_rows=max_events_per_batch)
 
 
 def with_event_date(scores: DataFrame) -> DataFrame:

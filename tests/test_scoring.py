@@ -118,3 +118,15 @@ def test_encode_round_trip(spark):
         else:
             assert a[k] == b[k], k
     assert enc.first()["key"] == b"a_ma"
+
+
+def test_event_broadcast_strategy_agrees(spark):
+    co_df = cohort(spark, [(f"h{i}", "hot_ma", i % 26, i % 2, 0, 1) for i in range(50)] + [("c1", "cold_ma", 3, 1, 0, 0)])
+    vals = [event("hot_ma", eid="hot_ma-1", pm25=60.0), event("cold_ma", eid="cold_ma-1", ozone=130.0),
+            event("gone_ma", eid="gone_ma-1", aqi=200)]
+    ev = decode_events(records(spark, vals))
+    by_cohort = score_events(ev, co_df, cohort_rows=51)
+    by_events = score_events(ev, co_df, event_rows=3)
+    assert sorted(map(tuple, by_cohort.collect())) == sorted(map(tuple, by_events.collect()))
+    plan = by_events._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
