@@ -15,7 +15,7 @@ from aerisk.functions.text import (
     parse_address,
     word_case,
 )
-from aerisk.operators.joins import checked_broadcast
+from aerisk.operators.joins import REFERENCE_BROADCAST_ROWS, checked_broadcast
 from aerisk.sources.tables import column_or_null, pick_column
 
 LEGACY_FIELDS = (
@@ -75,24 +75,29 @@ def normalize_legacy_patients(lines: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def validate_cities(patients: DataFrame, towns: DataFrame, state: str = "MA") -> DataFrame:
+def validate_cities(patients: DataFrame, towns: DataFrame, state: str = "MA", towns_rows: int | None = None) -> DataFrame:
     """Rows whose state is exactly ``state`` and whose (word-cased) city is a listed town.
 
-    The gazetteer is a fixed reference list, broadcast after a row-count check;
-    repeated patient rows stay repeated.
+    The gazetteer is a fixed reference list, broadcast after a row-count check
+    (``towns_rows`` when the caller already knows it); repeated patient rows
+    stay repeated.
     """
     gazetteer = towns.select(F.col("city").alias("_town"), F.col("state").alias("_town_state")).distinct()
+    if towns_rows is None:
+        side = checked_broadcast(gazetteer)
+    else:
+        side = F.broadcast(gazetteer) if towns_rows <= REFERENCE_BROADCAST_ROWS else gazetteer
     kept = patients.filter(F.col("state") == F.lit(state)).join(
-        checked_broadcast(gazetteer),
+        side,
         (F.col("city") == F.col("_town")) & (F.col("state") == F.col("_town_state")),
         "left_semi",
     )
     return kept.withColumn("location_id", location_id(F.col("city"), F.col("state"))).select(*PATIENT_COLUMNS)
 
 
-def validated_patients(raw: DataFrame, towns: DataFrame, as_of: Column) -> DataFrame:
+def validated_patients(raw: DataFrame, towns: DataFrame, as_of: Column, towns_rows: int | None = None) -> DataFrame:
     """Modern export rows cleaned, aged at ``as_of`` and kept when they live in a listed town."""
-    return validate_cities(normalize_patients(raw, as_of), towns)
+    return validate_cities(normalize_patients(raw, as_of), towns, towns_rows=towns_rows)
 
 
 def legacy_feature_patients(lines: DataFrame, towns: DataFrame, as_of: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from aerisk.operators import locations as location_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.operators.events import decode_events
 from aerisk.operators.scoring import score_events
-from aerisk.sources.tables import read_table
+from aerisk.sources.tables import read_table, table_scalar
 
 DEFAULT_NOW = dt.datetime(2026, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_TODAY = dt.date(2026, 3, 31)
@@ -47,8 +47,11 @@ class Tables:
         """The given reference date, else the latest encounter date (one scalar to the driver)."""
         if self._as_of is not None:
             return self._as_of
-        row = feature_ops.reference_date(self.raw("encounters")).first()
-        return row["as_of"] if row else None
+        def latest(encounters):
+            row = feature_ops.reference_date(encounters).first()
+            return row["as_of"] if row else None
+
+        return table_scalar(self.spark, self.root, "encounters", "reference_date", latest)
 
     @property
     def as_of_col(self) -> Column:
@@ -57,7 +60,11 @@ class Tables:
     @cached_property
     def patient_rows(self) -> int:
         """Rows of the patient export: an upper bound of any cohort built from it (a footer-only count)."""
-        return self.raw("patients").count()
+        return table_scalar(self.spark, self.root, "patients", "rows", lambda df: df.count())
+
+    @cached_property
+    def town_rows(self) -> int:
+        return table_scalar(self.spark, self.root, "towns", "rows", lambda df: df.count())
 
     def _memo(self, key, build):
         """Build each shared frame once per instance, so one plan reuses the same subtree."""
@@ -68,7 +75,7 @@ class Tables:
 
     def validated_patients(self) -> DataFrame:
         return self._memo("validated", lambda: patient_ops.validated_patients(
-            self.raw("patients"), self.raw("towns"), self.as_of_col))
+            self.raw("patients"), self.raw("towns"), self.as_of_col, towns_rows=self.town_rows))
 
     def features(self) -> DataFrame:
         return self._memo("features", lambda: feature_ops.patient_features(

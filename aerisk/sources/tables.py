@@ -45,6 +45,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+_SCALARS: dict[tuple, object] = {}
+
+
+def table_scalar(spark: SparkSession, root: str, name: str, what: str, compute):
+    """A scalar derived from one raw table (a count, a latest date), computed once per table version.
+
+    Keyed by the table's path, length and modification time, so a rewritten
+    table is recomputed; ``compute`` receives the table's DataFrame.
+    """
+    key = (_signature(spark, f"{root.rstrip('/')}/{name}.parquet"), what)
+    if key not in _SCALARS:
+        _SCALARS[key] = compute(read_table(spark, root, name))
+    return _SCALARS[key]
+
+
 def pick_column(df: DataFrame, *names: str, required: bool = True) -> str | None:
     """The first of ``names`` present in ``df`` (exact name first, then ignoring case)."""
     cols = df.columns
