@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a fixed reference list (a gazetteer) that may be shipped to every task.
-REFERENCE_BROADCAST_ROWS = 200_000
+# Rows of a fixed lookup list (a gazetteer) that may be shipped to every task.
+LOOKUP_BROADCAST_ROWS = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = REFERENCE_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Meant for reference tables whose count is cheap (a small file). Above the
+    Meant for lookup tables whose count is cheap (a small file). Above the
     limit the join falls back to a shuffle join, which AQE may still turn into a
     broadcast once it has measured the real size.
     """

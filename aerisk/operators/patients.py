@@ -15,7 +15,7 @@ from aerisk.functions.text import (
     parse_address,
     word_case,
 )
-from aerisk.operators.joins import REFERENCE_BROADCAST_ROWS, checked_broadcast
+from aerisk.operators.joins import LOOKUP_BROADCAST_ROWS, checked_broadcast
 from aerisk.sources.tables import column_or_null, pick_column
 
 LEGACY_FIELDS = (
@@ -78,7 +78,7 @@ def normalize_legacy_patients(lines: DataFrame, as_of: Column) -> DataFrame:
 def validate_cities(patients: DataFrame, towns: DataFrame, state: str = "MA", towns_rows: int | None = None) -> DataFrame:
     """Rows whose state is exactly ``state`` and whose (word-cased) city is a listed town.
 
-    The gazetteer is a fixed reference list, broadcast after a row-count check
+    The gazetteer is a fixed lookup list, broadcast after a row-count check
     (``towns_rows`` when the caller already knows it); repeated patient rows
     stay repeated.
     """
@@ -86,7 +86,7 @@ def validate_cities(patients: DataFrame, towns: DataFrame, state: str = "MA", to
     if towns_rows is None:
         side = checked_broadcast(gazetteer)
     else:
-        side = F.broadcast(gazetteer) if towns_rows <= REFERENCE_BROADCAST_ROWS else gazetteer
+        side = F.broadcast(gazetteer) if towns_rows <= LOOKUP_BROADCAST_ROWS else gazetteer
     kept = patients.filter(F.col("state") == F.lit(state)).join(
         side,
         (F.col("city") == F.col("_town")) & (F.col("state") == F.col("_town_state")),

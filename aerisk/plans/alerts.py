@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerisk.operators import alerts as alert_ops
 from aerisk.operators import status as status_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import NOW, REPORT_CTES, exact_mean_sql, with_ctes
+from aerisk.plans.duckdb_sql import NOW, REPORT_CTES, exact_mean_sql, with_ctes
 
 
 def new_alerts(spark: SparkSession, root: str) -> DataFrame:

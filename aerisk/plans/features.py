@@ -13,7 +13,7 @@ from aerisk.operators import baseline as baseline_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.plans.context import DEFAULT_TODAY, Tables
-from aerisk.plans.reference_sql import FEATURE_CTES, slug_sql, with_ctes, years_sql
+from aerisk.plans.duckdb_sql import FEATURE_CTES, slug_sql, with_ctes, years_sql
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
 from aerisk.sources.tables import preview_table, require_columns

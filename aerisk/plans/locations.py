@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import locations as location_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import REPORT_CTES, SCORE_CTES, with_ctes
+from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_CTES, with_ctes
 from aerisk.plans.features import PATIENT_BASELINE_SQL, patient_baseline_frame
 from aerisk.session import scratch_dir
 from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import patient_reports as views
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import HISTORY_COLUMNS, LIST_COLUMNS, PATIENT_ORDER, REPORT_CTES, with_ctes
+from aerisk.plans.duckdb_sql import HISTORY_COLUMNS, LIST_COLUMNS, PATIENT_ORDER, REPORT_CTES, with_ctes
 
 ALL_LEVELS = ("high", "medium", "low")
 

@@ -8,7 +8,7 @@ from aerisk.operators import events as event_ops
 from aerisk.operators import locations as location_ops
 from aerisk.operators import observations as obs
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import REPORT_CTES, with_ctes
+from aerisk.plans.duckdb_sql import REPORT_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources import manifest as manifest_src
 from aerisk.sources.geocodes import geocodes_from_json, write_geocodes

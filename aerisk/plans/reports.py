@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import reports as report_ops
 from aerisk.plans.context import Tables
-from aerisk.plans.reference_sql import REPORT_CTES, SCORE_CTES, exact_mean_sql, mean_above_sql, with_ctes
+from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_CTES, exact_mean_sql, mean_above_sql, with_ctes
 
 
 def pollutant_trend(spark: SparkSession, root: str, location_id: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from aerisk import schemas
 from aerisk.operators import events as event_ops
 from aerisk.plans.context import Tables
 from aerisk.plans.features import run_feature_build
-from aerisk.plans.reference_sql import REPORT_CTES, SCORE_COLUMNS, SCORE_CTES, with_ctes
+from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_COLUMNS, SCORE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import reload_table
 from aerisk.streaming.loader import load_new_files
