@@ -74,10 +74,10 @@ def side_cohort(cohort: DataFrame) -> DataFrame:
 class Warehouse:
     """Folders of one run: feature and cohort snapshots, stream output and warehouse tables."""
 
-    def __init__(self, spark: SparkSession, root: str, purpose: str):
+    def __init__(self, spark: SparkSession, root: str, purpose: str, base: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
-        self.base = scratch_dir(spark, purpose)
+        self.base = base.rstrip("/") if base else scratch_dir(spark, purpose)
         self.features = f"{self.base}/lake/patient_features"
         self.cohort = f"{self.features}_cohort"
         self.stream_scores = f"{self.base}/lake/risk_scores"
