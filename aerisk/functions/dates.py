@@ -52,13 +52,24 @@ def hour_bucket(ts: Column) -> Column:
 
 
 def local_to_utc(local_text: Column, zone: Column) -> Column:
-    """A wall-clock text (no offset) in a per-row IANA zone, as a UTC instant.
+    """A wall-clock text (no offset) in a per-row IANA zone, as an instant.
 
-    A repeated hour takes the earlier offset; a skipped hour moves forward.
+    The text is read as a zone-less timestamp and rebuilt in ``zone``, so the
+    session time zone plays no part. A repeated hour takes the earlier offset;
+    a skipped hour moves forward.
     """
-    return F.to_utc_timestamp(F.try_to_timestamp(local_text), zone)
+    wall = local_text.try_cast("timestamp_ntz")
+    seconds = F.second(wall).cast("decimal(16,6)")
+    return F.make_timestamp(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall),
+                            seconds, zone)
 
 
 def display_time(ts: Column, zone: str, pattern: str) -> Column:
-    """A UTC instant rendered as local wall-clock text in ``zone`` (UTC session)."""
-    return F.date_format(F.from_utc_timestamp(ts, zone), pattern)
+    """An instant rendered as wall-clock text in ``zone``, whatever the session time zone."""
+    local = F.from_utc_timestamp(ts, zone)  # an instant whose UTC wall clock is the local time
+    return F.date_format(F.to_utc_timestamp(local, F.current_timezone()), pattern)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerisk import schemas
+from aerisk.functions.dates import utc_date
 from aerisk.operators.events import decode_events
 from aerisk.operators.scoring import BROADCAST_ROWS, score_events
 
@@ -65,7 +66,7 @@ def stream_scores(records: DataFrame, cohort: DataFrame, cohort_rows: int | None
 
 def with_event_date(scores: DataFrame) -> DataFrame:
     """Add the ``event_date`` partition column (UTC date of the event)."""
-    return scores.withColumn("event_date", F.to_date(F.col("event_time")))
+    return scores.withColumn("event_date", utc_date(F.col("event_time")))
 
 
 def write_score_stream(scores: DataFrame, path: str, checkpoint: str, available_now: bool = False,

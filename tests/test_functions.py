@@ -158,3 +158,25 @@ def test_hour_bucket_and_local_time(spark):
     assert local[0]["u"] == dt.datetime(2026, 3, 8, 7, 30)
     assert local[1]["u"] == dt.datetime(2026, 11, 1, 5, 30)
     assert local[2]["u"] == dt.datetime(2026, 3, 1, 0, 20)
+
+
+def test_time_expressions_ignore_session_zone(spark):
+    from aerisk.functions.dates import display_time, utc_date
+
+    df = spark.createDataFrame([("2026-03-08T02:30", "America/New_York"), ("2026-11-01T01:30", "America/New_York")],
+                               "t string, z string").select(local_to_utc(F.col("t"), F.col("z")).alias("u"))
+    def shown(d):
+        return d.select(
+            F.unix_micros("u").alias("m"), display_time(F.col("u"), "America/Chicago", "yyyy-MM-dd HH:mm").alias("d"),
+            utc_date(F.col("u")).alias("day"),
+        ).collect()
+    before = shown(df)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        after = shown(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert [r["d"] for r in before] == ["2026-03-08 01:30", "2026-11-01 00:30"]
+    assert [r["day"] for r in before] == [dt.date(2026, 3, 8), dt.date(2026, 11, 1)]
