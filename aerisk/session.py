@@ -22,8 +22,9 @@ DEFAULT_CONF = {
 def build_session(app_name: str = "aerisk", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session pinned to UTC with AQE on.
 
-    All timestamps in this library are UTC instants; hour buckets and display
-    conversions assume a UTC session clock.
+    Timestamps are instants; hour buckets, event dates, display times and
+    provider wall-clock conversions do not depend on the session time zone.
+    UTC is set so that printed timestamps (and zone-less event times) read as UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
