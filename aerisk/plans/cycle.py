@@ -13,6 +13,7 @@ same clock sees the first cycle's alerts inside the cooldown and adds none.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from aerisk.plans.context import DEFAULT_NOW
 from aerisk.plans.scoring import Warehouse
 from aerisk.sources.sinks import write_snapshot
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CycleResult:
@@ -76,6 +79,9 @@ def refresh_cycle_run(wh: Warehouse, now: dt.datetime = DEFAULT_NOW, cycle_id: s
     log_after = read_alert_log(spark, wh.wh_alerts)
     digest = [r.asDict() for r in alert_ops.alert_digest(log_after, now).collect()] if not written.isEmpty() else []
     counts = {r["table_name"]: r["total_rows"] for r in status_ops.table_row_counts(scores, features, log_after).collect()}
+    for message in digest:
+        log.info("alert digest: %s\n%s", message["subject"], message["body"])
+    log.info("cycle %s table rows: %s", cycle_id, counts)
     return CycleResult(cycle_id, written, digest, counts)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
 from aerisk.sources.tables import preview_table, require_columns
 
+log = logging.getLogger(__name__)
+
 
 def validated_patients(spark: SparkSession, root: str) -> DataFrame:
     """Modern patient rows cleaned, aged at the reference date, in a listed town."""
@@ -88,6 +91,7 @@ def run_feature_build(tables: Tables, feature_path: str) -> FeatureBuild:
     written = spark.read.parquet(feature_path)
     write_snapshot(feature_ops.respiratory_cohort(written), cohort_path(feature_path))
     summary = feature_ops.feature_summary(written).first().asDict()
+    log.info("feature build at %s: %s", feature_path, summary)
     return FeatureBuild(feature_path, cohort_path(feature_path), summary)
 
 
@@ -110,7 +114,9 @@ def baseline_people(tables: Tables, today: dt.date = DEFAULT_TODAY) -> DataFrame
 def run_baseline_build(df: DataFrame, path: str) -> int:
     """Overwrite the baseline table and report its row count."""
     write_snapshot(df, path)
-    return df.sparkSession.read.parquet(path).count()
+    rows = df.sparkSession.read.parquet(path).count()
+    log.info("baseline table at %s: %d rows", path, rows)
+    return rows
 
 
 def patient_baseline_frame(spark: SparkSession, root: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
@@ -144,7 +150,9 @@ def preview_patient_baseline(spark: SparkSession, root: str, n: int = 10) -> Dat
 
     The count is one scalar action; the schema is the frame's own.
     """
-    total, _, first = preview_table(patient_baseline_frame(spark, root), "patient_id", n, ("birth_date", "city", "zip"))
+    total, schema, first = preview_table(patient_baseline_frame(spark, root), "patient_id", n,
+                                         ("birth_date", "city", "zip"))
+    log.info("baseline table: %d rows, schema %s", total, schema.simpleString())
     return first.withColumn("total_rows", F.lit(total).cast("long"))
 
 # DuckDB statements of the same results, used by the tests as independent checks.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import locations as location_ops
@@ -11,6 +13,8 @@ from aerisk.plans.features import PATIENT_BASELINE_SQL, patient_baseline_frame
 from aerisk.session import scratch_dir
 from aerisk.sources.manifest import filter_manifest, manifest_order, read_manifest_text, write_manifest
 
+log = logging.getLogger(__name__)
+
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).dim_location()
@@ -44,6 +48,7 @@ def write_and_read_manifest(spark: SparkSession, manifest: DataFrame, purpose: s
     path = scratch_dir(spark, purpose) + "/location_manifest"
     write_manifest(manifest, path)
     back = filter_manifest(read_manifest_text(spark, path), min_patient_count=0)
+    log.info("manifest at %s: %d locations", path, back.count())
     return path, back.orderBy(*manifest_order())
 
 
