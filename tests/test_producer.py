@@ -107,3 +107,70 @@ def test_normalize_observations(spark):
     assert (first["aqi"], first["pm25"], first["humidity"], first["zip"], first["lat"]) == (42, 12.5, 61.0, None, 4.0)
     other = [r for k, r in got.items() if r is not first][0]
     assert other["event_time"] == p0 and other["temperature_c"] == 1.0
+
+
+def test_normalize_matches_brute_force(spark, data_dir):
+    """Payload merging against a plain-Python restatement over the sample tables."""
+    import os
+    from zoneinfo import ZoneInfo
+
+    from aerisk.plans import producer
+    from aerisk.plans.context import Tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, root)
+    manifest = producer.read_manifest(spark, root)
+    geocodes = producer._refreshed(t, manifest)
+    got = obs.normalize_observations(t.raw("provider_payloads"), manifest, geocodes)
+
+    utc = dt.timezone.utc
+    latest = {}
+    for r in t.raw("provider_payloads").collect():
+        key = (r["location_id"], r["poll"], r["api"])
+        if key not in latest or (r["fetched_at"], r["request_id"]) > (latest[key]["fetched_at"], latest[key]["request_id"]):
+            latest[key] = r
+    places = {}
+    for m in manifest.collect():
+        places.setdefault(m["location_id"], []).append(m)
+    geo = {g["location_id"]: g for g in geocodes.collect()}
+
+    def body(r):
+        try:
+            b = json.loads(r["body"])
+        except ValueError:
+            return None
+        return None if not isinstance(b, dict) or b.get("error") is True else b
+
+    def num(v, integral=False):
+        if isinstance(v, bool) or v is None:
+            return None
+        if integral:
+            return v if isinstance(v, int) else None
+        return float(v) if isinstance(v, (int, float)) else None
+
+    want = []
+    for (loc, poll, api), w in latest.items():
+        if api != "weather" or (loc, poll, "air_quality") not in latest:
+            continue
+        a = latest[(loc, poll, "air_quality")]
+        wb, ab = body(w), body(a)
+        if wb is None or ab is None or loc not in places or loc not in geo:
+            continue
+        wc, ac = wb.get("current") or {}, ab.get("current") or {}
+        zone = geo[loc]["timezone"] or "UTC"
+        text = wc.get("time") or ac.get("time")
+        try:
+            wall = dt.datetime.fromisoformat(text)
+            when = wall.replace(tzinfo=ZoneInfo(zone)).astimezone(utc).replace(tzinfo=None)
+        except (TypeError, ValueError):
+            when = w["polled_at"]
+        fetched = max(w["fetched_at"], a["fetched_at"])
+        millis = int(fetched.replace(tzinfo=utc).timestamp() * 1_000_000) // 1000
+        for place in places[loc]:
+            want.append((f"{loc}-{millis}", when, loc, place["city"] or None, num(wc.get("temperature_2m")),
+                         num(ac.get("pm2_5")), num(ac.get("us_aqi"), True), num(wc.get("relative_humidity_2m")),
+                         geo[loc]["latitude"]))
+    cols = ["event_id", "event_time", "location_id", "city", "temperature_c", "pm25", "aqi", "humidity", "lat"]
+    have = sorted((tuple(r) for r in got.select(*cols).collect()), key=repr)
+    assert len(have) > 0
+    assert have == sorted(want, key=repr)
