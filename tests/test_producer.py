@@ -174,3 +174,18 @@ def test_normalize_matches_brute_force(spark, data_dir):
     have = sorted((tuple(r) for r in got.select(*cols).collect()), key=repr)
     assert len(have) > 0
     assert have == sorted(want, key=repr)
+
+
+def test_encode_decode_round_trip_on_sample(spark, data_dir):
+    """Every normalized event survives encoding to broker records and decoding back, field for field."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from aerisk.operators.events import decode_events, encode_events
+    from aerisk.plans import producer
+
+    events = producer.normalize_observations(spark, os.path.join(data_dir, "sf0.01"))
+    records = encode_events(events).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    back = decode_events(records).drop("kafka_timestamp")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
