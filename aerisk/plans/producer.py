@@ -90,3 +90,20 @@ SELECT e.key AS location_id, CAST(json_extract(e.value, '$.latitude') AS DOUBLE)
   json_extract_string(e.value, '$.timezone') AS timezone, json_extract_string(e.value, '$.resolved_name') AS resolved_name
 FROM geocode_cache, json_each(geocode_cache.value) AS e
 """
+PICK_GEOCODE_SQL = with_ctes(REPORT_CTES, """
+SELECT location_id, c.latitude AS latitude, c.longitude AS longitude,
+  CASE WHEN c.timezone IS NULL OR c.timezone = '' THEN 'UTC' ELSE c.timezone END AS timezone, c.name AS resolved_name
+FROM (
+  SELECT m.location_id,
+    CASE WHEN z <> '' AND len(list_filter(cands, lambda x: coalesce(list_contains(x.postcodes, z), false))) > 0
+      THEN list_filter(cands, lambda x: coalesce(list_contains(x.postcodes, z), false))[1] ELSE cands[1] END AS c
+  FROM (SELECT location_id, coalesce(trim(zip), '') AS z FROM manifest) m
+  JOIN (
+    SELECT location_id, coalesce(CASE WHEN json_valid(body) THEN from_json(body,
+      '{"results": [{"name": "VARCHAR", "latitude": "DOUBLE", "longitude": "DOUBLE", "timezone": "VARCHAR",
+        "postcodes": ["VARCHAR"]}]}').results END, []) AS cands
+    FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, request_id DESC) AS rn
+          FROM geocode_responses) WHERE rn = 1
+  ) r ON m.location_id = r.location_id
+) WHERE c IS NOT NULL
+""")
