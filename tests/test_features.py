@@ -169,3 +169,43 @@ def test_legacy_lines(spark):
     cities = sorted((r["patient_id"][:2], r["city"]) for r in strict)
     assert cities == [("CD", "Kellham"), ("ab", "Fall Brookley"), ("cd", "Kellham")]
     assert all(r["lat"] is None for r in strict)
+
+
+def test_legacy_feature_patients_match_brute_force(spark, data_dir):
+    """Legacy lines through Python's csv and re modules give the same validated rows."""
+    import csv
+    import os
+    import re
+
+    from aerisk.plans import features as plans
+
+    for name in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, name)
+        if not os.path.isdir(root):
+            root = os.path.join(os.path.dirname(data_dir.rstrip("/")), name)
+        towns = {(r["city"], r["state"]) for r in spark.read.parquet(f"{root}/towns.parquet").collect()}
+        as_of = spark.read.parquet(f"{root}/encounters.parquet").selectExpr(
+            "max(try_to_date(regexp_extract(START, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), 'yyyy-MM-dd'))").first()[0]
+        pattern = re.compile(r"^.+? ((?:(?:New|North|South|East|West|Fall|Great) )?[A-Z][a-z]+) ([A-Z]{2}) ([0-9]{5}) US$")
+        want = []
+        for row in spark.read.parquet(f"{root}/patient_lines.parquet").collect():
+            fields = next(csv.reader([row["value"]])) if row["value"] else []
+            fields += [None] * (17 - len(fields))
+            m = pattern.match(fields[16] or "")
+            city, state, zip_code = (m.group(1), m.group(2), m.group(3)) if m else ("", "", "")
+            city = " ".join(w[:1].upper() + w[1:].lower() for w in city.split(" "))
+            if state != "MA" or (city, state) not in towns:
+                continue
+            try:
+                birth = dt.date.fromisoformat(fields[1]) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", fields[1] or "") else None
+            except ValueError:
+                birth = None
+            age = None
+            if birth is not None:
+                months = (as_of.year - birth.year) * 12 + (as_of.month - birth.month)
+                month_end = (as_of + dt.timedelta(days=1)).day == 1 and (birth + dt.timedelta(days=1)).day == 1
+                frac = 0 if as_of.day == birth.day or month_end else (as_of.day - birth.day) / 31
+                age = int((months + frac) // 12)
+            want.append((fields[0], age, fields[14] or None, city, zip_code))
+        got = plans.legacy_feature_patients(spark, root).select("patient_id", "age", "gender", "city", "zip").collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
