@@ -78,13 +78,14 @@ def prior_strength(groups: DataFrame) -> float:
     return (1 - correlation) / correlation
 
 
-def host_reputation(outcomes: DataFrame, hosts: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+def host_reputation(outcomes: DataFrame, hosts: DataFrame, work: Workspace, deviations: float = DEVIATIONS) -> DataFrame:
     """(host, share, bound) for every host of ``hosts``: the posterior share of bad pages and its lower bound.
 
-    ``outcomes``: (host, bad), bad 1 or 0 for each labelled page.
+    ``outcomes``: (host, bad), bad 1 or 0 for each labelled page. They are
+    counted once, into a table of ``work``.
     """
     counted = outcomes.where("host is not null and bad in (0, 1)").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
-    known = with_levels(hosts.select("host").distinct().join(counted, "host", "left").fillna(0, ["pages", "bad"]))
+    known = work.save(with_levels(hosts.select("host").distinct().join(counted, "host", "left").fillna(0, ["pages", "bad"])), "counts")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     domains = known.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -115,7 +116,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], *, page
     work = Workspace(pages.sparkSession, "urls")
     address = column(pages, url)
     rows = pages.select(column(pages, page_id).alias("page_id"), url_host(address).alias("host"), url_path(address).alias("path"))
-    known = work.save(host_reputation(outcomes, rows), "hosts")
+    known = work.save(host_reputation(outcomes, rows, work), "hosts")
     if known.count() <= BROADCAST_HOSTS:
         known = F.broadcast(known)
     at = matching_rule(F.col("host"), F.col("path"), rules)
@@ -133,8 +134,9 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     documents of quality 0.
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    lines = docs.join(marked, "doc_id").select("quality", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= 60)
-    lines = lines.groupBy(F.xxhash64("line").alias("line")).agg(F.avg(1 - F.col("quality")).alias("bad"))
+    long_lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= 60)
+    lines = docs.select("doc_id", F.explode(F.transform(long_lines, lambda line: F.xxhash64(line))).alias("line"))
+    lines = lines.join(marked, "doc_id").groupBy("line").agg(F.avg(1 - F.col("quality")).alias("bad"))
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), F.explode(F.array_distinct(
         F.regexp_extract_all("html", F.lit("<p>([^<]{60,})"), F.lit(1)))).alias("line")).select("page_id", "host", F.xxhash64("line").alias("line"))
     return parts.join(lines, "line").groupBy("page_id", "host").agg((F.avg("bad") > 0.5).cast("int").alias("bad")).select("host", "bad")
