@@ -7,9 +7,9 @@ reported where the secrets' model explains its characters far better.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +38,8 @@ KINDS = (*(form.kind for form in FORMS), TOKEN.kind)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Log-likelihood ratio, in nats, from which a token is a secret.
 THRESHOLD = 12.0
+#: How many occurrences of a character its general frequency weighs.
+BACKOFF = 20
 #: Labelled strings of each class that the models learn from.
 EXAMPLES = 20_000
 
@@ -75,19 +77,19 @@ def character_pairs(strings: DataFrame) -> DataFrame:
 
 
 def learn_ratios(strings: DataFrame) -> list[float]:
-    """log P(b | a, secret) - log P(b | a, ordinary) for all pairs of the alphabet, with one added to each count.
+    """log P(b | a, secret) - log P(b | a, ordinary) for all pairs of the alphabet.
 
-    ``strings``: (label, value), label 1 for secrets. The counts are at most
-    two for each pair of characters.
+    ``strings``: (label, value), label 1 for secrets. What rarely follows ``a``
+    is judged by how common ``b`` is. There are at most two counts for each
+    pair of characters.
     """
     size = len(ALPHABET)
-    counts = {(r["label"], r["a"], r["b"]): r["n"] for r in character_pairs(strings).collect()}
-    total = {(label, a): sum(counts.get((label, a, b), 0) for b in range(1, size + 1)) for label in (0, 1) for a in range(1, size + 1)}
-
-    def chance(label: int, a: int, b: int) -> float:
-        return (counts.get((label, a, b), 0) + 1) / (total[label, a] + size)
-
-    return [round(math.log(chance(1, a, b) / chance(0, a, b)), 4) for a in range(1, size + 1) for b in range(1, size + 1)]
+    pairs = np.zeros((2, size, size))
+    for row in character_pairs(strings).collect():
+        pairs[row["label"], row["a"] - 1, row["b"] - 1] = row["n"]
+    single = (pairs.sum(1) + 1) / (pairs.sum((1, 2))[:, None] + size)
+    chance = (pairs + BACKOFF * single[:, None, :]) / (pairs.sum(2)[:, :, None] + BACKOFF)
+    return np.log(chance[1] / chance[0]).round(4).ravel().tolist()
 
 
 def _ratio(value: Column, ratios: list[float]) -> Column:
