@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from aerisk.llm.tables import Workspace
 
 
+def is_stars(links: DataFrame) -> bool:
+    """Whether every node on the left has one link, to a node that has none itself."""
+    size = links.agg(F.count("*").alias("links"), F.count_distinct("a").alias("nodes")).first()
+    inner = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+    return size["links"] == size["nodes"] and inner.isEmpty()
+
+
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest node.
 
@@ -18,20 +25,16 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     node with very many neighbours isn't gathered in one task. Every round is
     written to shared storage.
     """
-    state, name = None, "links"
-    links = work.save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), name)
-    while True:
+    turn = 0
+    links = work.save(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links0")
+    while not is_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         small = small.select("a", F.col("least").alias("b")).union(small.select("b", "least")).where("a != b").distinct()
-        following = work.save(small, "links+" if name == "links" else "links")
-        work.drop(name)
-        links, name = following, "links+" if name == "links" else "links"
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        links = work.save(small, f"links{turn + 1}")
+        work.drop(f"links{turn}")
+        turn += 1
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
