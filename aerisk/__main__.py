@@ -14,6 +14,7 @@ keeps its tables under BASE/warehouse.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import json
 import logging
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--root", required=True)
     p.add_argument("--base", required=True, help="folder holding the warehouse tables")
     p.add_argument("--cycle-id", default=None)
+    p.add_argument("--now", type=dt.datetime.fromisoformat, default=None, help="UTC time to alert at (default: the current time)")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--root", required=True)
@@ -92,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         kafka = {"kafka.bootstrap.servers": args.bootstrap} if args.bootstrap else None
         records = read_event_stream(spark, kafka_options=kafka, path=args.records, starting_offsets="earliest",
                                     max_offsets_per_trigger=args.max_offsets_per_trigger, file_glob=args.records_glob)
-        scores = stream_scores(records, cohort, rows, max_events_per_batch=args.max_offsets_per_trigger)
+        scores = stream_scores(records, cohort, rows, max_events_per_batch=args.max_offsets_per_trigger if kafka else None)
         write_score_stream(scores, args.out, args.checkpoint, available_now=args.available_now).awaitTermination()
     elif args.command == "refresh-cycle":
         from aerisk.plans import cycle
@@ -100,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
 
         wh = Warehouse(spark, args.root, "cycle", base=args.base)
         cycle.seed_alert_log(spark, wh.wh_alerts, wh.tables.raw("alert_log"))
-        result = cycle.refresh_cycle_run(wh, cycle_id=args.cycle_id)
+        result = cycle.refresh_cycle_run(wh, args.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), cycle_id=args.cycle_id)
         print(json.dumps({"cycle_id": result.cycle_id, "new_alerts": result.new_alerts.count(),
                           "row_counts": result.row_counts}))
         for message in result.digest:

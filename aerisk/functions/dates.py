@@ -56,12 +56,12 @@ def local_to_utc(local_text: Column, zone: Column) -> Column:
 
     The text is read as a zone-less timestamp and rebuilt in ``zone``, so the
     session time zone plays no part. A repeated hour takes the earlier offset;
-    a skipped hour moves forward.
+    a skipped hour moves forward. An unknown zone gives NULL.
     """
     wall = local_text.try_cast("timestamp_ntz")
     seconds = F.second(wall).cast("decimal(16,6)")
-    return F.make_timestamp(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall),
-                            seconds, zone)
+    return F.try_make_timestamp(F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall),
+                                seconds, zone)
 
 
 def display_time(ts: Column, zone: str, pattern: str) -> Column:

@@ -1,32 +1,34 @@
 """Exact means and half-away-from-zero rounding.
 
 Float sums depend on order and 2.675 is not exactly representable, so means
-that are rounded for display are taken over fixed-point integers: each value
-is scaled to an integer number of millionths, summed as a long (a fixed-width
-buffer, so the partial aggregate stays in the hash map), and the quotient is
-rounded with integer division. Only the final one-row-per-group step uses
-decimals.
+that are rounded for display or compared with a threshold are taken over
+decimals of 15 places, and the quotient is rounded with exact division.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE_DIGITS = 6
-_SCALE = 10**SCALE_DIGITS
-_FINITE_LIMIT = 1e12
+#: From here on a double has no decimals that a rounded mean would show.
+_EXACT_LIMIT = 1e15
 
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def fixed_point(col: str | Column) -> Column:
-    """The value in millionths as a long; NULL for NULL, NaN and infinite values."""
-    x = _c(col).cast("double")
-    ok = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < _FINITE_LIMIT)
-    return F.when(ok, F.round(x * _SCALE).cast("long"))
+def _total(x: Column) -> Column:
+    """Aggregate: the sum of finite values, exact to 15 decimals; NULL without any, or from 1e23 on."""
+    return F.try_sum(x.try_cast("decimal(38,15)"))
+
+
+def _unusual(x: Column) -> Column:
+    """Aggregate: the mean as a double where a value is NaN or infinite or the exact sum has no room, else NULL."""
+    odd = F.max((F.isnan(x) | (F.abs(x) >= _EXACT_LIMIT)).cast("int")) == 1
+    return F.when(odd, F.avg(x))
 
 
 def _int_div(a: Column, b: Column) -> Column:
@@ -50,36 +52,33 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
 def exact_mean(col: str | Column, digits: int) -> Column:
     """Aggregate: exact mean of non-NULL values, rounded half away from zero.
 
-    NULL when the group has no value; NaN when any value is NaN.
+    NULL when the group has no value. NaN and infinite values count as in any
+    floating-point mean, and so do values that are too large for decimals to
+    matter.
     """
-    x = _c(col)
-    fp = fixed_point(x)
-    total = F.sum(fp)
-    n = F.count(fp)
-    has_nan = F.max(F.isnan(x.cast("double")).cast("int")) == 1
-    return (
-        F.when(has_nan, F.lit(float("nan")))
-        .when(n == 0, F.lit(None).cast("double"))
-        .otherwise(round_ratio(total, n * _SCALE, digits))
-    )
+    x = _c(col).cast("double")
+    p, total = 10**digits, _total(x)
+    n = F.when(F.count(x) > 0, F.count(x)).cast("decimal(15,0)")
+    # half of n is added before the division; the types leave room for all 15 decimals of sums below 1e15
+    raised = F.abs(total).try_cast("decimal(30,15)") * F.lit(2 * p).cast("decimal(6,0)") + n
+    rounded = _int_div(raised, n * F.lit(2)).cast("double") / F.lit(float(p))
+    return F.coalesce(_unusual(x), F.when(total < 0, -rounded).otherwise(rounded), F.avg(x))
+
+
+def _bound(x: Column, threshold: float) -> Column:
+    return F.count(x).cast("decimal(15,0)") * F.lit(Decimal(str(threshold))).cast("decimal(18,6)")
 
 
 def mean_at_least(col: str | Column, threshold: float) -> Column:
     """Aggregate: is the exact mean of non-NULL values >= threshold? NULL without values."""
-    fp = fixed_point(col)
-    n = F.count(fp)
-    bound = (n * F.lit(int(round(threshold * _SCALE)))).cast("decimal(38,0)")
-    return F.when(n > 0, F.sum(fp).cast("decimal(38,0)") >= bound)
+    x = _c(col).cast("double")
+    return F.coalesce(_unusual(x) >= threshold, _total(x) >= _bound(x, threshold))
 
 
 def mean_above(col: str | Column, threshold: float) -> Column:
     """Aggregate: is the exact mean of non-NULL values > threshold? NaN means count as above."""
-    x = _c(col)
-    fp = fixed_point(x)
-    n = F.count(fp)
-    has_nan = F.max(F.isnan(x.cast("double")).cast("int")) == 1
-    bound = (n * F.lit(int(round(threshold * _SCALE)))).cast("decimal(38,0)")
-    return F.when(has_nan, F.lit(True)).when(n > 0, F.sum(fp).cast("decimal(38,0)") > bound).otherwise(F.lit(False))
+    x = _c(col).cast("double")
+    return F.coalesce(_unusual(x) > threshold, _total(x) > _bound(x, threshold), F.lit(False))
 
 
 def percent(count: Column, total: Column, digits: int = 1) -> Column:

@@ -16,15 +16,16 @@ def decode_events(records: DataFrame, value_col: str = "value", ts_col: str = "t
 
     Works on batch and streaming frames alike. A field of the wrong type is
     NULL while the others survive; ``event_time`` is parsed as an ISO-8601
-    instant (its offset applied) and is NULL when unreadable.
+    instant (its offset applied) and is NULL when unreadable or without a date.
     """
+    time = F.col("e.event_time")
     decoded = records.select(
         F.from_json(F.col(value_col).cast("string"), schemas.EVENT_JSON).alias("e"),
         F.col(ts_col).alias("kafka_timestamp"),
     )
     return decoded.filter(F.col("e.location_id").isNotNull()).select(
         *[
-            (F.try_to_timestamp(F.col("e.event_time")) if n == "event_time" else F.col(f"e.{n}")).alias(n)
+            (F.when(time.rlike(r"^\s*\d{4}-\d"), F.try_to_timestamp(time)) if n == "event_time" else F.col(f"e.{n}")).alias(n)
             for n in EVENT_FIELDS
         ],
         "kafka_timestamp",

@@ -21,7 +21,8 @@ def sample_locations(manifest: DataFrame, n: int = 25, seed: int = 42, poll: int
 
 
 def _trimmed(c: str):
-    return F.coalesce(F.trim(F.col(c)), F.lit(""))
+    """The text without white space of any kind around it; empty for NULL."""
+    return F.coalesce(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), F.lit(""))
 
 
 def geocode_queries(manifest: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def pick_geocode(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     answers = latest_responses(responses).select(
         "location_id", F.from_json("body", schemas.GEOCODER_ANSWER).alias("a")
     )
-    wanted = manifest.select("location_id", F.coalesce(F.trim(F.col("zip")), F.lit("")).alias("_zip"))
+    wanted = manifest.groupBy("location_id").agg(F.max(_trimmed("zip")).alias("_zip"))  # towns may share an id
     joined = wanted.join(answers, "location_id")
     cands = F.coalesce(F.col("a.results"), F.array())
     with_zip = F.filter(cands, lambda c: F.coalesce(F.array_contains(c["postcodes"], F.col("_zip")), F.lit(False)))

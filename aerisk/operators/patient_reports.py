@@ -36,7 +36,7 @@ def list_patients(current_patients_df: DataFrame, levels: Sequence[str] = ("high
 
 def search_patients(current_patients_df: DataFrame, text: str = " AB1 ", limit: int = 50) -> DataFrame:
     """Case-insensitive id search; '%' and '_' in the text act as wildcards."""
-    pattern = "%" + text.strip() + "%"
+    pattern = "%" + text.strip().replace("\\", "\\\\") + "%"
     return current_patients_df.filter(F.col("patient_id").ilike(pattern)).orderBy(*patient_order()).limit(limit).select(
         *LIST_COLUMNS
     )

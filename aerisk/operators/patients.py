@@ -32,7 +32,7 @@ PATIENT_COLUMNS = (
 def normalize_patients(raw: DataFrame, as_of: Column) -> DataFrame:
     """Modern rows: id, age at ``as_of``, demographics, word-cased city, numeric coordinates.
 
-    Empty text is NULL. The age is NULL unless BIRTHDATE is exactly yyyy-MM-dd.
+    Empty text is NULL. The id and CITY columns are required. The age is NULL unless BIRTHDATE is exactly yyyy-MM-dd.
     """
     id_col = pick_column(raw, "Id", "ID")
     birth = strict_date(empty_to_null(column_or_null(raw, "BIRTHDATE")))
@@ -42,7 +42,7 @@ def normalize_patients(raw: DataFrame, as_of: Column) -> DataFrame:
         empty_to_null(column_or_null(raw, "GENDER")).alias("gender"),
         empty_to_null(column_or_null(raw, "RACE")).alias("race"),
         empty_to_null(column_or_null(raw, "ETHNICITY")).alias("ethnicity"),
-        word_case(empty_to_null(column_or_null(raw, "CITY"))).alias("city"),
+        word_case(empty_to_null(F.col(pick_column(raw, "CITY")))).alias("city"),
         empty_to_null(column_or_null(raw, "STATE")).alias("state"),
         empty_to_null(column_or_null(raw, "ZIP")).cast("string").alias("zip"),
         empty_to_null(column_or_null(raw, "LAT")).cast("string").try_cast("double").alias("lat"),
@@ -52,7 +52,7 @@ def normalize_patients(raw: DataFrame, as_of: Column) -> DataFrame:
 
 def legacy_csv_fields(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Each text line parsed as one CSV record (double quotes group commas) into f1..f17."""
-    parsed = F.from_csv(F.col(text_col), LEGACY_CSV_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col(text_col), LEGACY_CSV_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'})
     return lines.select(parsed.alias("r")).select("r.*")
 
 

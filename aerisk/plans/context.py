@@ -21,7 +21,7 @@ from aerisk.operators import locations as location_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.operators.events import decode_events
 from aerisk.operators.scoring import score_events
-from aerisk.sources.tables import read_table, table_scalar
+from aerisk.sources.tables import read_table
 
 DEFAULT_NOW = dt.datetime(2026, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_TODAY = dt.date(2026, 3, 31)
@@ -40,18 +40,15 @@ class Tables:
         self.days = days
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self._memo(("raw", name), lambda: read_table(self.spark, self.root, name))
 
     @cached_property
     def as_of(self) -> dt.date | None:
         """The given reference date, else the latest encounter date (one scalar to the driver)."""
         if self._as_of is not None:
             return self._as_of
-        def latest(encounters):
-            row = feature_ops.reference_date(encounters).first()
-            return row["as_of"] if row else None
-
-        return table_scalar(self.spark, self.root, "encounters", "reference_date", latest)
+        row = feature_ops.reference_date(self.raw("encounters")).first()
+        return row["as_of"] if row else None
 
     @property
     def as_of_col(self) -> Column:
@@ -60,11 +57,11 @@ class Tables:
     @cached_property
     def patient_rows(self) -> int:
         """Rows of the patient export: an upper bound of any cohort built from it (a footer-only count)."""
-        return table_scalar(self.spark, self.root, "patients", "rows", lambda df: df.count())
+        return self.raw("patients").count()
 
     @cached_property
     def town_rows(self) -> int:
-        return table_scalar(self.spark, self.root, "towns", "rows", lambda df: df.count())
+        return self.raw("towns").count()
 
     def _memo(self, key, build):
         """Build each shared frame once per instance, so one plan reuses the same subtree."""

@@ -52,7 +52,10 @@ def run_score_stream(spark: SparkSession, records_dir: str, cohort_path_: str, s
     records = read_event_stream(spark, path=records_dir, starting_offsets="earliest", file_glob=file_glob)
     query = write_score_stream(stream_scores(records, cohort, rows), scores_path, checkpoint,
                                available_now=True)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        cohort.unpersist()
 
 
 def load_cohort(spark: SparkSession, path: str) -> DataFrame:
@@ -92,8 +95,9 @@ class Warehouse:
         run_feature_build(self.tables, self.features)
 
     def run_stream(self) -> None:
-        run_score_stream(self.spark, self.tables.root, self.cohort, self.stream_scores, self.stream_checkpoint,
-                         file_glob="env_records.parquet")
+        # as a pattern, since the source takes a single file only that way; a folder's part files are read too
+        records = f"{self.tables.root.rstrip('/')}/env_records[.]parquet"
+        run_score_stream(self.spark, records, self.cohort, self.stream_scores, self.stream_checkpoint)
 
     def load_scores(self) -> DataFrame:
         return load_new_files(self.spark, self.stream_scores, self.wh_scores, self.wh_scores_checkpoint,

@@ -37,8 +37,9 @@ def build_session(app_name: str = "aerisk", master: str | None = None, conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh private folder
-    is created and registered, so later ``checkpoint()`` calls work too.
+    When a local session has none, a fresh private folder is created and
+    registered, so later ``checkpoint()`` calls work too. On a cluster the
+    setting is required: executors can't read each other's local files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jsc_dir.isDefined():
         return jsc_dir.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="aerisk-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")

@@ -15,7 +15,7 @@ from aerisk.sources.tables import MissingColumnError
 def read_csv_shards(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All of ``<root>/*/*/csv/<table>.csv`` as one text-typed table with a header."""
     path = f"{root.rstrip('/')}/*/*/csv/{table}.csv"
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
 
 
 def read_csv_tree(spark: SparkSession, root: str, file_name: str) -> DataFrame:
@@ -27,7 +27,7 @@ def read_csv_tree(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(f"{base}/{file_name}")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
     if fs.exists(hpath):
         return reader.csv(f"{base}/{file_name}")
     df = reader.option("recursiveFileLookup", True).option("pathGlobFilter", file_name).csv(base)

@@ -13,51 +13,9 @@ class MissingColumnError(ValueError):
     """A required input column is absent under every accepted name."""
 
 
-_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
-
-
-def _signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    """(path, length, modification time) from one status call; no listing and no Spark job.
-
-    A file's length and time change when it is rewritten; a folder's time
-    changes when files are added or removed (on stores that keep folder times).
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return path, int(status.getLen()), int(status.getModificationTime())
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan the Parquet table ``<root>/<name>.parquet`` (any Hadoop URI).
-
-    Parquet schema discovery runs a small Spark job per read; the footer
-    schema is kept per (path, size, modification time), so a table read many
-    times by one plan is discovered once and a rewritten table is read afresh.
-    """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    key = _signature(spark, path)
-    schema = _SCHEMAS.get(key)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(path)
-
-
-_SCALARS: dict[tuple, object] = {}
-
-
-def table_scalar(spark: SparkSession, root: str, name: str, what: str, compute):
-    """A scalar derived from one raw table (a count, a latest date), computed once per table version.
-
-    Keyed by the table's path, length and modification time, so a rewritten
-    table is recomputed; ``compute`` receives the table's DataFrame.
-    """
-    key = (_signature(spark, f"{root.rstrip('/')}/{name}.parquet"), what)
-    if key not in _SCALARS:
-        _SCALARS[key] = compute(read_table(spark, root, name))
-    return _SCALARS[key]
+    """Scan the Parquet table ``<root>/<name>.parquet`` (any Hadoop URI), a file or a folder of part files."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def pick_column(df: DataFrame, *names: str, required: bool = True) -> str | None:

@@ -31,7 +31,8 @@ def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, pa
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) this is the
     Kafka source. With ``path`` (a folder) it is a file source over Parquet
-    files that hold the Kafka source's columns, for replay and offline runs;
+    files that hold the Kafka source's columns, for replay and offline runs,
+    or a pattern for such files and folders. Files are read once however old they are;
     ``file_glob`` picks the record files among others in that folder.
     ``max_offsets_per_trigger`` caps each Kafka micro-batch, which also bounds
     the events the scoring join may broadcast.
@@ -45,7 +46,7 @@ def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, pa
         return reader.load()
     if path is None:
         raise ValueError("give kafka_options or a path of landed records")
-    reader = spark.readStream.schema(schemas.RECORD)
+    reader = spark.readStream.schema(schemas.RECORD).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
