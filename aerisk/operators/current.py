@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerisk import schemas
@@ -29,6 +29,17 @@ def latest_per(df: DataFrame, key: str | list[str], order: tuple[str, ...] = ORD
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + tuple(rest)]).select(*df.columns)
 
 
+def latest_events(events: DataFrame, *within: Column) -> DataFrame:
+    """Each location's newest events (also for each value of ``within``), ties included.
+
+    All patients of a location share its events, so their latest scores come
+    from these rows alone, and older events needn't be joined to patients.
+    """
+    newest = Window.partitionBy("location_id", *within).orderBy(
+        *[F.col(c).desc_nulls_last() for c in ("event_time", "kafka_timestamp", "event_id")])
+    return events.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+
+
 def current_scores(scores: DataFrame) -> DataFrame:
     """The latest score row per patient, however old."""
     return latest_per(scores.select(*schemas.SCORES.fieldNames()), "patient_id")

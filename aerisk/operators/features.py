@@ -96,6 +96,30 @@ def encounter_indicators(encounters: DataFrame, as_of: Column, days: int = 90,
     return src.select("patient_id", *_hits(rules))
 
 
+def dated_until(df: DataFrame, as_of: Column, *date_columns: str) -> DataFrame:
+    """Rows that were known at ``as_of``: dated by then, or undated."""
+    day = date_prefix(F.col(pick_column(df, *date_columns)))
+    return df.where(day.isNull() | (day <= as_of))
+
+
+def respiratory_emergencies(encounters: DataFrame, as_of: Column, days: int) -> DataFrame:
+    """Distinct patients with an asthma admission, or an emergency for a respiratory reason, up to ``days`` after ``as_of``."""
+    day = date_prefix(F.col(pick_column(encounters, "DATE", "START")))
+    visits = encounter_indicators(encounters.where((day > as_of) & (day <= F.date_add(as_of, days))), as_of)
+    emergency = F.col("asthma_emergency_admission_count") | (F.col("emergency_encounter_count") & F.col("respiratory_reason_count"))
+    return visits.where(emergency).select("patient_id").distinct()
+
+
+def emergency_rates(features: DataFrame, emergencies: DataFrame) -> DataFrame:
+    """Per vulnerability score: patients, how many had an emergency, and their share. Repeated patients count once, at their highest score."""
+    people = features.where("patient_id is not null").groupBy("patient_id").agg(
+        F.max(F.struct("ehr_risk_score", "ehr_risk_level")).alias("risk"))
+    outcome = people.join(emergencies.withColumn("had", F.lit(1)), "patient_id", "left")
+    counts = outcome.groupBy("risk.ehr_risk_score", "risk.ehr_risk_level").agg(
+        F.count("*").alias("patients"), F.count("had").alias("with_emergency"))
+    return counts.withColumn("emergency_rate", F.col("with_emergency") / F.col("patients"))
+
+
 def active_medications(meds: DataFrame, as_of: Column, days: int = 90) -> DataFrame:
     """Prescriptions started by ``as_of`` and not stopped before ``as_of - days``.
 

@@ -9,13 +9,14 @@ partitioned by ``event_date`` the window also prunes date partitions.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerisk.functions.dates import date_literal, hour_bucket, ts_literal
 from aerisk.functions.numeric import exact_mean, mean_above
-from aerisk.operators.current import latest_per
+from aerisk.operators.current import current_scores, latest_per
 from aerisk.rules import AQI_UNHEALTHY, OZONE_GUIDELINE, PM25_GUIDELINE
 
 def score_order() -> tuple:
@@ -118,6 +119,33 @@ def exposure_ranking(scores: DataFrame, current: DataFrame, now: dt.datetime, li
     ).orderBy(F.col("exposure_score").desc_nulls_last(), F.col("location_id").asc()).limit(limit)
 
 
+def _figures(report: DataFrame, name: str) -> DataFrame:
+    """A report in long form: one row per row and numeric column, NULLs included."""
+    label = next((c for c in ("pollutant", "final_risk_level") if c in report.columns), None)
+    keys = {"hour": "timestamp", "location_id": "string"}
+    ids = [(F.col(k) if k in report.columns else F.lit(None).cast(t)).alias(k) for k, t in keys.items()]
+    numbers = [c for c in report.columns if c not in (*keys, label, "severity")]
+    tagged = report.select(F.lit(name).alias("report"), *ids, (F.col(label) if label else F.lit(None).cast("string")).alias("label"),
+                           *[F.col(c).cast("double").alias(c) for c in numbers])
+    return tagged.unpivot(["report", "hour", "location_id", "label"], numbers, "measure", "value")
+
+
+def daily_figures(scores: DataFrame, now: dt.datetime) -> DataFrame:
+    """All figures of the 24-hour reports as (report, hour, location_id, label, measure, value) rows."""
+    violations = threshold_violations(scores, now)
+    weather = weather_by_location(scores, now)
+    reports = {
+        "pollutant_trend": pollutant_trend(scores, now),
+        "hourly_risk_trend": hourly_risk_trend(scores, now),
+        "threshold_violations": violations,
+        "violation_severity": violation_severity(violations),
+        "weather_by_location": weather,
+        "worst_air_locations": worst_air_locations(weather),
+        "exposure_ranking": exposure_ranking(scores, current_scores(scores), now),
+    }
+    return reduce(DataFrame.unionByName, [_figures(report, name) for name, report in reports.items()])
+
+
 def recent_events(scores: DataFrame, limit: int = 200) -> DataFrame:
     """Newest score rows for the live feed (no patient id)."""
     return scores.orderBy(*score_order()).limit(limit).select(

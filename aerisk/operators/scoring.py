@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from aerisk import schemas
 from aerisk.functions import scoring
 from aerisk.operators.events import with_weather_scores
+from aerisk.operators.joins import checked_broadcast
 from aerisk.rules import FinalWeights
 
 BROADCAST_ROWS = 1_000_000
@@ -106,6 +107,7 @@ def salted_join(events: DataFrame, side: DataFrame, bucket_rows: int = BUCKET_RO
     buckets = side.groupBy("location_id").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("int").alias("_buckets")
     )
+    buckets = checked_broadcast(buckets)  # one row per location, so that no location is shuffled whole
     salted_side = side.join(buckets, "location_id").withColumn(
         "_salt", F.pmod(F.xxhash64("patient_id"), F.col("_buckets")).cast("int")
     )

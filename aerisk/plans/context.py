@@ -13,14 +13,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerisk.functions.dates import date_literal
+from aerisk.functions.dates import date_literal, hour_bucket, ts_literal
 from aerisk.operators import alerts as alert_ops
 from aerisk.operators import current as current_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import locations as location_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.operators.events import decode_events
-from aerisk.operators.scoring import score_events
+from aerisk.operators.reports import trailing_window
+from aerisk.operators.scoring import BROADCAST_ROWS, score_events
+from aerisk.session import scratch_dir
+from aerisk.sources.sinks import write_snapshot
 from aerisk.sources.tables import read_table
 
 DEFAULT_NOW = dt.datetime(2026, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -32,12 +35,13 @@ class Tables:
     """Lazy access to the raw tables and the derived frames most reports share."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None,
-                 now: dt.datetime = DEFAULT_NOW, days: int = LOOKBACK_DAYS):
+                 now: dt.datetime = DEFAULT_NOW, days: int = LOOKBACK_DAYS, patients: str = "patients"):
         self.spark = spark
         self.root = root
         self._as_of = as_of
         self.now = now
         self.days = days
+        self.patients = patients
 
     def raw(self, name: str) -> DataFrame:
         return self._memo(("raw", name), lambda: read_table(self.spark, self.root, name))
@@ -57,7 +61,7 @@ class Tables:
     @cached_property
     def patient_rows(self) -> int:
         """Rows of the patient export: an upper bound of any cohort built from it (a footer-only count)."""
-        return self.raw("patients").count()
+        return self.raw(self.patients).count()
 
     @cached_property
     def town_rows(self) -> int:
@@ -72,7 +76,7 @@ class Tables:
 
     def validated_patients(self) -> DataFrame:
         return self._memo("validated", lambda: patient_ops.validated_patients(
-            self.raw("patients"), self.raw("towns"), self.as_of_col, towns_rows=self.town_rows))
+            self.raw(self.patients), self.raw("towns"), self.as_of_col, towns_rows=self.town_rows))
 
     def features(self) -> DataFrame:
         return self._memo("features", lambda: feature_ops.patient_features(
@@ -87,14 +91,37 @@ class Tables:
         return self._memo("events", lambda: decode_events(self.raw("env_records")))
 
     def scores(self) -> DataFrame:
-        return self._memo("scores", lambda: score_events(self.events(), self.cohort(), cohort_rows=self.patient_rows))
+        return self._memo("scores", lambda: self._scored(self.events()))
+
+    def _scored(self, events: DataFrame) -> DataFrame:
+        return score_events(events, self._scoring_cohort(), cohort_rows=self.patient_rows)
+
+    def _scoring_cohort(self) -> DataFrame:
+        """The cohort, written once if it is too large to broadcast, as the join then reads it several times."""
+        if self.patient_rows <= BROADCAST_ROWS:
+            return self.cohort()
+
+        def stored() -> DataFrame:
+            path = scratch_dir(self.spark, "cohort") + "/cohort"
+            write_snapshot(self.cohort(), path)
+            return self.spark.read.parquet(path)
+
+        return self._memo("scoring_cohort", stored)
 
     def current(self) -> DataFrame:
-        return self._memo("current", lambda: current_ops.current_scores(self.scores()))
+        return self._memo("current", lambda: current_ops.current_scores(
+            self._scored(current_ops.latest_events(self.events()))))
 
     def scores_as_of(self, hours: float) -> DataFrame:
-        return self._memo(("as_of", hours), lambda: current_ops.scores_as_of(
-            self.scores(), self.now - dt.timedelta(hours=hours)))
+        cutoff = self.now - dt.timedelta(hours=hours)
+        before = self.events().where(F.col("event_time") < ts_literal(cutoff))
+        return self._memo(("as_of", hours), lambda: current_ops.current_scores(
+            self._scored(current_ops.latest_events(before))))
+
+    def last_scores_of_hours(self) -> DataFrame:
+        """Scores of each location's last events in every hour of the last 24."""
+        recent = trailing_window(self.events(), self.now, 24)
+        return self._scored(current_ops.latest_events(recent, hour_bucket(F.col("event_time"))))
 
     def current_patients(self) -> DataFrame:
         return self._memo("current_patients", lambda: current_ops.current_patients(self.current(), self.features()))

@@ -55,6 +55,23 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     return feature_ops.feature_summary(Tables(spark, root).features())
 
 
+def backtest_ehr_risk(spark: SparkSession, root: str, as_of: dt.date | None = None, horizon: int = 90) -> DataFrame:
+    """Check the vulnerability score against what followed: emergencies within ``horizon`` days, per score.
+
+    The scores use only records dated by ``as_of`` (default: ``horizon`` days before the latest encounter).
+    """
+    t = Tables(spark, root)
+    if as_of is None and t.as_of is not None:
+        as_of = t.as_of - dt.timedelta(days=horizon)
+    day = date_literal(as_of) if as_of is not None else F.lit(None).cast("date")
+    scored = feature_ops.patient_features(
+        patient_ops.validated_patients(t.raw("patients"), t.raw("towns"), day, towns_rows=t.town_rows),
+        feature_ops.dated_until(t.raw("conditions"), day, "START", "DATE"),
+        feature_ops.dated_until(t.raw("encounters"), day, "DATE", "START"),
+        feature_ops.dated_until(t.raw("medications"), day, "START", "DATE"), day, t.days)
+    return feature_ops.emergency_rates(scored, feature_ops.respiratory_emergencies(t.raw("encounters"), day, horizon))
+
+
 def legacy_feature_patients(spark: SparkSession, root: str) -> DataFrame:
     """Legacy lines through the strict address parse and town validation."""
     t = Tables(spark, root)

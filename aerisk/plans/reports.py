@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerisk.operators import reports as report_ops
+from aerisk.operators.episodes import high_risk_episodes as find_episodes
 from aerisk.plans.context import Tables
 from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_CTES, exact_mean_sql, mean_above_sql, with_ctes
+from aerisk.session import scratch_dir
+from aerisk.streaming.score_stream import read_scores, with_event_date
 
 
 def pollutant_trend(spark: SparkSession, root: str, location_id: str | None = None) -> DataFrame:
@@ -63,7 +66,7 @@ def risk_velocity(spark: SparkSession, root: str, hours: float = 6, limit: int =
 
 def hourly_risk_trend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return report_ops.hourly_risk_trend(t.scores(), t.now)
+    return report_ops.hourly_risk_trend(t.last_scores_of_hours(), t.now)
 
 
 def risk_by_condition(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +76,20 @@ def risk_by_condition(spark: SparkSession, root: str) -> DataFrame:
 def condition_level_matrix(spark: SparkSession, root: str) -> DataFrame:
     return report_ops.condition_level_matrix(risk_by_condition(spark, root))
 
+
+def high_risk_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long patients stay at high risk: each unbroken run of high scores."""
+    return find_episodes(Tables(spark, root).scores())
+
+
+def scores_partitioned_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the score table by event date and take the air and risk reports of the last 24 hours from it."""
+    t = Tables(spark, root)
+    path = scratch_dir(spark, "scores-by-date") + "/risk_scores"
+    with_event_date(t.scores()).write.partitionBy("event_date").parquet(path)
+    return report_ops.daily_figures(read_scores(spark, path), t.now)
+
+
 # DuckDB statements of the same results, used by the tests as independent checks.
 RISK_DISTRIBUTION_SQL = with_ctes(SCORE_CTES, """
 SELECT lvl AS final_risk_level, CAST(coalesce(n, 0) AS BIGINT) AS patients FROM
@@ -162,3 +179,13 @@ SELECT condition, CAST(coalesce(sum(patient_count) FILTER (WHERE final_risk_leve
   CAST(coalesce(sum(patient_count) FILTER (WHERE final_risk_level = 'low'), 0) AS BIGINT) AS low
 FROM by_condition GROUP BY condition
 """)
+HIGH_RISK_EPISODES_SQL = with_ctes(SCORE_CTES, """
+, readings AS (SELECT patient_id, event_time, max(final_risk_score) AS score FROM scores_l
+  WHERE event_time IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, lead(event_time) OVER w AS next_time, count(*) FILTER (WHERE score < 18) OVER w AS lows
+  FROM readings WINDOW w AS (PARTITION BY patient_id ORDER BY event_time))
+SELECT patient_id, min(event_time) AS started_at, max(event_time) AS last_high_at,
+  CASE WHEN count(*) FILTER (WHERE next_time IS NULL) = 0 THEN max(next_time) END AS ended_at,
+  count(*) AS readings, max(score) AS peak_score
+FROM ranked WHERE score >= 18 GROUP BY patient_id, lows
+""")

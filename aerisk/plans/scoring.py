@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerisk import schemas
 from aerisk.operators import events as event_ops
+from aerisk.operators.joins import checked_broadcast
 from aerisk.plans.context import Tables
 from aerisk.plans.features import run_feature_build
+from aerisk.plans.producer import normalize_observations
 from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_COLUMNS, SCORE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import reload_table
 from aerisk.streaming.loader import load_new_files
-from aerisk.streaming.score_stream import SCORE_TABLE, read_event_stream, stream_scores, write_score_stream
+from aerisk.streaming.publish import publish_events
+from aerisk.streaming.score_stream import SCORE_TABLE, read_event_stream, read_scores, stream_scores, write_score_stream
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +77,11 @@ def side_cohort(cohort: DataFrame) -> DataFrame:
                          "has_chronic_bronchitis")
 
 
+def metro_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Batch scoring where one town holds a third of all patients, and so makes much of the output."""
+    return Tables(spark, root, patients="metro_patients").scores()
+
+
 class Warehouse:
     """Folders of one run: feature and cohort snapshots, stream output and warehouse tables."""
 
@@ -94,10 +102,13 @@ class Warehouse:
     def build_features(self) -> None:
         run_feature_build(self.tables, self.features)
 
-    def run_stream(self) -> None:
-        # as a pattern, since the source takes a single file only that way; a folder's part files are read too
-        records = f"{self.tables.root.rstrip('/')}/env_records[.]parquet"
-        run_score_stream(self.spark, records, self.cohort, self.stream_scores, self.stream_checkpoint)
+    @property
+    def records(self) -> str:
+        """The landed records as a pattern, since a stream takes a single file only that way; folders match too."""
+        return f"{self.tables.root.rstrip('/')}/env_records[.]parquet"
+
+    def run_stream(self, records: str | None = None) -> None:
+        run_score_stream(self.spark, records or self.records, self.cohort, self.stream_scores, self.stream_checkpoint)
 
     def load_scores(self) -> DataFrame:
         return load_new_files(self.spark, self.stream_scores, self.wh_scores, self.wh_scores_checkpoint,
@@ -115,6 +126,29 @@ def stream_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCORE_TABLE).parquet(wh.stream_scores).select(*schemas.SCORES.fieldNames())
 
 
+def observations_to_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Landed provider responses to scores: normalized, published to the topic, and scored from it as a stream."""
+    wh = Warehouse(spark, root, "observations")
+    wh.build_features()
+    topic = f"{wh.base}/topic/environment_raw"
+    publish_events(event_ops.encode_events(normalize_observations(spark, root)), path=topic)
+    wh.run_stream(topic)
+    return read_scores(spark, wh.stream_scores).select(*schemas.SCORES.fieldNames())
+
+
+def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming intake check: keeps every record that scoring or the reports would lose, with the reason."""
+    wh = Warehouse(spark, root, "quarantine")
+    wh.build_features()
+    path = f"{wh.base}/lake/quarantine"
+    locations = spark.read.parquet(wh.cohort).select("location_id").distinct()
+    records = read_event_stream(spark, path=wh.records, starting_offsets="earliest")
+    faulty = event_ops.faulty_records(records, checked_broadcast(locations))
+    writer = faulty.writeStream.format("parquet").option("checkpointLocation", f"{wh.base}/checkpoints/quarantine")
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+    return spark.read.schema(faulty.schema).parquet(path)
+
+
 def load_new_score_files(spark: SparkSession, root: str) -> DataFrame:
     """Incremental load of the stream's committed files; a second load adds nothing."""
     wh = Warehouse(spark, root, "load")

@@ -25,8 +25,8 @@ def publish_events(encoded: DataFrame, topic: str = TOPIC, kafka_options: dict |
     """Write ``(key, value)`` records to ``topic`` and return them.
 
     ``kafka_options`` selects the Kafka sink (with an explicit partition per
-    record); ``path`` writes broker-shaped Parquet records partitioned by topic
-    partition instead. A dry run writes nothing.
+    record); ``path`` writes broker-shaped Parquet records, stamped with the time
+    of publishing and partitioned by topic partition, instead. A dry run writes nothing.
     """
     records = encoded.select("key", "value", "event_time")
     if dry_run:
@@ -38,7 +38,8 @@ def publish_events(encoded: DataFrame, topic: str = TOPIC, kafka_options: dict |
             writer = writer.option(k, v)
         writer.save()
     elif path is not None:
-        ordered.select("key", "value", F.lit(topic).alias("topic"), "partition").write.mode("append").partitionBy(
+        stamped = ordered.select("key", "value", F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp"), "partition")
+        stamped.write.mode("append").partitionBy(
             "partition"
         ).parquet(path)
     else:
