@@ -8,7 +8,7 @@
 
 The refresh cycle reads BASE/lake/patient_features (build-features) and BASE/lake/risk_scores (score-stream) and
 keeps its tables under BASE/warehouse.
-    python -m aerisk report high_risk_towns --root DATA [--rows 20]
+    python -m aerisk report high_risk_towns --root DATA [--base BASE] [--now TIME] [--rows 20]
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("build-features")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reference date (default: the latest encounter)")
+    p.add_argument("--lookback-days", type=int, default=90, help="how far back visits and prescriptions count")
     p = sub.add_parser("build-baseline")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
@@ -63,17 +65,20 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--root", required=True)
+    p.add_argument("--base", default=None, help="folder of the warehouse tables, to report on them instead of the raw records")
+    p.add_argument("--now", type=dt.datetime.fromisoformat, default=None, help="UTC time of the report (default: the current time)")
     p.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
 
     spark = build_session("aerisk", master=args.master)
+    now = getattr(args, "now", None) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "build-features":
         from aerisk.plans.context import Tables
         from aerisk.plans.features import run_feature_build
 
-        print(json.dumps(run_feature_build(Tables(spark, args.root), args.out).summary))
+        print(json.dumps(run_feature_build(Tables(spark, args.root, as_of=args.as_of, days=args.lookback_days), args.out).summary))
     elif args.command == "build-baseline":
         from aerisk.plans.features import patient_baseline_frame, run_baseline_build
 
@@ -102,14 +107,21 @@ def main(argv: list[str] | None = None) -> None:
 
         wh = Warehouse(spark, args.root, "cycle", base=args.base)
         cycle.seed_alert_log(spark, wh.wh_alerts, wh.tables.raw("alert_log"))
-        result = cycle.refresh_cycle_run(wh, args.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), cycle_id=args.cycle_id)
+        result = cycle.refresh_cycle_run(wh, now, cycle_id=args.cycle_id)
         print(json.dumps({"cycle_id": result.cycle_id, "new_alerts": result.new_alerts.count(),
                           "row_counts": result.row_counts}))
         for message in result.digest:
             print(message["subject"])
             print(message["body"])
     elif args.command == "report":
-        _reports()[args.name](spark, args.root).show(args.rows, truncate=False)
+        from aerisk.plans.context import Tables
+        from aerisk.plans.scoring import Warehouse
+        from aerisk.plans.stored import StoredTables
+
+        source = Tables(spark, args.root, now=now)
+        if args.base:
+            source = StoredTables(Warehouse(spark, source, "report", base=args.base), now)
+        _reports()[args.name](spark, source).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

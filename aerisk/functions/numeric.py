@@ -20,15 +20,27 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _total(x: Column) -> Column:
+def _total(x: Column, weight: Column | None = None) -> Column:
     """Aggregate: the sum of finite values, exact to 15 decimals; NULL without any, or from 1e23 on."""
-    return F.try_sum(x.try_cast("decimal(38,15)"))
+    exact = x.try_cast("decimal(38,15)")
+    if weight is not None:
+        # whole part and decimals apart, as their product with a weight would not fit one decimal
+        whole = F.floor(exact).try_cast("decimal(16,0)")
+        parts = (whole, (exact - whole).try_cast("decimal(16,15)"))
+        exact = sum((part * weight.cast("decimal(19,0)")).try_cast("decimal(33,15)") for part in parts)
+    return F.try_sum(exact)
 
 
-def _unusual(x: Column) -> Column:
+def _average(x: Column, weight: Column | None = None) -> Column:
+    """Aggregate: the mean in floating point."""
+    return F.avg(x) if weight is None else F.sum(x * weight) / F.sum(F.when(x.isNotNull(), weight))
+
+
+def _unusual(x: Column, weight: Column | None = None) -> Column:
     """Aggregate: the mean as a double where a value is NaN or infinite or the exact sum has no room, else NULL."""
-    odd = F.max((F.isnan(x) | (F.abs(x) >= _EXACT_LIMIT)).cast("int")) == 1
-    return F.when(odd, F.avg(x))
+    size = F.abs(x if weight is None else x * weight)
+    odd = F.max((F.isnan(x) | (size >= _EXACT_LIMIT)).cast("int")) == 1
+    return F.when(odd, _average(x, weight))
 
 
 def _int_div(a: Column, b: Column) -> Column:
@@ -49,20 +61,21 @@ def round_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.when(d > 0, signed.cast("double") / F.lit(float(p)))
 
 
-def exact_mean(col: str | Column, digits: int) -> Column:
+def exact_mean(col: str | Column, digits: int, weight: Column | None = None) -> Column:
     """Aggregate: exact mean of non-NULL values, rounded half away from zero.
 
-    NULL when the group has no value. NaN and infinite values count as in any
+    A row counts ``weight`` times, a whole number of at least 1. NULL when the group has no value. NaN and infinite values count as in any
     floating-point mean, and so do values that are too large for decimals to
     matter.
     """
     x = _c(col).cast("double")
-    p, total = 10**digits, _total(x)
-    n = F.when(F.count(x) > 0, F.count(x)).cast("decimal(15,0)")
+    p, total = 10**digits, _total(x, weight)
+    count = F.count(x) if weight is None else F.sum(F.when(x.isNotNull(), weight))
+    n = F.when(count > 0, count).cast("decimal(15,0)")
     # half of n is added before the division; the types leave room for all 15 decimals of sums below 1e15
     raised = F.abs(total).try_cast("decimal(30,15)") * F.lit(2 * p).cast("decimal(6,0)") + n
     rounded = _int_div(raised, n * F.lit(2)).cast("double") / F.lit(float(p))
-    return F.coalesce(_unusual(x), F.when(total < 0, -rounded).otherwise(rounded), F.avg(x))
+    return F.coalesce(_unusual(x, weight), F.when(total < 0, -rounded).otherwise(rounded), _average(x, weight))
 
 
 def _bound(x: Column, threshold: float) -> Column:

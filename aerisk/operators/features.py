@@ -45,9 +45,12 @@ def _recent(day: Column, as_of: Column, days: int) -> Column:
 def within_lookback(df: DataFrame, date_col: str, as_of: Column, days: int = 90) -> DataFrame:
     """Rows whose date (the yyyy-MM-dd at the start of ``date_col``) is at most ``days`` before ``as_of``.
 
-    There is no upper bound: rows dated after ``as_of`` are kept.
+    There is no upper bound: rows dated after ``as_of`` are kept. ISO dates sort
+    as text, so the plain comparison drops no such row and reaches the scan,
+    which skips older blocks.
     """
-    return df.filter(_recent(date_prefix(F.col(date_col)), as_of, days))
+    at_least = F.col(date_col) >= F.date_sub(as_of, days).cast("string")
+    return df.filter(at_least & _recent(date_prefix(F.col(date_col)), as_of, days))
 
 
 def fill_missing_features(df: DataFrame) -> DataFrame:

@@ -47,11 +47,10 @@ def city_options(listed: DataFrame) -> DataFrame:
     return listed.filter(F.col("city").isNotNull()).select("city").distinct().orderBy("city")
 
 
-def busiest_patient(scores: DataFrame) -> DataFrame:
-    """One row: the patient with the most score rows, ties to the lowest id."""
-    return scores.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("_rows")
-    ).orderBy(F.col("_rows").desc(), F.col("patient_id").asc()).limit(1).select("patient_id")
+def busiest_patient(rows_per_patient: DataFrame) -> DataFrame:
+    """One row of (patient_id, score_rows): the patient with the most score rows, ties to the lowest id."""
+    known = rows_per_patient.filter(F.col("patient_id").isNotNull())
+    return known.orderBy(F.col("score_rows").desc(), F.col("patient_id").asc()).limit(1)
 
 
 def patient_history(scores: DataFrame, patient_id: str, limit: int = 200) -> DataFrame:
@@ -82,14 +81,17 @@ def _candidate(d: Driver) -> Column:
                                    severity.alias("severity")))
 
 
+def _ranked(drivers: tuple[Driver, ...]) -> Column:
+    """A row's usable readings, the one that most exceeds its guideline first."""
+    return F.sort_array(F.filter(F.array(*[_candidate(d) for d in drivers]), lambda x: x.isNotNull()), asc=False)
+
+
 def top_drivers(current: DataFrame, k: int = 2, drivers: tuple[Driver, ...] = DRIVERS) -> DataFrame:
     """Per current patient, the ``k`` readings that most exceed their guideline.
 
     Ranked per row with an array sort; no shuffle is involved.
     """
-    cands = F.filter(F.array(*[_candidate(d) for d in drivers]), lambda x: x.isNotNull())
-    ranked = F.slice(F.sort_array(cands, asc=False), 1, k)
-    return current.select("patient_id", F.posexplode(ranked).alias("pos", "d")).select(
+    return current.select("patient_id", F.posexplode(F.slice(_ranked(drivers), 1, k)).alias("pos", "d")).select(
         "patient_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("d.driver").alias("driver"),
@@ -98,28 +100,20 @@ def top_drivers(current: DataFrame, k: int = 2, drivers: tuple[Driver, ...] = DR
     )
 
 
-def _top_driver(current: DataFrame, drivers_df: DataFrame) -> DataFrame:
-    first = drivers_df.filter(F.col("rank") == 1).select(
-        "patient_id", F.col("driver").alias("_driver"), F.col("value").alias("_value"),
-        F.col("severity").alias("_severity"),
-    )
-    return current.join(first, "patient_id", "left")
-
-
-def patient_verdicts(current: DataFrame, drivers_df: DataFrame, drivers: tuple[Driver, ...] = DRIVERS) -> DataFrame:
+def patient_verdicts(current: DataFrame, drivers: tuple[Driver, ...] = DRIVERS) -> DataFrame:
     """A plain-language verdict: the level and how the top driver stands."""
-    rows = _top_driver(current, drivers_df)
+    rows = current.withColumn("_top", F.get(_ranked(drivers), F.lit(0)))
     head = F.concat(F.lit("Today your risk is "), F.upper(F.col("final_risk_level")), F.lit("."))
     phrase = F.lit(None).cast("string")
     for sev, text in SEVERITY_PHRASES.items():
-        phrase = F.when(F.col("_severity") == sev, F.lit(text)).otherwise(phrase)
+        phrase = F.when(F.col("_top.severity") == sev, F.lit(text)).otherwise(phrase)
     unit = F.lit("")
     for d in drivers:
-        unit = F.when(F.col("_driver") == d.label, F.lit(d.unit)).otherwise(unit)
-    value_text = F.format_string("%.1f", F.round(F.col("_value"), 1))
-    tail = F.concat(F.lit(" "), F.col("_driver"), F.lit(" "), phrase, F.lit(" ("), value_text, F.lit(" "), unit,
+        unit = F.when(F.col("_top.driver") == d.label, F.lit(d.unit)).otherwise(unit)
+    value_text = F.format_string("%.1f", F.round(F.col("_top.value"), 1))
+    tail = F.concat(F.lit(" "), F.col("_top.driver"), F.lit(" "), phrase, F.lit(" ("), value_text, F.lit(" "), unit,
                     F.lit(")."))
-    verdict = F.when(F.col("_driver").isNull(), head).otherwise(F.concat(head, tail))
+    verdict = F.when(F.col("_top.driver").isNull(), head).otherwise(F.concat(head, tail))
     return rows.select("patient_id", verdict.alias("verdict"))
 
 
@@ -130,10 +124,10 @@ def _fill(template: str, driver: Column) -> Column:
     return F.concat(F.lit(before), driver, F.lit(after))
 
 
-def patient_guidance(current: DataFrame, drivers_df: DataFrame) -> DataFrame:
+def patient_guidance(current: DataFrame, drivers: tuple[Driver, ...] = DRIVERS) -> DataFrame:
     """Three actions per current patient by final level, naming the top driver."""
-    rows = _top_driver(current, drivers_df)
-    d = F.coalesce(F.col("_driver"), F.lit("air quality"))
+    rows = current.withColumn("_top", F.get(_ranked(drivers), F.lit(0)))
+    d = F.coalesce(F.col("_top.driver"), F.lit("air quality"))
     lvl = F.col("final_risk_level")
     actions = []
     for i in range(3):

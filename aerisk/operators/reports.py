@@ -1,7 +1,8 @@
 """Reports over the score table: pollutant trends, violations, exposure, transitions.
 
 Readings are averaged over score rows (one per patient and event), so a
-reading weighs by the size of the cohort it reached. Windows are
+reading weighs by the size of the cohort it reached. These reports also take
+readings with their number of patients instead, which are far fewer. Windows are
 ``event_time >= now - span`` with no upper bound. When the score table is
 partitioned by ``event_date`` the window also prunes date partitions.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from aerisk.functions.dates import date_literal, hour_bucket, ts_literal
 from aerisk.functions.numeric import exact_mean, mean_above
 from aerisk.operators.current import current_scores, latest_per
+from aerisk.operators.scoring import score_rows
 from aerisk.rules import AQI_UNHEALTHY, OZONE_GUIDELINE, PM25_GUIDELINE
 
 def score_order() -> tuple:
@@ -43,10 +45,11 @@ def pollutant_trend(scores: DataFrame, now: dt.datetime, location_id: str | None
     rows = trailing_window(scores, now, hours)
     if location_id is not None:
         rows = rows.filter(F.col("location_id") == F.lit(location_id))
+    patients = F.col("patients") if "patients" in rows.columns else None
     return rows.groupBy(hour_bucket(F.col("event_time")).alias("hour")).agg(
-        exact_mean("pm25", 2).alias("avg_pm25"),
-        exact_mean("ozone", 2).alias("avg_ozone"),
-        exact_mean("aqi", 1).alias("avg_aqi"),
+        exact_mean("pm25", 2, patients).alias("avg_pm25"),
+        exact_mean("ozone", 2, patients).alias("avg_ozone"),
+        exact_mean("aqi", 1, patients).alias("avg_aqi"),
     ).orderBy("hour")
 
 
@@ -88,13 +91,13 @@ def violation_severity(violations: DataFrame) -> DataFrame:
 def weather_by_location(scores: DataFrame, now: dt.datetime, hours: float = 24) -> DataFrame:
     """Per location over the window: exact means (1 dp), max AQI and score-row count."""
     return trailing_window(scores, now, hours).groupBy("location_id").agg(
-        exact_mean("aqi", 1).alias("avg_aqi"),
+        exact_mean("aqi", 1).alias("avg_aqi"),  # all readings of a location weigh the same
         F.max("aqi").alias("max_aqi"),
         exact_mean("pm25", 1).alias("avg_pm25"),
         exact_mean("ozone", 1).alias("avg_ozone"),
         exact_mean("temperature_c", 1).alias("avg_temp_c"),
         exact_mean("humidity", 1).alias("avg_humidity"),
-        F.count(F.lit(1)).alias("events"),
+        score_rows(scores).alias("events"),
     ).orderBy(F.col("avg_aqi").desc_nulls_last(), F.col("location_id").asc())
 
 

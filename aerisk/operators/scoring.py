@@ -19,7 +19,7 @@ Strategy:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerisk import schemas
@@ -102,6 +102,21 @@ def score_events(
     return _finish(salted_join(ev, side, bucket_rows), w)
 
 
+def readings_with_patients(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Events that reach anyone, with ``patients``, the number of score rows that each gives.
+
+    Counts and means over score rows come from these few rows, without joining
+    events to patients.
+    """
+    people = cohort.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(F.count("*").alias("patients"))
+    return events.join(people, "location_id")
+
+
+def score_rows(df: DataFrame) -> Column:
+    """Aggregate: how many score rows ``df`` stands for, which holds score rows or readings with ``patients``."""
+    return F.coalesce(F.sum("patients"), F.lit(0)) if "patients" in df.columns else F.count("*")
+
+
 def salted_join(events: DataFrame, side: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Equi-join on ``location_id`` with hot locations split into patient buckets."""
     buckets = side.groupBy("location_id").agg(

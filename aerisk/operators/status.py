@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerisk.functions.dates import display_time, ts_literal
+from aerisk.operators.scoring import score_rows
 
 SCORE_TABLE = "respiratory_risk_scores"
 FEATURE_TABLE = "patient_respiratory_features"
@@ -17,7 +18,7 @@ ALERT_TABLE = "respiratory_alerts"
 def table_row_counts(scores: DataFrame, features: DataFrame, alerts: DataFrame) -> DataFrame:
     """(table_name, total_rows) for the score, feature and alert tables."""
     def one(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("table_name"), "total_rows")
+        return df.agg(score_rows(df).alias("total_rows")).select(F.lit(name).alias("table_name"), "total_rows")
 
     return one(scores, SCORE_TABLE).unionByName(one(features, FEATURE_TABLE)).unionByName(one(alerts, ALERT_TABLE))
 
@@ -29,7 +30,7 @@ def status_metrics(scores: DataFrame, features: DataFrame, alerts: DataFrame) ->
     """
     null_ts = F.lit(None).cast("timestamp")
     parts = (
-        scores.agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("t")).withColumn("k", F.lit("s"))
+        scores.agg(score_rows(scores).alias("n"), F.max("event_time").alias("t")).withColumn("k", F.lit("s"))
         .unionByName(features.agg(F.count(F.lit(1)).alias("n")).withColumn("t", null_ts).withColumn("k", F.lit("f")))
         .unionByName(alerts.agg(F.count(F.lit(1)).alias("n"), F.max("alert_time").alias("t")).withColumn("k", F.lit("a")))
     )

@@ -10,63 +10,63 @@ from aerisk.plans.context import Tables
 from aerisk.plans.duckdb_sql import NOW, REPORT_CTES, exact_mean_sql, with_ctes
 
 
-def new_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).new_alerts()
+def new_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).new_alerts()
 
 
-def append_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).alerts_after()
+def append_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).alerts_after()
 
 
-def new_alert_count(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def new_alert_count(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return alert_ops.new_alert_count(t.alerts_after(), t.now)
 
 
-def alert_top_locations(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def alert_top_locations(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return alert_ops.alert_top_locations(t.alerts_after(), t.now)
 
 
-def worst_alerts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def worst_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return alert_ops.worst_alerts(t.alerts_after(), t.now)
 
 
-def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return alert_ops.recent_alerts(Tables(spark, root).alerts_after())
+def recent_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return alert_ops.recent_alerts(Tables.over(spark, root).alerts_after())
 
 
-def alert_summary(spark: SparkSession, root: str) -> DataFrame:
-    return alert_ops.alert_summary(alert_ops.recent_alerts(Tables(spark, root).alerts_after()))
+def alert_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return alert_ops.alert_summary(alert_ops.recent_alerts(Tables.over(spark, root).alerts_after()))
 
 
-def condition_labels(spark: SparkSession, root: str) -> DataFrame:
-    return alert_ops.condition_labels(Tables(spark, root).alerts_after())
+def condition_labels(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return alert_ops.condition_labels(Tables.over(spark, root).alerts_after())
 
 
-def alert_digest(spark: SparkSession, root: str) -> DataFrame:
+def alert_digest(spark: SparkSession, root: str | Tables) -> DataFrame:
     """The digest message of this cycle's window, or no row when nothing is new."""
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     return alert_ops.alert_digest(t.alerts_after(), t.now)
 
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return status_ops.table_row_counts(t.scores(), t.features(), t.alerts_after())
+def table_row_counts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return status_ops.table_row_counts(t.readings(), t.features(), t.alerts_after())
 
 
-def status_metrics(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return status_ops.status_metrics(t.scores(), t.features(), t.alerts_after())
+def status_metrics(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return status_ops.status_metrics(t.readings(), t.features(), t.alerts_after())
 
 
-def stream_freshness(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return status_ops.stream_freshness(status_metrics(spark, root), t.now)
+def stream_freshness(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return status_ops.stream_freshness(status_metrics(spark, t), t.now)
 
 
-def display_times(spark: SparkSession, root: str) -> DataFrame:
+def display_times(spark: SparkSession, root: str | Tables) -> DataFrame:
     return status_ops.display_times(status_metrics(spark, root))
 
 # DuckDB statements of the same results, used by the tests as independent checks.

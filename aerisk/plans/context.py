@@ -21,7 +21,7 @@ from aerisk.operators import locations as location_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.operators.events import decode_events
 from aerisk.operators.reports import trailing_window
-from aerisk.operators.scoring import BROADCAST_ROWS, score_events
+from aerisk.operators.scoring import BROADCAST_ROWS, readings_with_patients, score_events
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import write_snapshot
 from aerisk.sources.tables import read_table
@@ -43,6 +43,11 @@ class Tables:
         self.days = days
         self.patients = patients
 
+    @classmethod
+    def over(cls, spark: SparkSession, root: str | Tables) -> Tables:
+        """What a report reads: the tables of a folder at the default clock, or tables with settings of their own."""
+        return root if isinstance(root, Tables) else cls(spark, root)
+
     def raw(self, name: str) -> DataFrame:
         return self._memo(("raw", name), lambda: read_table(self.spark, self.root, name))
 
@@ -93,6 +98,15 @@ class Tables:
     def scores(self) -> DataFrame:
         return self._memo("scores", lambda: self._scored(self.events()))
 
+    def readings(self) -> DataFrame:
+        """What counts and means over all score rows need: readings and how many patients each reaches."""
+        return self._memo("readings", lambda: readings_with_patients(self.events(), self.cohort()))
+
+    def rows_per_patient(self) -> DataFrame:
+        """(patient_id, score_rows): the events at the patient's location, counted without joining each to them."""
+        events = self.events().groupBy("location_id").agg(F.count("*").alias("n"))
+        return self.cohort().join(events, "location_id").groupBy("patient_id").agg(F.sum("n").alias("score_rows"))
+
     def _scored(self, events: DataFrame) -> DataFrame:
         return score_events(events, self._scoring_cohort(), cohort_rows=self.patient_rows)
 

@@ -26,7 +26,7 @@ from aerisk.operators import alerts as alert_ops
 from aerisk.operators import current as current_ops
 from aerisk.operators import locations as location_ops
 from aerisk.operators import status as status_ops
-from aerisk.plans.context import DEFAULT_NOW
+from aerisk.plans.context import DEFAULT_NOW, Tables
 from aerisk.plans.scoring import Warehouse
 from aerisk.sources.sinks import write_snapshot
 
@@ -85,10 +85,10 @@ def refresh_cycle_run(wh: Warehouse, now: dt.datetime = DEFAULT_NOW, cycle_id: s
     return CycleResult(cycle_id, written, digest, counts)
 
 
-def refresh_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def refresh_cycle(spark: SparkSession, root: str | Tables, now: dt.datetime | None = None) -> DataFrame:
     """One refresh cycle on a fresh warehouse seeded from the folder's tables; returns its alerts."""
     wh = Warehouse(spark, root, "cycle")
     wh.build_features()
     wh.run_stream()
     seed_alert_log(spark, wh.wh_alerts, wh.tables.raw("alert_log"))
-    return refresh_cycle_run(wh, now).new_alerts
+    return refresh_cycle_run(wh, now or wh.tables.now).new_alerts

@@ -22,45 +22,45 @@ from aerisk.sources.tables import preview_table, require_columns
 log = logging.getLogger(__name__)
 
 
-def validated_patients(spark: SparkSession, root: str) -> DataFrame:
+def validated_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Modern patient rows cleaned, aged at the reference date, in a listed town."""
-    return Tables(spark, root).validated_patients()
+    return Tables.over(spark, root).validated_patients()
 
 
-def reference_date(spark: SparkSession, root: str) -> DataFrame:
+def reference_date(spark: SparkSession, root: str | Tables) -> DataFrame:
     """The latest encounter date, used when no reference date is given."""
-    return feature_ops.reference_date(Tables(spark, root).raw("encounters"))
+    return feature_ops.reference_date(Tables.over(spark, root).raw("encounters"))
 
 
-def condition_features(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def condition_features(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return feature_ops.condition_features(t.raw("conditions"), t.as_of_col, t.days)
 
 
-def encounter_features(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def encounter_features(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return feature_ops.encounter_features(t.raw("encounters"), t.as_of_col, t.days)
 
 
-def medication_features(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def medication_features(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return feature_ops.medication_features(t.raw("medications"), t.as_of_col, t.days)
 
 
-def respiratory_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).cohort()
+def respiratory_cohort(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).cohort()
 
 
-def feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    return feature_ops.feature_summary(Tables(spark, root).features())
+def feature_summary(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return feature_ops.feature_summary(Tables.over(spark, root).features())
 
 
-def backtest_ehr_risk(spark: SparkSession, root: str, as_of: dt.date | None = None, horizon: int = 90) -> DataFrame:
+def backtest_ehr_risk(spark: SparkSession, root: str | Tables, as_of: dt.date | None = None, horizon: int = 90) -> DataFrame:
     """Check the vulnerability score against what followed: emergencies within ``horizon`` days, per score.
 
     The scores use only records dated by ``as_of`` (default: ``horizon`` days before the latest encounter).
     """
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     if as_of is None and t.as_of is not None:
         as_of = t.as_of - dt.timedelta(days=horizon)
     day = date_literal(as_of) if as_of is not None else F.lit(None).cast("date")
@@ -72,18 +72,18 @@ def backtest_ehr_risk(spark: SparkSession, root: str, as_of: dt.date | None = No
     return feature_ops.emergency_rates(scored, feature_ops.respiratory_emergencies(t.raw("encounters"), day, horizon))
 
 
-def legacy_feature_patients(spark: SparkSession, root: str) -> DataFrame:
+def legacy_feature_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Legacy lines through the strict address parse and town validation."""
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     return patient_ops.legacy_feature_patients(t.raw("patient_lines"), t.raw("towns"), t.as_of_col)
 
 
-def read_legacy_patients(spark: SparkSession, root: str) -> DataFrame:
-    return patient_ops.read_legacy_patients(Tables(spark, root).raw("patient_lines"))
+def read_legacy_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return patient_ops.read_legacy_patients(Tables.over(spark, root).raw("patient_lines"))
 
 
-def baseline_flags(spark: SparkSession, root: str) -> DataFrame:
-    return baseline_ops.baseline_flags(Tables(spark, root).raw("conditions"))
+def baseline_flags(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return baseline_ops.baseline_flags(Tables.over(spark, root).raw("conditions"))
 
 
 @dataclass
@@ -112,10 +112,10 @@ def run_feature_build(tables: Tables, feature_path: str) -> FeatureBuild:
     return FeatureBuild(feature_path, cohort_path(feature_path), summary)
 
 
-def build_patient_features(spark: SparkSession, root: str) -> DataFrame:
+def build_patient_features(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch job: raw records to the feature snapshot (returned) and the cohort snapshot."""
     out = scratch_dir(spark, "features") + "/patient_features"
-    build = run_feature_build(Tables(spark, root), out)
+    build = run_feature_build(Tables.over(spark, root), out)
     return spark.read.parquet(build.feature_path)
 
 
@@ -136,33 +136,33 @@ def run_baseline_build(df: DataFrame, path: str) -> int:
     return rows
 
 
-def patient_baseline_frame(spark: SparkSession, root: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    t = Tables(spark, root)
+def patient_baseline_frame(spark: SparkSession, root: str | Tables, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    t = Tables.over(spark, root)
     return baseline_ops.patient_baseline(baseline_people(t, today), t.raw("conditions"))
 
 
-def build_patient_baseline(spark: SparkSession, root: str) -> DataFrame:
+def build_patient_baseline(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch job: modern patients and conditions to the baseline table (returned)."""
     path = scratch_dir(spark, "baseline") + "/patient_baseline"
     run_baseline_build(patient_baseline_frame(spark, root), path)
     return spark.read.parquet(path)
 
 
-def legacy_baseline_frame(spark: SparkSession, root: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
-    t = Tables(spark, root)
+def legacy_baseline_frame(spark: SparkSession, root: str | Tables, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    t = Tables.over(spark, root)
     people = baseline_ops.legacy_baseline_patients(patient_ops.read_legacy_patients(t.raw("patient_lines")),
                                                    date_literal(today))
     return baseline_ops.patient_baseline(people, t.raw("conditions"))
 
 
-def build_legacy_baseline(spark: SparkSession, root: str) -> DataFrame:
+def build_legacy_baseline(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch job: legacy text lines and conditions to baseline rows (returned)."""
     path = scratch_dir(spark, "legacy-baseline") + "/patient_baseline"
     run_baseline_build(legacy_baseline_frame(spark, root), path)
     return spark.read.parquet(path)
 
 
-def preview_patient_baseline(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def preview_patient_baseline(spark: SparkSession, root: str | Tables, n: int = 10) -> DataFrame:
     """The first ``n`` baseline rows by patient id, each with the table's row count.
 
     The count is one scalar action; the schema is the frame's own.

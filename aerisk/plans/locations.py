@@ -16,30 +16,30 @@ from aerisk.sources.manifest import filter_manifest, manifest_order, read_manife
 log = logging.getLogger(__name__)
 
 
-def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).dim_location()
+def dim_location(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).dim_location()
 
 
-def location_risk(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).location_risk()
+def location_risk(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).location_risk()
 
 
-def state_risk(spark: SparkSession, root: str) -> DataFrame:
-    return location_ops.state_risk(Tables(spark, root).location_risk())
+def state_risk(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return location_ops.state_risk(Tables.over(spark, root).location_risk())
 
 
-def high_risk_towns(spark: SparkSession, root: str) -> DataFrame:
+def high_risk_towns(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Which towns have the most high-risk patients right now (no limit)."""
-    return location_ops.high_risk_towns(Tables(spark, root).location_risk())
+    return location_ops.high_risk_towns(Tables.over(spark, root).location_risk())
 
 
-def active_locations(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def active_locations(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return location_ops.active_locations(t.dim_location(), t.current())
 
 
-def town_coverage(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def town_coverage(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return location_ops.town_coverage(t.raw("towns"), t.location_risk())
 
 
@@ -52,13 +52,13 @@ def write_and_read_manifest(spark: SparkSession, manifest: DataFrame, purpose: s
     return path, back.orderBy(*manifest_order())
 
 
-def build_location_manifest(spark: SparkSession, root: str) -> DataFrame:
+def build_location_manifest(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch job: the per-location manifest from the feature rows, as one sorted CSV file."""
-    manifest = location_ops.location_manifest(Tables(spark, root).features())
+    manifest = location_ops.location_manifest(Tables.over(spark, root).features())
     return write_and_read_manifest(spark, manifest, "manifest")[1]
 
 
-def baseline_location_manifest(spark: SparkSession, root: str) -> DataFrame:
+def baseline_location_manifest(spark: SparkSession, root: str | Tables) -> DataFrame:
     """The manifest built from the baseline rows, covering unvalidated towns."""
     manifest = location_ops.location_manifest(patient_baseline_frame(spark, root))
     return write_and_read_manifest(spark, manifest, "baseline-manifest")[1]

@@ -13,54 +13,51 @@ from aerisk.plans.duckdb_sql import HISTORY_COLUMNS, LIST_COLUMNS, PATIENT_ORDER
 ALL_LEVELS = ("high", "medium", "low")
 
 
-def list_patients(spark: SparkSession, root: str, levels: Sequence[str] = ("high",), city: str | None = "All",
+def list_patients(spark: SparkSession, root: str | Tables, levels: Sequence[str] = ("high",), city: str | None = "All",
                   limit: int = 1000) -> DataFrame:
-    return views.list_patients(Tables(spark, root).current_patients(), levels, city, limit)
+    return views.list_patients(Tables.over(spark, root).current_patients(), levels, city, limit)
 
 
-def search_patients(spark: SparkSession, root: str, text: str = " AB1 ", limit: int = 50) -> DataFrame:
-    return views.search_patients(Tables(spark, root).current_patients(), text, limit)
+def search_patients(spark: SparkSession, root: str | Tables, text: str = " AB1 ", limit: int = 50) -> DataFrame:
+    return views.search_patients(Tables.over(spark, root).current_patients(), text, limit)
 
 
-def city_options(spark: SparkSession, root: str) -> DataFrame:
-    return views.city_options(views.list_patients(Tables(spark, root).current_patients(), ALL_LEVELS, "All", 1000))
+def city_options(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return views.city_options(views.list_patients(Tables.over(spark, root).current_patients(), ALL_LEVELS, "All", 1000))
 
 
 def _history(t: Tables, patient_id: str | None, limit: int) -> DataFrame:
-    scores = t.scores()
     if patient_id is None:
-        row = views.busiest_patient(scores).first()
+        row = views.busiest_patient(t.rows_per_patient()).first()
         patient_id = row["patient_id"] if row else ""
-    return views.patient_history(scores, patient_id, limit)
+    return views.patient_history(t.scores(), patient_id, limit)
 
 
-def patient_history(spark: SparkSession, root: str, patient_id: str | None = None, limit: int = 200) -> DataFrame:
+def patient_history(spark: SparkSession, root: str | Tables, patient_id: str | None = None, limit: int = 200) -> DataFrame:
     """One patient's newest score rows (default: the patient with the most score rows)."""
-    return _history(Tables(spark, root), patient_id, limit)
+    return _history(Tables.over(spark, root), patient_id, limit)
 
 
-def patient_trend(spark: SparkSession, root: str, patient_id: str | None = None, limit: int = 200,
+def patient_trend(spark: SparkSession, root: str | Tables, patient_id: str | None = None, limit: int = 200,
                   days: int = 7) -> DataFrame:
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     return views.patient_trend(_history(t, patient_id, limit), t.now, days)
 
 
-def top_drivers(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
-    return views.top_drivers(Tables(spark, root).current(), k)
+def top_drivers(spark: SparkSession, root: str | Tables, k: int = 2) -> DataFrame:
+    return views.top_drivers(Tables.over(spark, root).current(), k)
 
 
-def patient_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    current = Tables(spark, root).current()
-    return views.patient_verdicts(current, views.top_drivers(current, 1))
+def patient_verdicts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return views.patient_verdicts(Tables.over(spark, root).current())
 
 
-def patient_guidance(spark: SparkSession, root: str) -> DataFrame:
-    current = Tables(spark, root).current()
-    return views.patient_guidance(current, views.top_drivers(current, 1))
+def patient_guidance(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return views.patient_guidance(Tables.over(spark, root).current())
 
 
-def patient_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return views.patient_profiles(Tables(spark, root).current_patients())
+def patient_profiles(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return views.patient_profiles(Tables.over(spark, root).current_patients())
 
 # DuckDB statements of the same results, used by the tests as independent checks.
 LIST_PATIENTS_SQL = with_ctes(REPORT_CTES, f"""

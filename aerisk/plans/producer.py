@@ -22,24 +22,24 @@ def _manifest(t: Tables, min_patient_count: int = 1) -> DataFrame:
     return manifest_src.read_manifest(t.spark, path, min_patient_count)
 
 
-def read_manifest(spark: SparkSession, root: str, min_patient_count: int = 1) -> DataFrame:
-    return _manifest(Tables(spark, root), min_patient_count)
+def read_manifest(spark: SparkSession, root: str | Tables, min_patient_count: int = 1) -> DataFrame:
+    return _manifest(Tables.over(spark, root), min_patient_count)
 
 
-def sample_locations(spark: SparkSession, root: str, n: int = 25, seed: int = 42, poll: int = 0) -> DataFrame:
-    return obs.sample_locations(_manifest(Tables(spark, root)), n, seed, poll)
+def sample_locations(spark: SparkSession, root: str | Tables, n: int = 25, seed: int = 42, poll: int = 0) -> DataFrame:
+    return obs.sample_locations(_manifest(Tables.over(spark, root)), n, seed, poll)
 
 
-def read_geocodes(spark: SparkSession, root: str) -> DataFrame:
-    return geocodes_from_json(Tables(spark, root).raw("geocode_cache"))
+def read_geocodes(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return geocodes_from_json(Tables.over(spark, root).raw("geocode_cache"))
 
 
-def geocode_queries(spark: SparkSession, root: str) -> DataFrame:
-    return obs.geocode_queries(_manifest(Tables(spark, root)))
+def geocode_queries(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return obs.geocode_queries(_manifest(Tables.over(spark, root)))
 
 
-def pick_geocode(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def pick_geocode(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return obs.pick_geocode(_manifest(t), t.raw("geocode_responses"))
 
 
@@ -47,26 +47,26 @@ def _refreshed(t: Tables, manifest: DataFrame) -> DataFrame:
     return obs.refresh_geocodes(geocodes_from_json(t.raw("geocode_cache")), manifest, t.raw("geocode_responses"))
 
 
-def refresh_geocodes(spark: SparkSession, root: str) -> DataFrame:
+def refresh_geocodes(spark: SparkSession, root: str | Tables) -> DataFrame:
     """The refreshed cache, persisted as one JSON object and returned."""
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     refreshed = _refreshed(t, _manifest(t))
     path = scratch_dir(spark, "geocodes") + "/geocode_cache"
     write_geocodes(refreshed, path)
     return geocodes_from_json(spark.read.option("wholetext", True).text(path))
 
 
-def normalize_observations(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def normalize_observations(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     manifest = _manifest(t)
     return obs.normalize_observations(t.raw("provider_payloads"), manifest, _refreshed(t, manifest))
 
 
-def encode_events(spark: SparkSession, root: str) -> DataFrame:
+def encode_events(spark: SparkSession, root: str | Tables) -> DataFrame:
     return event_ops.encode_events(normalize_observations(spark, root)).select("key", "value")
 
 
-def publish_events(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
+def publish_events(spark: SparkSession, root: str | Tables, dry_run: bool = False) -> DataFrame:
     """Publish to the environment topic as broker-shaped files; returns what was written."""
     encoded = event_ops.encode_events(normalize_observations(spark, root))
     path = scratch_dir(spark, "topic") + "/environment_raw"

@@ -12,79 +12,79 @@ from aerisk.session import scratch_dir
 from aerisk.streaming.score_stream import read_scores, with_event_date
 
 
-def pollutant_trend(spark: SparkSession, root: str, location_id: str | None = None) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.pollutant_trend(t.scores(), t.now, location_id)
+def pollutant_trend(spark: SparkSession, root: str | Tables, location_id: str | None = None) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.pollutant_trend(t.readings(), t.now, location_id)
 
 
-def threshold_violations(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.threshold_violations(t.scores(), t.now)
+def threshold_violations(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.threshold_violations(t.readings(), t.now)
 
 
-def violation_severity(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.violation_severity(report_ops.threshold_violations(t.scores(), t.now))
+def violation_severity(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.violation_severity(report_ops.threshold_violations(t.readings(), t.now))
 
 
-def weather_by_location(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.weather_by_location(t.scores(), t.now)
+def weather_by_location(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.weather_by_location(t.readings(), t.now)
 
 
-def worst_air_locations(spark: SparkSession, root: str, limit: int = 15) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.worst_air_locations(report_ops.weather_by_location(t.scores(), t.now), limit)
+def worst_air_locations(spark: SparkSession, root: str | Tables, limit: int = 15) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.worst_air_locations(report_ops.weather_by_location(t.readings(), t.now), limit)
 
 
-def exposure_ranking(spark: SparkSession, root: str, limit: int = 15) -> DataFrame:
-    t = Tables(spark, root)
-    return report_ops.exposure_ranking(t.scores(), t.current(), t.now, limit)
+def exposure_ranking(spark: SparkSession, root: str | Tables, limit: int = 15) -> DataFrame:
+    t = Tables.over(spark, root)
+    return report_ops.exposure_ranking(t.readings(), t.current(), t.now, limit)
 
 
-def recent_events(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
-    return report_ops.recent_events(Tables(spark, root).scores(), limit)
+def recent_events(spark: SparkSession, root: str | Tables, limit: int = 200) -> DataFrame:
+    return report_ops.recent_events(Tables.over(spark, root).scores(), limit)
 
 
-def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return report_ops.risk_distribution(Tables(spark, root).current())
+def risk_distribution(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return report_ops.risk_distribution(Tables.over(spark, root).current())
 
 
-def risk_transitions(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
-    t = Tables(spark, root)
+def risk_transitions(spark: SparkSession, root: str | Tables, hours: float = 24) -> DataFrame:
+    t = Tables.over(spark, root)
     return report_ops.risk_transitions(t.current(), t.scores_as_of(hours))
 
 
-def movement_summary(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
+def movement_summary(spark: SparkSession, root: str | Tables, hours: float = 24) -> DataFrame:
     return report_ops.movement_summary(risk_transitions(spark, root, hours))
 
 
-def risk_velocity(spark: SparkSession, root: str, hours: float = 6, limit: int = 15) -> DataFrame:
-    t = Tables(spark, root)
+def risk_velocity(spark: SparkSession, root: str | Tables, hours: float = 6, limit: int = 15) -> DataFrame:
+    t = Tables.over(spark, root)
     return report_ops.risk_velocity(t.current(), t.scores_as_of(hours), limit)
 
 
-def hourly_risk_trend(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def hourly_risk_trend(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = Tables.over(spark, root)
     return report_ops.hourly_risk_trend(t.last_scores_of_hours(), t.now)
 
 
-def risk_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return report_ops.risk_by_condition(Tables(spark, root).current_patients())
+def risk_by_condition(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return report_ops.risk_by_condition(Tables.over(spark, root).current_patients())
 
 
-def condition_level_matrix(spark: SparkSession, root: str) -> DataFrame:
+def condition_level_matrix(spark: SparkSession, root: str | Tables) -> DataFrame:
     return report_ops.condition_level_matrix(risk_by_condition(spark, root))
 
 
-def high_risk_episodes(spark: SparkSession, root: str) -> DataFrame:
+def high_risk_episodes(spark: SparkSession, root: str | Tables) -> DataFrame:
     """How long patients stay at high risk: each unbroken run of high scores."""
-    return find_episodes(Tables(spark, root).scores())
+    return find_episodes(Tables.over(spark, root).scores())
 
 
-def scores_partitioned_reports(spark: SparkSession, root: str) -> DataFrame:
+def scores_partitioned_reports(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Store the score table by event date and take the air and risk reports of the last 24 hours from it."""
-    t = Tables(spark, root)
+    t = Tables.over(spark, root)
     path = scratch_dir(spark, "scores-by-date") + "/risk_scores"
     with_event_date(t.scores()).write.partitionBy("event_date").parquet(path)
     return report_ops.daily_figures(read_scores(spark, path), t.now)

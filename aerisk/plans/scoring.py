@@ -19,29 +19,29 @@ from aerisk.streaming.publish import publish_events
 from aerisk.streaming.score_stream import SCORE_TABLE, read_event_stream, read_scores, stream_scores, write_score_stream
 
 
-def decode_events(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).events()
+def decode_events(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).events()
 
 
-def weather_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    return event_ops.weather_risk_scores(Tables(spark, root).events())
+def weather_risk_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return event_ops.weather_risk_scores(Tables.over(spark, root).events())
 
 
-def score_events(spark: SparkSession, root: str) -> DataFrame:
+def score_events(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch scoring of every record against the cohort derived from the same folder."""
-    return Tables(spark, root).scores()
+    return Tables.over(spark, root).scores()
 
 
-def current_scores(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).current()
+def current_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).current()
 
 
-def scores_as_of(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
-    return Tables(spark, root).scores_as_of(hours)
+def scores_as_of(spark: SparkSession, root: str | Tables, hours: float = 24) -> DataFrame:
+    return Tables.over(spark, root).scores_as_of(hours)
 
 
-def current_patients(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).current_patients()
+def current_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return Tables.over(spark, root).current_patients()
 
 
 def run_score_stream(spark: SparkSession, records_dir: str, cohort_path_: str, scores_path: str,
@@ -77,17 +77,17 @@ def side_cohort(cohort: DataFrame) -> DataFrame:
                          "has_chronic_bronchitis")
 
 
-def metro_scores(spark: SparkSession, root: str) -> DataFrame:
+def metro_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch scoring where one town holds a third of all patients, and so makes much of the output."""
-    return Tables(spark, root, patients="metro_patients").scores()
+    return Tables(spark, Tables.over(spark, root).root, patients="metro_patients").scores()
 
 
 class Warehouse:
     """Folders of one run: feature and cohort snapshots, stream output and warehouse tables."""
 
-    def __init__(self, spark: SparkSession, root: str, purpose: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | Tables, purpose: str, base: str | None = None):
         self.spark = spark
-        self.tables = Tables(spark, root)
+        self.tables = Tables.over(spark, root)
         self.base = base.rstrip("/") if base else scratch_dir(spark, purpose)
         self.features = f"{self.base}/lake/patient_features"
         self.cohort = f"{self.features}_cohort"
@@ -112,13 +112,13 @@ class Warehouse:
 
     def load_scores(self) -> DataFrame:
         return load_new_files(self.spark, self.stream_scores, self.wh_scores, self.wh_scores_checkpoint,
-                              SCORE_TABLE, schemas.SCORES)
+                              SCORE_TABLE, SCORE_TABLE, partition_by=["event_date"])
 
     def reload_features(self) -> DataFrame:
         return reload_table(self.spark, self.features, self.wh_features, schemas.FEATURES)
 
 
-def stream_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+def stream_risk_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Streaming job over every landed record from the earliest offset; returns the sink table."""
     wh = Warehouse(spark, root, "stream")
     wh.build_features()
@@ -126,7 +126,7 @@ def stream_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCORE_TABLE).parquet(wh.stream_scores).select(*schemas.SCORES.fieldNames())
 
 
-def observations_to_scores(spark: SparkSession, root: str) -> DataFrame:
+def observations_to_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Landed provider responses to scores: normalized, published to the topic, and scored from it as a stream."""
     wh = Warehouse(spark, root, "observations")
     wh.build_features()
@@ -136,7 +136,7 @@ def observations_to_scores(spark: SparkSession, root: str) -> DataFrame:
     return read_scores(spark, wh.stream_scores).select(*schemas.SCORES.fieldNames())
 
 
-def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Streaming intake check: keeps every record that scoring or the reports would lose, with the reason."""
     wh = Warehouse(spark, root, "quarantine")
     wh.build_features()
@@ -149,16 +149,16 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(faulty.schema).parquet(path)
 
 
-def load_new_score_files(spark: SparkSession, root: str) -> DataFrame:
+def load_new_score_files(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Incremental load of the stream's committed files; a second load adds nothing."""
     wh = Warehouse(spark, root, "load")
     wh.build_features()
     wh.run_stream()
     wh.load_scores()
-    return wh.load_scores()
+    return wh.load_scores().select(*schemas.SCORES.fieldNames())
 
 
-def reload_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def reload_feature_table(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Truncate-and-load of the feature table from the latest snapshot, twice: no duplicates."""
     wh = Warehouse(spark, root, "reload")
     wh.build_features()

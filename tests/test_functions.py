@@ -180,3 +180,15 @@ def test_time_expressions_ignore_session_zone(spark):
     assert before == after
     assert [r["d"] for r in before] == ["2026-03-08 01:30", "2026-11-01 00:30"]
     assert [r["day"] for r in before] == [dt.date(2026, 3, 8), dt.date(2026, 11, 1)]
+
+
+@pytest.mark.parametrize("readings, mean", [
+    ([(2.675, 3), (-1.25, 1), (None, 7)], 1.69),
+    ([(0.125, 40_000_000)], 0.13),
+    ([(-0.005, 1_000_000)], -0.01),
+    ([(3e12, 2), (1.5, 2)], 1500000000000.75),
+    ([(float("inf"), 2), (1.0, 1)], float("inf")),
+    ([(None, 4)], None),
+])
+def test_a_weight_repeats_a_value(spark, readings, mean):
+    assert spark.createDataFrame(readings, "x double, n long").agg(exact_mean("x", 2, F.col("n"))).first()[0] == mean

@@ -148,9 +148,9 @@ def test_patient_views(spark):
     p1 = [(r["rank"], r["driver"], r["severity"]) for r in drivers if r["patient_id"] == "p1"]
     assert p1 == [(1, "PM2.5", "high"), (2, "Ozone", "high")]
     assert not [r for r in drivers if r["patient_id"] == "p2"]
-    verdicts = {r["patient_id"]: r["verdict"] for r in pr.patient_verdicts(cur, pr.top_drivers(cur, 1)).collect()}
+    verdicts = {r["patient_id"]: r["verdict"] for r in pr.patient_verdicts(cur).collect()}
     assert verdicts["p1"] == "Today your risk is HIGH. PM2.5 is high (35.0 µg/m³)."
     assert verdicts["p2"] == "Today your risk is LOW."
-    guide = {r["patient_id"]: r for r in pr.patient_guidance(cur, pr.top_drivers(cur, 1)).collect()}
+    guide = {r["patient_id"]: r for r in pr.patient_guidance(cur).collect()}
     assert guide["p1"]["action_1"].startswith("Stay indoors when PM2.5 is elevated")
     assert guide["p3"]["action_1"] == "Limit prolonged outdoor activity while AQI is elevated."
