@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("build-features")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--csv", action="store_true", help="DATA holds CSV exports as DATA/*/*/csv/<table>.csv")
     p.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="reference date (default: the latest encounter)")
     p.add_argument("--lookback-days", type=int, default=90, help="how far back visits and prescriptions count")
     p = sub.add_parser("build-baseline")
@@ -76,9 +77,10 @@ def main(argv: list[str] | None = None) -> None:
     now = getattr(args, "now", None) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if args.command == "build-features":
         from aerisk.plans.context import Tables
+        from aerisk.plans.exports import ExportTables
         from aerisk.plans.features import run_feature_build
 
-        print(json.dumps(run_feature_build(Tables(spark, args.root, as_of=args.as_of, days=args.lookback_days), args.out).summary))
+        print(json.dumps(run_feature_build((ExportTables if args.csv else Tables)(spark, args.root, as_of=args.as_of, days=args.lookback_days), args.out).summary))
     elif args.command == "build-baseline":
         from aerisk.plans.features import patient_baseline_frame, run_baseline_build
 

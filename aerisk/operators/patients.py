@@ -57,8 +57,12 @@ def legacy_csv_fields(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
 
 def normalize_legacy_patients(lines: DataFrame, as_of: Column) -> DataFrame:
-    """Legacy lines as read by the feature build: strict address parse, NULL coordinates."""
-    f = legacy_csv_fields(lines)
+    """Legacy lines as read by the feature build."""
+    return legacy_people(legacy_csv_fields(lines), as_of)
+
+
+def legacy_people(f: DataFrame, as_of: Column) -> DataFrame:
+    """Legacy fields f1..f17 in the order of ``LEGACY_FIELDS``: strict address parse, NULL coordinates."""
     city, state, zip_code = parse_address(F.coalesce(F.col("f17"), F.lit("")), STRICT_ADDRESS)
     birth = strict_date(empty_to_null(F.col("f2")))
     return f.select(
@@ -105,6 +109,14 @@ def legacy_feature_patients(lines: DataFrame, towns: DataFrame, as_of: Column) -
     return validate_cities(normalize_legacy_patients(lines, as_of), towns)
 
 
+def legacy_lines(raw: DataFrame) -> DataFrame:
+    """Legacy rows as text lines (``value``), also where the export has split them into named columns."""
+    if pick_column(raw, "value", required=False):
+        return raw
+    fields = [F.coalesce(F.col(pick_column(raw, name)), F.lit("")) for name in LEGACY_FIELDS]
+    return raw.select(F.concat_ws(",", *fields).alias("value"))
+
+
 def read_legacy_patients(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Salvage well-formed legacy lines and parse their loose address.
 

@@ -125,7 +125,7 @@ def baseline_people(tables: Tables, today: dt.date = DEFAULT_TODAY) -> DataFrame
     raw = tables.raw("patients")
     if baseline_ops.detect_layout(raw) == "modern":
         return baseline_ops.modern_baseline_patients(raw, today_col)
-    return baseline_ops.legacy_baseline_patients(patient_ops.read_legacy_patients(raw), today_col)
+    return baseline_ops.legacy_baseline_patients(patient_ops.read_legacy_patients(patient_ops.legacy_lines(raw)), today_col)
 
 
 def run_baseline_build(df: DataFrame, path: str) -> int:

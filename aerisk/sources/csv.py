@@ -2,35 +2,72 @@
 
 Schema inference is avoided: it costs a pass over the object store and reads
 ZIP codes such as 02134 as numbers. Spark binds CSV columns by position, so
-each header layout is read on its own.
+files are grouped by their header lines, and each group is read on its own.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, tuple[str, ...]]:
+    """(path, column names) of a file given as an encoded URI; an empty file has no names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return path.toString(), tuple(next(csv.reader([line.lstrip("\ufeff")]), ())) if line else ()
+
+
+def _layouts(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """One table for each header among the files."""
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(32) as pool:
+        for path, names in pool.map(lambda file: _header(spark, file), files):
+            groups[names].append(re.sub(r"([{}\[\]*?\\])", r"\\\1", path))
+    reader = spark.read.option("header", True).option("escape", '"')
+    return [reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(paths)
+            for names, paths in sorted(groups.items()) if names]
 
-from aerisk.sources.tables import MissingColumnError
+
+def _joined(layouts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
+
+
+def csv_shard_layouts(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
+    """All of ``<root>/*/*/csv/<table>.csv``, files or folders of part files, as one text-typed table for each header."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/csv/{table}.csv")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    layouts = _layouts(spark, spark.read.text(pattern.toString()).inputFiles()) if found else []
+    if not layouts:
+        raise FileNotFoundError(f"no {table}.csv with a header under {root}/*/*/csv")
+    return layouts
 
 
 def read_csv_shards(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All of ``<root>/*/*/csv/<table>.csv`` as one text-typed table with a header."""
-    path = f"{root.rstrip('/')}/*/*/csv/{table}.csv"
-    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    """All of ``<root>/*/*/csv/<table>.csv`` as one text-typed table; columns are matched by name, absent ones are NULL."""
+    return _joined(csv_shard_layouts(spark, root, table))
 
 
 def read_csv_tree(spark: SparkSession, root: str, file_name: str) -> DataFrame:
-    """``<root>/<file_name>`` if present, else every file of that name at any depth.
-
-    Listing goes through Spark's file index, so object stores work too.
-    """
+    """``<root>/<file_name>`` if present, else every file of that name at any depth, matched by column name."""
     base = root.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{base}/{file_name}")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-    if fs.exists(hpath):
-        return reader.csv(f"{base}/{file_name}")
-    df = reader.option("recursiveFileLookup", True).option("pathGlobFilter", file_name).csv(base)
-    if not df.columns:
-        raise MissingColumnError(f"no {file_name} under {base}")
-    return df
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/{file_name}")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        files = spark.read.text(path.toString()).inputFiles()
+    else:
+        files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", file_name).text(base).inputFiles()
+    layouts = _layouts(spark, files)
+    if not layouts:
+        raise FileNotFoundError(f"no {file_name} with a header under {base}")
+    return _joined(layouts)

@@ -6,6 +6,10 @@ import pytest
 from pyspark.sql import types as T
 
 from aerisk import schemas
+from aerisk.operators.patients import LEGACY_FIELDS
+from aerisk.plans.context import Tables
+from aerisk.plans.exports import ExportTables
+from aerisk.plans.features import baseline_people
 from aerisk.sources.csv import read_csv_shards, read_csv_tree
 from aerisk.sources.sinks import reload_table
 from aerisk.sources.tables import MissingColumnError, conform_by_name, pick_column
@@ -26,6 +30,18 @@ def test_csv_shards_keep_text(spark, tmp_path):
     assert sorted(r["ZIP"] for r in df.collect()) == ["00501", "02134"]
 
 
+def test_csv_shards_with_other_headers(spark, tmp_path):
+    root = str(tmp_path)
+    write(f"{root}/a/1/csv/patients.csv", "Id,CITY,STATE\np1,Kellham,MA\n")
+    write(f"{root}/b [2]/1/csv/patients.csv", 'STATE,Id,CITY,NOTE\nMA,p2," Fall ""Brook"", N","x\\"\n')
+    write(f"{root}/c/1/csv/patients.csv", "")
+    rows = {r["Id"]: (r["CITY"], r["STATE"], r["NOTE"]) for r in read_csv_shards(spark, root, "patients").collect()}
+    assert rows == {"p1": ("Kellham", "MA", None), "p2": (' Fall "Brook", N', "MA", "x\\")}
+    for read, name in ((read_csv_shards, "conditions"), (read_csv_tree, "conditions.csv")):
+        with pytest.raises(FileNotFoundError):
+            read(spark, root, name)
+
+
 def test_csv_tree(spark, tmp_path):
     root = str(tmp_path)
     write(f"{root}/deep/x/conditions.csv", "PATIENT,DESCRIPTION,DATE\np1,Asthma,2020-01-01\n")
@@ -48,3 +64,17 @@ def test_conform_and_reload(spark, tmp_path):
     feats.write.parquet(snap)
     reload_table(spark, snap, dest, schemas.FEATURES)
     assert reload_table(spark, snap, dest, schemas.FEATURES).count() == 2
+
+
+def test_baseline_takes_legacy_patients_in_named_columns(spark, tmp_path):
+    row = ["0a1b2c3d-0000-4000-8000-000000000001", "1960-01-01", *[""] * 10, "white", "irish", "F", "Kellham", "1 Main St Kellham MA 02490 US"]
+    spark.createDataFrame([row], ", ".join(f"{name} string" for name in LEGACY_FIELDS)).write.parquet(f"{tmp_path}/patients.parquet")
+    person = baseline_people(Tables(spark, str(tmp_path))).first()
+    assert (person["patient_id"], person["state"], person["zip"]) == (row[0], "MA", "02490")
+
+
+def test_exports_need_a_known_patient_layout(spark, tmp_path):
+    write(f"{tmp_path}/a/1/csv/patients.csv", "Id,STATE\np1,MA\n")
+    write(f"{tmp_path}/a/1/csv/encounters.csv", "PATIENT,START\np1,2026-01-01\n")
+    with pytest.raises(MissingColumnError):
+        ExportTables(spark, str(tmp_path)).validated_patients()
