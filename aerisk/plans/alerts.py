@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerisk.functions.dates import ts_literal
 from aerisk.operators import alerts as alert_ops
 from aerisk.operators import status as status_ops
-from aerisk.plans.context import Tables
+from aerisk.operators.backfill import Schedule, replacing_events
+from aerisk.operators.backfill import backfill_alerts as find_missed
+from aerisk.plans.context import DEFAULT_NOW, Tables
 from aerisk.plans.duckdb_sql import NOW, REPORT_CTES, exact_mean_sql, with_ctes
+from aerisk.session import scratch_dir
+from aerisk.sources.sinks import write_snapshot
+
+#: The covered month, less the first day, whose alerts the log may lack.
+MARCH = Schedule(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), DEFAULT_NOW)
 
 
 def new_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
@@ -18,6 +29,20 @@ def append_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
     return Tables.over(spark, root).alerts_after()
 
 
+def rebuild_alert_log(t: Tables, schedule: Schedule, path: str) -> DataFrame:
+    """Write the log with the schedule's alerts in place of those since its start; returns the written log."""
+    before = t.raw("alert_log").where(F.col("alert_time") < ts_literal(schedule.start))
+    scores = t.scored(replacing_events(t.events(), schedule))
+    write_snapshot(alert_ops.append_alerts(before, find_missed(scores, t.features(), before, schedule)), path)
+    return t.spark.read.parquet(path)
+
+
+def backfill_alerts(spark: SparkSession, root: str | Tables, schedule: Schedule = MARCH) -> DataFrame:
+    """Rebuild the alert history of a period, as if every scheduled cycle had run; returns the period's alerts."""
+    log = rebuild_alert_log(Tables.over(spark, root), schedule, scratch_dir(spark, "alert-log") + "/respiratory_alerts")
+    return log.where(F.col("alert_time") >= ts_literal(schedule.start))
+
+
 def new_alert_count(spark: SparkSession, root: str | Tables) -> DataFrame:
     t = Tables.over(spark, root)
     return alert_ops.new_alert_count(t.alerts_after(), t.now)

@@ -96,7 +96,7 @@ class Tables:
         return self._memo("events", lambda: decode_events(self.raw("env_records")))
 
     def scores(self) -> DataFrame:
-        return self._memo("scores", lambda: self._scored(self.events()))
+        return self._memo("scores", lambda: self.scored(self.events()))
 
     def readings(self) -> DataFrame:
         """What counts and means over all score rows need: readings and how many patients each reaches."""
@@ -107,7 +107,7 @@ class Tables:
         events = self.events().groupBy("location_id").agg(F.count("*").alias("n"))
         return self.cohort().join(events, "location_id").groupBy("patient_id").agg(F.sum("n").alias("score_rows"))
 
-    def _scored(self, events: DataFrame) -> DataFrame:
+    def scored(self, events: DataFrame) -> DataFrame:
         return score_events(events, self._scoring_cohort(), cohort_rows=self.patient_rows)
 
     def _scoring_cohort(self) -> DataFrame:
@@ -124,18 +124,18 @@ class Tables:
 
     def current(self) -> DataFrame:
         return self._memo("current", lambda: current_ops.current_scores(
-            self._scored(current_ops.latest_events(self.events()))))
+            self.scored(current_ops.latest_events(self.events()))))
 
     def scores_as_of(self, hours: float) -> DataFrame:
         cutoff = self.now - dt.timedelta(hours=hours)
         before = self.events().where(F.col("event_time") < ts_literal(cutoff))
         return self._memo(("as_of", hours), lambda: current_ops.current_scores(
-            self._scored(current_ops.latest_events(before))))
+            self.scored(current_ops.latest_events(before))))
 
     def last_scores_of_hours(self) -> DataFrame:
         """Scores of each location's last events in every hour of the last 24."""
         recent = trailing_window(self.events(), self.now, 24)
-        return self._scored(current_ops.latest_events(recent, hour_bucket(F.col("event_time"))))
+        return self.scored(current_ops.latest_events(recent, hour_bucket(F.col("event_time"))))
 
     def current_patients(self) -> DataFrame:
         return self._memo("current_patients", lambda: current_ops.current_patients(self.current(), self.features()))
