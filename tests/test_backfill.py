@@ -17,7 +17,7 @@ def simulated(scores, features, log, schedule):
     def utc(t):
         return t.replace(tzinfo=None)
 
-    waiting = sorted((r for r in scores if r["kafka_timestamp"] and r["patient_id"]), key=lambda r: r["kafka_timestamp"])
+    waiting = sorted((r.asDict() for r in scores if r["kafka_timestamp"] and r["patient_id"]), key=lambda r: r["kafka_timestamp"])
     latest = {}
     for r in log:
         if r["alert_time"] and r["alert_time"] < utc(schedule.start):
