@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerisk.llm.tables import Workspace, column
 
 #: Share of a site's pages from which a line on them counts as boilerplate, and the fewest such pages.
 RATIO, LEAST_PAGES = 0.1, 5
-#: Sites with boilerplate up to which their lines are broadcast.
-BROADCAST_SITES = 20_000
+#: Boilerplate lines of all sites up to which they are broadcast.
+BROADCAST_LINES = 1_000_000
 
 
-def boilerplate(docs: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
-    """(site, lines): hashes of the boilerplate lines of each site, at most its lines per page / ``ratio``."""
-    pages = docs.select(column(docs, site).alias("site"), F.split(column(docs, text), "\n").alias("lines")).where("site is not null")
-    total = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    hashes = F.array_distinct(F.transform(F.filter("lines", lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
-    seen = pages.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("on"))
+def line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
+def boilerplate(docs: DataFrame, site: str, text: str, doc_id: str, ratio: float, least_pages: int) -> DataFrame:
+    """(site, lines): hash of each boilerplate line and the smallest id of its pages, at most a site's lines per page / ``ratio``."""
+    pages = docs.select(column(docs, site).alias("site"), column(docs, doc_id).alias("id"), column(docs, text).alias("text")).where("site is not null and text is not null")
+    pages = pages.select("site", "id", F.xxhash64("text").alias("page"), F.split("text", "\n").alias("lines"))
+    total = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    hashes = F.array_distinct(line_hashes(F.filter("lines", lambda line: F.trim(line) != "")))
+    seen = pages.select("site", "id", "page", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("on"), F.min("id").alias("first"))
     often = seen.where(F.col("on") >= least_pages).join(total, "site").where(F.col("on") > ratio * F.col("pages"))
-    return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
+    return often.groupBy("site").agg(F.collect_list(F.struct("line", "first")).alias("lines"))
 
 
-def drop_site_lines(docs: DataFrame, *, site: str = "source", text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_site_lines(docs: DataFrame, *, site: str = "source", text: str = "text", doc_id: str = "doc_id", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The documents with their own columns, less the lines that more than ``ratio`` of their site's pages hold.
 
-    A page counts once however often it repeats a line. Lines differ if any
+    Such a line stays on the page with the smallest ``doc_id`` that holds it,
+    so no line is lost to its site. Pages with the same text count as one, and
+    a page counts once however often it repeats a line. Lines differ if any
     character does; blank lines stay. A line on fewer than ``least_pages``
     pages stays, so small sites lose nothing by chance. A null text stays null,
-    one that is all boilerplate becomes empty, and documents without a site
-    stay as they are. Repeated rows count as pages each.
+    one whose lines all stand on earlier pages becomes empty, and documents
+    without a site stay as they are.
     """
     work = Workspace(docs.sparkSession, "site-lines")
-    common = work.save(boilerplate(docs, site, text, ratio, least_pages), "boilerplate").select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
-    if common.count() <= BROADCAST_SITES:
+    common = work.save(boilerplate(docs, site, text, doc_id, ratio, least_pages), "boilerplate").select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
+    if (common.agg(F.sum(F.size("__lines"))).first()[0] or 0) <= BROADCAST_LINES:
         common = F.broadcast(common)
     own = column(docs, text)
-    kept = F.array_join(F.filter(F.split(own, "\n"), lambda line: ~F.array_contains("__lines", F.xxhash64(line))), "\n")
-    cleaned = F.when(F.col("__lines").isNull(), own).otherwise(kept)
+    elsewhere = F.transform(F.filter("__lines", lambda line: ~line["first"].eqNullSafe(column(docs, doc_id))), lambda line: line["line"])
+    # as the element of an array, the page's few common lines are looked up once and not again for each line
+    surplus = F.array(F.array_intersect(line_hashes(F.split(own, "\n")), elsewhere))
+    kept = F.transform(surplus, lambda hashes: F.array_join(F.filter(F.split(own, "\n"), lambda line: ~F.array_contains(hashes, F.xxhash64(line))), "\n"))
+    cleaned = F.when(F.col("__lines").isNull(), own).otherwise(F.get(kept, F.lit(0)))
     joined = docs.join(common, column(docs, site) == F.col("__site"), "left")
     return joined.select(*[cleaned.alias(c) if c == text else column(docs, c) for c in docs.columns])

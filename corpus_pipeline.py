@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerisk.llm import minhash, packing, quality, site_lines, winnowing
 from aerisk.llm.tables import Workspace, read_table
@@ -25,8 +26,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that many documents of a source share."""
-    return site_lines.drop_site_lines(docs)
+    """Take out lines that many documents of a source share, and documents of which nothing is left."""
+    cleaned = site_lines.drop_site_lines(docs.withColumn("__filled", F.col("text").rlike(r"\S")))
+    return cleaned.where(~F.coalesce(F.col("__filled") & ~F.col("text").rlike(r"\S"), F.lit(False))).drop("__filled")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
