@@ -36,7 +36,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, less the lines that a tenth of their source's documents share."""
+    """All documents, less the lines that over a hundredth of their source's documents share, but for one copy of each."""
     return site_lines.drop_site_lines(read_table(spark, folder, "documents"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aerisk.llm.tables import Workspace, column
 
 #: Share of a site's pages from which a line on them counts as boilerplate, and the fewest such pages.
-RATIO, LEAST_PAGES = 0.1, 5
+#: Lines that repeat by chance stay below it.
+RATIO, LEAST_PAGES = 0.01, 3
 #: Boilerplate lines of all sites up to which they are broadcast.
 BROADCAST_LINES = 1_000_000
 
@@ -24,7 +25,7 @@ def boilerplate(docs: DataFrame, site: str, text: str, doc_id: str, ratio: float
     total = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     hashes = F.array_distinct(line_hashes(F.filter("lines", lambda line: F.trim(line) != "")))
     seen = pages.select("site", "id", "page", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count_distinct("page").alias("on"), F.min("id").alias("first"))
-    often = seen.where(F.col("on") >= least_pages).join(total, "site").where(F.col("on") > ratio * F.col("pages"))
+    often = seen.where("on > 1").join(total, "site").where((F.col("on") >= F.least(F.lit(least_pages), "pages")) & (F.col("on") > ratio * F.col("pages")))
     return often.groupBy("site").agg(F.collect_list(F.struct("line", "first")).alias("lines"))
 
 
@@ -35,9 +36,9 @@ def drop_site_lines(docs: DataFrame, *, site: str = "source", text: str = "text"
     so no line is lost to its site. Pages with the same text count as one, and
     a page counts once however often it repeats a line. Lines differ if any
     character does; blank lines stay. A line on fewer than ``least_pages``
-    pages stays, so small sites lose nothing by chance. A null text stays null,
-    one whose lines all stand on earlier pages becomes empty, and documents
-    without a site stay as they are.
+    pages stays unless all pages of its site hold it, so small sites lose
+    nothing by chance. A null text stays null, one whose lines all stand on
+    earlier pages becomes empty, and documents without a site stay as they are.
     """
     work = Workspace(docs.sparkSession, "site-lines")
     common = work.save(boilerplate(docs, site, text, doc_id, ratio, least_pages), "boilerplate").select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
