@@ -1,7 +1,8 @@
 """Secrets in texts: known forms by pattern, others by comparing two character Markov models.
 
 One model has learned from secrets, the other from ordinary words. A token is
-reported where the secrets' model explains its characters far better.
+reported where the secrets' model explains its characters far better, without
+the ordinary words joined to it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ KINDS = (*(form.kind for form in FORMS), TOKEN.kind)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Log-likelihood ratio, in nats, from which a token is a secret.
 THRESHOLD = 12.0
+#: The fewest characters of a secret within a token; dates in paths are shorter.
+LEAST_PART = 12
 #: How many occurrences of a character its general frequency weighs.
 BACKOFF = 20
 #: Labelled strings of each class that the models learn from.
@@ -92,18 +95,39 @@ def learn_ratios(strings: DataFrame) -> list[float]:
     return np.log(chance[1] / chance[0]).round(4).ravel().tolist()
 
 
-def _ratio(value: Column, ratios: list[float]) -> Column:
-    """The summed log-likelihood ratio of a string's character pairs."""
+def _stretches(value: Column, ratios: list[float], threshold: float) -> Column:
+    """(begin, end) of the stretches of a token that the secrets' model explains better by ``threshold`` or more.
+
+    Stretches consist of whole parts between the signs / _ and -. One begins
+    anew where its sum falls to zero, and ends at its highest sum once later
+    parts take the threshold off again. So ordinary words joined to a secret
+    don't outweigh it, and secrets far apart are found each.
+    """
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("sum"))
+    size, first_joint = len(ALPHABET), ALPHABET.index("/") + 1
+
+    def places(part: Column) -> Column:
+        return F.transform(F.split(part, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+    def pair(a: Column, b: Column) -> Column:
+        joint = b >= first_joint
+        return F.struct(joint.alias("joint"), F.when(joint | (a >= first_joint), 0.0).otherwise(F.get(table, (a - 1) * size + b - 1)).alias("ratio"))
 
-    def add(state: Column, place: Column) -> Column:
-        known = (state["before"] > 0) & (place > 0)
-        more = F.when(known, F.get(table, (state["before"] - 1) * len(ALPHABET) + place - 1)).otherwise(0.0)
-        return F.struct(place.alias("before"), (state["sum"] + more).alias("sum"))
+    def state(at: Column, total: Column, begin: Column, best: Column, end: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), total.alias("sum"), begin.alias("begin"), best.alias("best"), end.alias("end"), found.alias("found"))
 
-    return F.aggregate(places, start, add, lambda state: state["sum"])
+    def found(s: Column) -> Column:
+        return F.when(s["best"] >= threshold, F.array_append(s["found"], F.struct(s["begin"].alias("begin"), s["end"].alias("end")))).otherwise(s["found"])
+
+    def add(s: Column, pair: Column) -> Column:
+        at, zero, higher = s["at"] + 1, F.lit(0.0), s["sum"] > s["best"]
+        within = state(at, s["sum"] + pair["ratio"], s["begin"], s["best"], s["end"], s["found"])
+        anew = state(at, zero, at + 1, zero, at + 1, found(s))
+        on = state(at, s["sum"], s["begin"], F.when(higher, s["sum"]).otherwise(s["best"]), F.when(higher, at).otherwise(s["end"]), s["found"])
+        return F.when(~pair["joint"], within).when(s["sum"] <= F.greatest(zero, s["best"] - threshold), anew).otherwise(on)
+
+    start = state(F.lit(-1), F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(0), F.array().cast("array<struct<begin:int,end:int>>"))
+    return F.aggregate(F.zip_with(places(F.concat(F.lit("/"), value)), places(F.concat(value, F.lit("/"))), pair), start, add, found)
 
 
 def labelled_strings(found: DataFrame, docs: DataFrame, text: str, limit: int) -> DataFrame:
@@ -125,8 +149,8 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None, *, doc_id: s
                  threshold: float = THRESHOLD, limit: int = EXAMPLES) -> DataFrame:
     """(doc_id, secrets) for every row: spans (start, end, kind, value) in characters, end exclusive, in order.
 
-    Kinds are those of ``FORMS`` and "random" for tokens that the Markov models
-    single out; these never overlap the former. The models learn from
+    Kinds are those of ``FORMS`` and "random" for parts of tokens that the Markov
+    models single out; these never overlap the former. The models learn from
     ``strings`` (label, value), or else from up to ``limit`` secrets found by
     form and as many plain words. A null or empty text has no secrets;
     repeated rows are searched each.
@@ -141,7 +165,12 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None, *, doc_id: s
     def apart(span: Column) -> Column:
         return ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
-    random = F.filter("tokens", lambda span: apart(span) & (_ratio(span["value"], ratios) >= threshold))
+    def secret_parts(token: Column) -> Column:
+        return F.transform(_stretches(token["value"], ratios, threshold), lambda part: F.struct(
+            (token["start"] + part["begin"]).alias("start"), token["rank"].alias("rank"), (token["start"] + part["end"]).alias("end"),
+            F.substring(token["value"], part["begin"] + 1, part["end"] - part["begin"]).alias("value")).cast(SPAN))
+
+    random = F.filter(F.flatten(F.transform("tokens", secret_parts)), lambda span: (F.length(span["value"]) >= LEAST_PART) & apart(span))
     kinds = F.array(*map(F.lit, KINDS))
     spans = F.transform(F.array_sort(F.concat("known", random)), lambda span: F.struct(
         span["start"].alias("start"), span["end"].alias("end"), F.get(kinds, span["rank"]).alias("kind"), span["value"].alias("value")))
