@@ -11,7 +11,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerisk.llm.tables import Workspace, column
@@ -130,8 +130,18 @@ def _stretches(value: Column, ratios: list[float], threshold: float) -> Column:
     return F.aggregate(F.zip_with(places(F.concat(F.lit("/"), value)), places(F.concat(value, F.lit("/"))), pair), start, add, found)
 
 
+def random_strings(spark: SparkSession, count: int) -> DataFrame:
+    """(value) from the digests of ``count`` numbers, each in hex, base64, its form for urls, and letters and digits alone."""
+    digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
+    base64 = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    return spark.range(count).select(F.explode(F.array(digest, base64, F.translate(base64, "+/", "-_"), F.translate(base64, "+/", ""))).alias("value"))
+
+
 def labelled_strings(found: DataFrame, docs: DataFrame, text: str, limit: int) -> DataFrame:
-    """About ``limit`` secrets found by form (label 1), and the words of about ``limit`` / 20 documents (label 0), picked by hash."""
+    """About ``limit`` secrets found by form and twice as many random strings (label 1), and the words of about ``limit`` / 20 documents (label 0).
+
+    The forms find secrets of few alphabets, the random strings have all the usual ones.
+    """
     size = found.agg(F.count("*").alias("docs"), F.sum(F.size("known")).alias("secrets")).first()
 
     def picked(key: Column, share: float) -> Column:
@@ -142,6 +152,7 @@ def labelled_strings(found: DataFrame, docs: DataFrame, text: str, limit: int) -
     secrets = secrets.where(picked(F.col("value"), min(1, limit / max(1, size["secrets"] or 0))))
     some = docs.where(picked(F.substring(column(docs, text), 1, 200), min(1, limit / 20 / max(1, size["docs"]))))
     words = some.select(F.explode(F.regexp_extract_all(column(some, text), F.lit(r"\b[A-Za-z_-]{8,}\b"), F.lit(0))).alias("value"))
+    secrets = secrets.union(random_strings(docs.sparkSession, limit // 2))
     return secrets.select(F.lit(1).alias("label"), "value").union(words.select(F.lit(0).alias("label"), "value"))
 
 
@@ -152,7 +163,7 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None, *, doc_id: s
     Kinds are those of ``FORMS`` and "random" for parts of tokens that the Markov
     models single out; these never overlap the former. The models learn from
     ``strings`` (label, value), or else from up to ``limit`` secrets found by
-    form and as many plain words. A null or empty text has no secrets;
+    form, random strings and plain words. A null or empty text has no secrets;
     repeated rows are searched each.
     """
     work = Workspace(docs.sparkSession, "secrets")
