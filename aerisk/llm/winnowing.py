@@ -53,14 +53,14 @@ def fingerprints(words: np.ndarray, window: int, gram: int) -> np.ndarray:
 class BenchmarkIndex:
     """Fingerprints and windows of benchmark items, by window length (short items are one window each)."""
 
-    def __init__(self, items: pa.Table, window: int, gram: int):
+    def __init__(self, items: pa.Table, window: int, gram: int, least_words: int = 1):
         ids, self.gram = items.column(0).combine_chunks(), gram
         prints, spans = defaultdict(list), defaultdict(list)
         for first, last, data, offsets in text_blocks(items.column(1).combine_chunks()):
             words, bounds = word_hashes(data, offsets, NOT_ALPHANUMERIC)
             for row in range(first, last):
                 own = words[bounds[row - first] : bounds[row - first + 1]]
-                if size := min(window, len(own)):
+                if (size := min(window, len(own))) >= least_words:
                     prints[size].append(fingerprints(own, size, gram))
                     windows = np.unique(sequence_hashes(own, size))
                     spans[size].append((windows, np.full(len(windows), row)))
@@ -112,14 +112,15 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tup
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-               keep: list[str] | None = None, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+               keep: list[str] | None = None, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS, block_chars: int = BLOCK_CHARS,
+               least_words: int = 1) -> DataFrame:
     """Every run of ``window`` words that a document shares with a benchmark item.
 
     Adds to the columns ``keep`` (all, unless given): ``n_words``; ``leaks``,
     the shared spans as word positions, merged, end exclusive; and
     ``leaked_items``, the distinct ids of the items they come from, as text.
     Columns of these names are replaced. An item of fewer words is one window
-    of its own length. A null or empty text has no words and no leaks; an item
+    of its own length, or none if they are fewer than ``least_words``. A null or empty text has no words and no leaks; an item
     without words matches nothing; an item without an id counts for the spans
     but isn't listed. Repeated rows are judged alike.
 
@@ -137,7 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", ite
     found = found.select(*[column(found, c) for c in dict.fromkeys([*kept, text])])
     for block in range(blocks):
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(BenchmarkIndex(part.toArrow(), window, gram))
+        index = spark.sparkContext.broadcast(BenchmarkIndex(part.toArrow(), window, gram, least_words))
         last = block == blocks - 1
         names = kept if last else found.columns if block == 0 else [c for c in found.columns if c not in added]
         schema = T.StructType([found.schema[c] for c in names] + FOUND.fields)
@@ -189,6 +190,9 @@ def _with_earlier(rows, bounds, starts, ends, of, texts, names_of):
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, *, text: str = "text") -> DataFrame:
-    """The documents that share no window with the benchmark, with their own columns."""
+    """The documents that share no full window with the benchmark, with their own columns.
+
+    Shorter items don't count, as clean texts may well hold their few words.
+    """
     rows = docs.select(F.struct(*[column(docs, c) for c in docs.columns]).alias("document"), column(docs, text).alias("text"))
-    return find_leaks(rows, benchmark, keep=["document"]).where(F.size("leaks") == 0).select("document.*")
+    return find_leaks(rows, benchmark, keep=["document"], least_words=WINDOW_WORDS).where(F.size("leaks") == 0).select("document.*")

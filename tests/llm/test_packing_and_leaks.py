@@ -81,3 +81,9 @@ def test_clean_documents_keep_their_columns(spark):
     left = drop_leaked(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert left.columns == frame.columns and sorted(r.doc_id for r in left.collect()) == [1, 2]
     assert drop_leaked(frame, spark.createDataFrame([], "item_id long, text string")).count() == 3
+
+
+def test_short_items_drop_no_documents(spark):
+    items = spark.createDataFrame([(1, "tower"), (2, "a red tower"), (3, prose(50, 10))], "item_id long, text string")
+    left = drop_leaked(documents(spark, ["a red tower", "tower " * 20, "so " + prose(50, 10)]), items)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1]
