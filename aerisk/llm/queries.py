@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerisk.llm import host_reputation, minhash, packing, quality, secret_scan, site_lines, toxicity, vector_search, warc, winnowing
+from aerisk.llm import host_reputation, minhash, packing, phrases, quality, ranked_search, secret_scan, site_lines, toxicity, vector_search, warc, winnowing
 from aerisk.llm.host_reputation import Rule
 from aerisk.llm.tables import Workspace, read_table
 
@@ -102,3 +102,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five other embeddings closest to every fiftieth one."""
     return vector_search.nearest(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language, of two to five words."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    found = ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
