@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerisk.llm.tables import Workspace, column, map_batches
-from aerisk.llm.words import sequence_hashes, span_hashes, text_blocks, word_spans
+from aerisk.llm.tables import Workspace, bit_table, column, map_batches
+from aerisk.llm.words import BitTable, sequence_hashes, span_hashes, text_blocks, word_spans
 
 LONGEST = 5
 LEAST = 100
@@ -29,8 +29,6 @@ UNKNOWN = "und"
 #: A phrase doesn't go on across these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = BREAKS + b" \t"
-#: Bits of the table of frequent word pairs, as a power of two. Pairs that share a bit only make windows longer.
-PAIR_BITS = 26
 
 
 class Words:
@@ -56,8 +54,8 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, W
             yield batch.column(1).slice(first, last - first), Words(data, offsets, hashes[first:last])
 
 
-def frequent_pairs(texts: DataFrame, least: int, bits: int = PAIR_BITS) -> np.ndarray:
-    """A table with a bit set for every word pair that occurs ``least`` times or more in a language."""
+def frequent_pairs(texts: DataFrame, least: int) -> BitTable:
+    """The hashes of word pairs that occur ``least`` times or more in a language. Others that are found only make windows longer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in word_blocks(batches):
@@ -65,22 +63,17 @@ def frequent_pairs(texts: DataFrame, least: int, bits: int = PAIR_BITS) -> np.nd
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
     often = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("pair").bitwiseAND((1 << bits) - 1)
-    marks = often.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (bits - 6), np.uint64)
-    table[marks.column("at").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
-    return table
+    return bit_table(often, "pair")
 
 
-def longest_windows(words: Words, frequent: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def longest_windows(words: Words, frequent: BitTable, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(first, members, text, counts): the distinct windows of a block, as ranks of their words among its distinct words.
 
     ``first`` is where each distinct word first stands, ``members`` has a row
     for each window, padded with -1, and ``text`` is a text that holds it.
     """
     _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    place = words.pairs & np.uint64(64 * len(frequent) - 1)
-    goes_on = words.goes_on & ((frequent[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
+    goes_on = words.goes_on & frequent.holds(words.pairs)
     members = [np.stack([np.arange(len(first)), *[np.full(len(first), -1)] * (longest - 1)], 1)]
     window, known, at = word.copy(), len(first), np.arange(len(word))
     for size in range(2, longest + 1):
@@ -98,7 +91,7 @@ def longest_windows(words: Words, frequent: np.ndarray, longest: int) -> tuple[n
     return first, members, words.text[first[members[:, 0]]], counts[seen]
 
 
-def phrase_counts(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
+def phrase_counts(texts: DataFrame, frequent: BitTable, longest: int) -> DataFrame:
     """(lang, words, n) of every phrase of up to ``longest`` words but the rare ones; no words: all words of the language."""
     names = [f"w{i}" for i in range(1, longest + 1)]
     table = texts.sparkSession.sparkContext.broadcast(frequent)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerisk.llm import host_reputation, minhash, packing, phrases, quality, ranked_search, secret_scan, site_lines, toxicity, vector_search, warc, winnowing
+from aerisk.llm import host_reputation, minhash, packing, phrases, quality, ranked_search, repeats, secret_scan, site_lines, toxicity, vector_search, warc, winnowing
 from aerisk.llm.host_reputation import Rule
 from aerisk.llm.tables import Workspace, read_table
 
@@ -109,6 +109,13 @@ def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.collocations(read_table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages of 200 bytes or more that stand elsewhere too."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), keep=["doc_id"])
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that best match the words of each benchmark item."""
     found = ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

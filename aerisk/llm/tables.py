@@ -8,9 +8,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerisk.llm.words import BitTable
+
 _SHIPPED: set[str] = set()
 
 
@@ -41,6 +45,15 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[column(df, c) for c in df.columns if c.lower() not in taken])
 
 
+def bit_table(hashes: DataFrame, name: str, bits: int = 26) -> BitTable:
+    """The hashes of a column as a table of 2^``bits`` bits; what reaches the driver is no larger, however many they are."""
+    place = F.col(name).bitwiseAND((1 << bits) - 1)
+    words = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({name} & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return BitTable(table)
+
+
 class Workspace:
     """Working tables of one run, in a folder of its own below ``spark.checkpoint.dir``.
 

@@ -111,6 +111,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(out)
 
 
+class SpanHashes:
+    """Hashes of any spans of up to ``PIECE_BYTES`` bytes of text, as they are (A-Z differ from a-z)."""
+
+    def __init__(self, data: np.ndarray):
+        codes = data.astype(np.uint64)
+        codes += np.uint64(1)
+        codes *= _powers(_BASE)[: len(data)]
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes, out=self._sums[1:])
+        self._inverse = _powers(pow(_BASE, -1, 1 << 64))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+
+    def grams(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from each position on."""
+        return mixed((self._sums[size:] - self._sums[:-size]) * self._inverse[: len(self._sums) - size])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and where each text's words begin and end among them."""
     starts, ends, bounds = word_spans(data, offsets, separators)
@@ -147,6 +166,18 @@ class HashSet:
         return at[hit], rank[hit]
 
 
+class BitTable:
+    """A set of 64-bit hashes as bits of a table of fixed size: members are always found, others seldom."""
+
+    def __init__(self, words: np.ndarray):
+        self._words = words
+        self._mask = np.uint64(64 * len(words) - 1)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes & self._mask
+        return ((self._words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
+
+
 def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists, one per count."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
