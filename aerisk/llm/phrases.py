@@ -4,8 +4,8 @@ Only the longest window from each word on is counted, padded where a piece of
 text ends sooner. ROLLUP then sums these counts over ever shorter beginnings,
 which gives the frequency of every phrase without listing the phrases of each
 length. A window also ends before a word pair that is too rare to stand in any
-phrase; a table of bits of fixed size says which pairs aren't, so most windows
-are short.
+phrase, and rare words only count towards their language. A table of bits of
+fixed size says which words and pairs aren't rare, so most windows are short.
 """
 
 from __future__ import annotations
@@ -54,23 +54,25 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, W
             yield batch.column(1).slice(first, last - first), Words(data, offsets, hashes[first:last])
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> BitTable:
-    """The hashes of word pairs that occur ``least`` times or more in a language. Others that are found only make windows longer."""
+def frequent_hashes(texts: DataFrame, least: int) -> BitTable:
+    """The hashes of words and word pairs that occur ``least`` times or more in a language. Others that are found only add to the windows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in word_blocks(batches):
-            pairs, counts = np.unique(words.pairs[words.goes_on], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+            for hashes in (words.hashes, words.pairs[words.goes_on]):
+                once, counts = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
-    often = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return bit_table(often, "pair")
+    often = map_batches(texts, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return bit_table(often, "hash")
 
 
 def longest_windows(words: Words, frequent: BitTable, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(first, members, text, counts): the distinct windows of a block, as ranks of their words among its distinct words.
 
     ``first`` is where each distinct word first stands, ``members`` has a row
-    for each window, padded with -1, and ``text`` is a text that holds it.
+    for each window, padded with -1, and ``text`` is a text that holds it. The
+    window of a rare word is all padding.
     """
     _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
     goes_on = words.goes_on & frequent.holds(words.pairs)
@@ -88,7 +90,9 @@ def longest_windows(words: Words, frequent: BitTable, longest: int) -> tuple[np.
     counts = np.bincount(window, minlength=known)
     seen = counts > 0
     members = np.concatenate(members)[seen]
-    return first, members, words.text[first[members[:, 0]]], counts[seen]
+    text = words.text[first[members[:, 0]]]
+    members[~frequent.holds(words.hashes[first])[members[:, 0]]] = -1
+    return first, members, text, counts[seen]
 
 
 def phrase_counts(texts: DataFrame, frequent: BitTable, longest: int) -> DataFrame:
@@ -133,7 +137,7 @@ def collocations(docs: DataFrame, *, text: str = "text", lang: str = "lang", lon
     work = Workspace(docs.sparkSession, "phrases")
     texts = docs.select(column(docs, text).alias("text"), F.coalesce(column(docs, lang).cast("string"), F.lit(UNKNOWN)).alias("lang"))
     texts = texts.where("text != ''").withColumn("key", F.xxhash64("lang"))
-    counts = phrase_counts(texts, frequent_pairs(texts, least), longest).where((F.col("n") >= least) | (F.size("words") == 0))
+    counts = phrase_counts(texts, frequent_hashes(texts, least), longest).where((F.col("n") >= least) | (F.size("words") == 0))
     counts = work.save(counts.select("lang", F.array_join("words", " ").alias("phrase"), F.size("words").alias("size"), "words", "n"), "counts")
     known = counts.where("size > 0")
     phrases = known.where("size > 1").withColumnRenamed("n", "a")

@@ -223,13 +223,15 @@ def counted_runs(found: DataFrame, size: Repeat) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, size: Repeat, work: Workspace) -> DataFrame:
     """(a, b, spans) of the (text, a, b) rows with repeated strings; a span is start * 2^32 + end, and they may overlap."""
-    places = work.save(segment_places(texts, repeated_grams(texts, size), size), "places")
-    kinds = places.groupBy("gram").agg(F.count("*").alias("count"), F.min("segment").alias("low"), F.max("segment").alias("high")).where("count > 1")
+    places = segment_places(texts, repeated_grams(texts, size), size)
+    # copies of a text are one row from here on
+    places = work.save(places.groupBy(*places.columns).agg(F.count("*").alias("copies")), "places")
+    kinds = places.groupBy("gram").agg(F.sum("copies").alias("count"), F.min("segment").alias("low"), F.max("segment").alias("high")).where("count > 1")
     places = places.join(kinds, "gram")
     alike = places.where("low = high").select("a", "b", "start", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))
 
     place = F.struct("a", "b", "start", "strings", "left")
-    unlike = places.where("low != high").groupBy("gram", "segment").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
+    unlike = places.where("low != high").groupBy("gram", "segment").agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
     unlike = work.save(unlike.select("gram", "segment", "copies", "place.*"), "unlike")
     found = work.save(cut_out(texts, unlike, size), "segments")
     crowded = unlike.groupBy("gram").count().where(F.col("count") > size.together).select("gram")
