@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("build-baseline")
     p.add_argument("--root", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--csv", action="store_true", help="DATA holds CSV exports as DATA/*/*/csv/<table>.csv")
+    p.add_argument("--multi-line", action="store_true", help="values of the exports hold line breaks")
     p = sub.add_parser("build-manifest")
     p.add_argument("--features", required=True)
     p.add_argument("--out", required=True)
@@ -82,9 +84,11 @@ def main(argv: list[str] | None = None) -> None:
 
         print(json.dumps(run_feature_build((ExportTables if args.csv else Tables)(spark, args.root, as_of=args.as_of, days=args.lookback_days), args.out).summary))
     elif args.command == "build-baseline":
+        from aerisk.plans.exports import ExportTables
         from aerisk.plans.features import patient_baseline_frame, run_baseline_build
 
-        print(run_baseline_build(patient_baseline_frame(spark, args.root), args.out), "baseline rows")
+        source = ExportTables(spark, args.root, multi_line=args.multi_line) if args.csv else args.root
+        print(run_baseline_build(patient_baseline_frame(spark, source), args.out), "baseline rows")
     elif args.command == "build-manifest":
         from aerisk.operators.locations import location_manifest
         from aerisk.sources.manifest import write_manifest

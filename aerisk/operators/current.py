@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerisk import schemas
 from aerisk.functions.dates import ts_literal
+from aerisk.sources.latest_table import LatestTable
 
 ORDER_KEYS = ("event_time", "kafka_timestamp", "event_id", "final_risk_score")
 
@@ -45,6 +46,19 @@ def current_scores(scores: DataFrame) -> DataFrame:
     return latest_per(scores.select(*schemas.SCORES.fieldNames()), "patient_id")
 
 
+def current_score_table(spark: SparkSession, path: str, patients: int = 0) -> LatestTable:
+    """The table of current scores, kept between cycles, with a bucket for each half million ``patients``."""
+    return LatestTable(spark, path, schemas.SCORES, "patient_id", ORDER_KEYS, buckets=1 + patients // 500_000)
+
+
+def score_changes(table: LatestTable) -> DataFrame:
+    """Per merge and patient whose current score it added or changed: the score after and before."""
+    return table.changes().select(
+        "merge", "patient_id", "row.event_time", "row.final_risk_score", "row.final_risk_level",
+        F.col("before.event_time").alias("old_event_time"), F.col("before.final_risk_score").alias("old_score"),
+        F.col("before.final_risk_level").alias("old_level"))
+
+
 def scores_as_of(scores: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Each patient's latest score row with ``event_time`` strictly before ``cutoff``."""
     before = scores.filter(F.col("event_time") < ts_literal(cutoff))

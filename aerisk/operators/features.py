@@ -30,6 +30,13 @@ from aerisk.sources.tables import column_or_null, pick_column
 FLAG_COLUMNS = schemas.CONDITION_FLAG_COLUMNS + schemas.MEDICATION_FLAG_COLUMNS
 COUNT_COLUMNS = schemas.ENCOUNTER_COUNT_COLUMNS
 
+#: What the feature build reads of each table of records; of names in brackets, one is enough. STOP may be missing.
+REQUIRED_COLUMNS = {
+    "conditions": ("PATIENT", "DESCRIPTION", ("START", "DATE")),
+    "encounters": ("PATIENT", "DESCRIPTION", "REASONDESCRIPTION", ("DATE", "START")),
+    "medications": ("PATIENT", "DESCRIPTION", ("START", "DATE")),
+}
+
 
 def reference_date(encounters: DataFrame) -> DataFrame:
     """One row: ``as_of`` = the latest encounter date (DATE if present, else START)."""

@@ -88,6 +88,8 @@ def normalize_observations(payloads: DataFrame, manifest: DataFrame, geocodes: D
                            source: str = "provider-a") -> DataFrame:
     """One event per (location, poll) that has both payloads, a manifest row and a geocode.
 
+    Of towns that share an id, the event names the one with the ZIP that ``pick_geocode`` looks for.
+
     The provider's wall-clock time is read in the geocode's zone (UTC when
     unknown) and converted to UTC; without one the poll time is used.
     """
@@ -99,7 +101,8 @@ def normalize_observations(payloads: DataFrame, manifest: DataFrame, geocodes: D
         "location_id", "poll", F.col("fetched_at").alias("a_fetched"), F.col("polled_at").alias("a_polled"),
         F.col("b.current").alias("a"),
     )
-    places = manifest.select("location_id", "city", "state", "zip")
+    places = manifest.groupBy("location_id").agg(F.max(F.struct(_trimmed("zip").alias("sought"), "city", "state", "zip")).alias("p"))
+    places = places.select("location_id", "p.city", "p.state", "p.zip")
     geo = geocodes.select(
         "location_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
         F.when(F.col("timezone").isNull() | (F.col("timezone") == ""), F.lit("UTC")).otherwise(F.col("timezone")).alias("tz"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from aerisk.functions.text import (
     word_case,
 )
 from aerisk.operators.joins import LOOKUP_BROADCAST_ROWS, checked_broadcast
-from aerisk.sources.tables import column_or_null, pick_column
+from aerisk.sources.tables import column_or_null, pick_column, require_columns
 
 LEGACY_FIELDS = (
     "ID", "BIRTHDATE", "DEATHDATE", "SSN", "DRIVERS", "PASSPORT", "PREFIX", "FIRST", "LAST", "SUFFIX",
@@ -29,6 +31,20 @@ PATIENT_COLUMNS = (
 )
 
 
+MODERN_COLUMNS = ("Id", "BIRTHDATE", "GENDER", "RACE", "ETHNICITY", "CITY", "STATE", "ZIP", "LAT", "LON")
+
+
+def is_legacy(names: Iterable[str]) -> bool:
+    """Whether a table has the columns of the legacy export."""
+    return {name.upper() for name in names} == set(LEGACY_FIELDS)
+
+
+def check_layout(patients: DataFrame) -> None:
+    """Fail unless the table has all columns of the modern or of the legacy export."""
+    if pick_column(patients, "value", required=False) is None and not is_legacy(patients.columns):
+        require_columns(patients, MODERN_COLUMNS, "patients")
+
+
 def normalize_patients(raw: DataFrame, as_of: Column) -> DataFrame:
     """Modern rows: id, age at ``as_of``, demographics, word-cased city, numeric coordinates.
 

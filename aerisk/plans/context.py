@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerisk.functions.dates import date_literal, hour_bucket, ts_literal
 from aerisk.operators import alerts as alert_ops
+from aerisk.operators import baseline as baseline_ops
 from aerisk.operators import current as current_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import locations as location_ops
@@ -24,7 +25,7 @@ from aerisk.operators.reports import trailing_window
 from aerisk.operators.scoring import BROADCAST_ROWS, readings_with_patients, score_events
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import write_snapshot
-from aerisk.sources.tables import read_table
+from aerisk.sources.tables import read_table, require_columns
 
 DEFAULT_NOW = dt.datetime(2026, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_TODAY = dt.date(2026, 3, 31)
@@ -51,6 +52,25 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return self._memo(("raw", name), lambda: read_table(self.spark, self.root, name))
 
+    def layouts(self, name: str) -> list[DataFrame]:
+        """The table as it came, one frame for each set of columns."""
+        return [self.raw(name)]
+
+    def check_columns(self) -> None:
+        """Fail if a table, or any of its files, lacks a column that the feature build reads."""
+        for name, columns in feature_ops.REQUIRED_COLUMNS.items():
+            for layout in self.layouts(name):
+                require_columns(layout, columns, name)
+        for layout in self.layouts(self.patients):
+            patient_ops.check_layout(layout)
+
+    def baseline_people(self, today: Column) -> DataFrame:
+        """Input rows of the baseline from whichever patient layout the table has."""
+        raw = self.raw(self.patients)
+        if baseline_ops.detect_layout(raw) == "modern":
+            return baseline_ops.modern_baseline_patients(raw, today)
+        return baseline_ops.legacy_baseline_patients(patient_ops.read_legacy_patients(patient_ops.legacy_lines(raw)), today)
+
     @cached_property
     def as_of(self) -> dt.date | None:
         """The given reference date, else the latest encounter date (one scalar to the driver)."""

@@ -1,8 +1,9 @@
 """The scheduled refresh cycle as one batch job.
 
-Steps: load new score files, replace the feature table, rebuild the location
-dimension, raise alerts against the log as it stood before the cycle, append
-them under the cycle's id, build the digest and count the tables.
+Steps: load new score files, merge them into the table of current scores,
+replace the feature table, rebuild the location dimension, raise alerts against
+the log as it stood before the cycle, append them under the cycle's id, build
+the digest and count the tables.
 
 Each cycle writes its alerts to ``<alerts>/cycle=<id>``. A retry of the same
 cycle computes against the log without its own folder and overwrites that
@@ -23,7 +24,6 @@ from pyspark.sql import types as T
 
 from aerisk import schemas
 from aerisk.operators import alerts as alert_ops
-from aerisk.operators import current as current_ops
 from aerisk.operators import locations as location_ops
 from aerisk.operators import status as status_ops
 from aerisk.plans.context import DEFAULT_NOW, Tables
@@ -72,7 +72,7 @@ def refresh_cycle_run(wh: Warehouse, now: dt.datetime = DEFAULT_NOW, cycle_id: s
     features = wh.reload_features()
     write_snapshot(location_ops.dim_location(features), wh.wh_dim)
     before = read_alert_log(spark, wh.wh_alerts, exclude_cycle=cycle_id)
-    fresh = alert_ops.new_alerts(current_ops.current_scores(scores), features, before, now)
+    fresh = alert_ops.new_alerts(wh.merge_current(), features, before, now)
     target = f"{wh.wh_alerts}/cycle={cycle_id}"
     fresh.write.mode("overwrite").parquet(target)
     written = alert_ops.as_alert_log(spark.read.schema(schemas.ALERTS).parquet(target))

@@ -17,7 +17,7 @@ from aerisk.plans.context import DEFAULT_TODAY, Tables
 from aerisk.plans.duckdb_sql import FEATURE_CTES, slug_sql, with_ctes, years_sql
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import cohort_path, write_snapshot
-from aerisk.sources.tables import preview_table, require_columns
+from aerisk.sources.tables import preview_table
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +102,7 @@ def run_feature_build(tables: Tables, feature_path: str) -> FeatureBuild:
     raw records are processed once.
     """
     spark = tables.spark
-    for name in ("conditions", "encounters", "medications"):
-        require_columns(tables.raw(name), ("PATIENT",), name)
+    tables.check_columns()
     write_snapshot(tables.features(), feature_path)
     written = spark.read.parquet(feature_path)
     write_snapshot(feature_ops.respiratory_cohort(written), cohort_path(feature_path))
@@ -121,11 +120,7 @@ def build_patient_features(spark: SparkSession, root: str | Tables) -> DataFrame
 
 def baseline_people(tables: Tables, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Baseline input rows from whichever patient layout the export has."""
-    today_col = date_literal(today)
-    raw = tables.raw("patients")
-    if baseline_ops.detect_layout(raw) == "modern":
-        return baseline_ops.modern_baseline_patients(raw, today_col)
-    return baseline_ops.legacy_baseline_patients(patient_ops.read_legacy_patients(patient_ops.legacy_lines(raw)), today_col)
+    return tables.baseline_people(date_literal(today))
 
 
 def run_baseline_build(df: DataFrame, path: str) -> int:

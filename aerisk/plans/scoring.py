@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerisk import schemas
+from aerisk.functions.dates import utc_date
+from aerisk.operators import current as current_ops
 from aerisk.operators import events as event_ops
 from aerisk.operators.joins import checked_broadcast
 from aerisk.plans.context import Tables
@@ -14,7 +17,7 @@ from aerisk.plans.producer import normalize_observations
 from aerisk.plans.duckdb_sql import REPORT_CTES, SCORE_COLUMNS, SCORE_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import reload_table
-from aerisk.streaming.loader import load_new_files
+from aerisk.streaming.loader import load_new_files, merge_new_files
 from aerisk.streaming.publish import publish_events
 from aerisk.streaming.score_stream import SCORE_TABLE, read_event_stream, read_scores, stream_scores, write_score_stream
 
@@ -40,6 +43,23 @@ def scores_as_of(spark: SparkSession, root: str | Tables, hours: float = 24) ->
     return Tables.over(spark, root).scores_as_of(hours)
 
 
+def merge_current_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """Which patients' current scores each day's records changed, from a table that is kept from day to day.
+
+    The scores of each day (by broker time) are merged into the table in turn.
+    Only a town's newest events of a day can change it.
+    """
+    t, base = Tables.over(spark, root), scratch_dir(spark, "current-scores")
+    day = utc_date(F.col("kafka_timestamp"))
+    scores = t.scored(current_ops.latest_events(t.events(), day)).withColumn("cycle", day)
+    scores.repartition("cycle").write.partitionBy("cycle").parquet(f"{base}/scores")
+    scores = spark.read.schema(scores.schema).parquet(f"{base}/scores")
+    table = current_ops.current_score_table(spark, f"{base}/current", t.patient_rows)
+    for row in scores.select("cycle").distinct().orderBy("cycle").collect():
+        table.merge(scores.where(F.col("cycle").eqNullSafe(F.lit(row["cycle"]))), str(row["cycle"]))
+    return current_ops.score_changes(table).withColumn("merge", F.col("merge").try_cast("date")).withColumnRenamed("merge", "cycle")
+
+
 def current_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
     return Tables.over(spark, root).current_patients()
 
@@ -95,6 +115,8 @@ class Warehouse:
         self.stream_checkpoint = f"{self.base}/checkpoints/risk_scores"
         self.wh_scores = f"{self.base}/warehouse/respiratory_risk_scores"
         self.wh_scores_checkpoint = f"{self.base}/checkpoints/load_risk_scores"
+        self.wh_current = f"{self.base}/warehouse/current_scores"
+        self.wh_current_checkpoint = f"{self.base}/checkpoints/current_scores"
         self.wh_features = f"{self.base}/warehouse/patient_respiratory_features"
         self.wh_dim = f"{self.base}/warehouse/dim_location"
         self.wh_alerts = f"{self.base}/warehouse/respiratory_alerts"
@@ -114,6 +136,10 @@ class Warehouse:
         return load_new_files(self.spark, self.stream_scores, self.wh_scores, self.wh_scores_checkpoint,
                               SCORE_TABLE, SCORE_TABLE, partition_by=["event_date"])
 
+    def merge_current(self) -> DataFrame:
+        """The latest score of each patient, after merging the score files that came since the last call."""
+        return merge_new_files(self.stream_scores, current_ops.current_score_table(self.spark, self.wh_current, self.tables.patient_rows), self.wh_current_checkpoint)
+
     def reload_features(self) -> DataFrame:
         return reload_table(self.spark, self.features, self.wh_features, schemas.FEATURES)
 

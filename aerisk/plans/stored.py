@@ -46,7 +46,7 @@ class StoredTables(Tables):
         return self.scores().groupBy("patient_id").agg(F.count("*").alias("score_rows"))
 
     def current(self) -> DataFrame:
-        return current_ops.current_scores(self.scores())
+        return current_ops.current_score_table(self.spark, self.warehouse.wh_current).read()
 
     def scores_as_of(self, hours: float) -> DataFrame:
         return current_ops.scores_as_of(self.scores(), self.now - dt.timedelta(hours=hours))

@@ -29,29 +29,43 @@ def _header(spark: SparkSession, file: str) -> tuple[str, tuple[str, ...]]:
     return path.toString(), tuple(next(csv.reader([line.lstrip("\ufeff")]), ())) if line else ()
 
 
-def _layouts(spark: SparkSession, files: list[str]) -> list[DataFrame]:
-    """One table for each header among the files."""
+def _by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The paths of the files with each header; empty files are left out."""
     groups = defaultdict(list)
     with ThreadPoolExecutor(32) as pool:
         for path, names in pool.map(lambda file: _header(spark, file), files):
             groups[names].append(re.sub(r"([{}\[\]*?\\])", r"\\\1", path))
-    reader = spark.read.option("header", True).option("escape", '"')
-    return [reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(paths)
-            for names, paths in sorted(groups.items()) if names]
+    return {names: paths for names, paths in sorted(groups.items()) if names}
+
+
+def read_csv_files(spark: SparkSession, names: tuple[str, ...], paths: list[str], multi_line: bool = False) -> DataFrame:
+    """Files with the header ``names``. Values may hold line breaks with ``multi_line``; then one task reads a whole file."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    return reader.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(paths)
+
+
+def _layouts(spark: SparkSession, files: list[str]) -> list[DataFrame]:
+    """One table for each header among the files."""
+    return [read_csv_files(spark, names, paths) for names, paths in _by_header(spark, files).items()]
 
 
 def _joined(layouts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layouts)
 
 
-def csv_shard_layouts(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
-    """All of ``<root>/*/*/csv/<table>.csv``, files or folders of part files, as one text-typed table for each header."""
+def csv_shard_files(spark: SparkSession, root: str, table: str) -> dict[tuple[str, ...], list[str]]:
+    """The paths of all ``<root>/*/*/csv/<table>.csv``, files or folders of part files, by their header."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/*/csv/{table}.csv")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    layouts = _layouts(spark, spark.read.text(pattern.toString()).inputFiles()) if found else []
-    if not layouts:
+    files = _by_header(spark, spark.read.text(pattern.toString()).inputFiles()) if found else {}
+    if not files:
         raise FileNotFoundError(f"no {table}.csv with a header under {root}/*/*/csv")
-    return layouts
+    return files
+
+
+def csv_shard_layouts(spark: SparkSession, root: str, table: str, multi_line: bool = False) -> list[DataFrame]:
+    """The files of ``csv_shard_files`` as one text-typed table for each header."""
+    return [read_csv_files(spark, names, paths, multi_line) for names, paths in csv_shard_files(spark, root, table).items()]
 
 
 def read_csv_shards(spark: SparkSession, root: str, table: str) -> DataFrame:

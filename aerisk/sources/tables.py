@@ -39,8 +39,9 @@ def column_or_null(df: DataFrame, *names: str, dtype: str = "string") -> Column:
     return F.col(name) if name is not None else F.lit(None).cast(dtype)
 
 
-def require_columns(df: DataFrame, names: Sequence[str], what: str) -> None:
-    missing = [n for n in names if pick_column(df, n, required=False) is None]
+def require_columns(df: DataFrame, names: Sequence[str | tuple[str, ...]], what: str) -> None:
+    """Fail unless each column is there; of a tuple of names, one is enough."""
+    missing = [n for n in names if pick_column(df, *([n] if isinstance(n, str) else n), required=False) is None]
     if missing:
         raise MissingColumnError(f"{what} lacks required columns {missing}; found {df.columns}")
 

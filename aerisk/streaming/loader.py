@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from aerisk.sources.latest_table import LatestTable
 from aerisk.sources.tables import conform_by_name
 
 
@@ -28,3 +29,15 @@ def load_new_files(spark: SparkSession, src: str, dest: str, checkpoint: str, so
         writer = writer.partitionBy(*partition_by)
     writer.trigger(availableNow=True).start(dest).awaitTermination()
     return spark.read.schema(target_schema).parquet(dest)
+
+
+def merge_new_files(src: str, table: LatestTable, checkpoint: str) -> DataFrame:
+    """Merge every committed file of ``src`` not merged before into ``table``; return the table.
+
+    Each batch of files is one merge under the batch's number, so a batch that
+    is run again after a failure changes nothing. ``checkpoint`` belongs to the table.
+    """
+    stream = table.spark.readStream.schema(table.schema).parquet(src).writeStream
+    merge = stream.foreachBatch(lambda rows, batch: table.merge(rows, f"batch-{batch}"))
+    merge.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return table.read()

@@ -109,6 +109,14 @@ def test_normalize_observations(spark):
     assert other["event_time"] == p0 and other["temperature_c"] == 1.0
 
 
+def test_towns_that_share_an_id_give_one_event(spark):
+    at = dt.datetime(2026, 3, 8, 7, 30)
+    rows = [(1, "x_ma", 1, "weather", at, at, {"current": {"temperature_2m": 1.0}}), (2, "x_ma", 1, "air_quality", at, at, {"current": {"pm2_5": 1.0}})]
+    m = manifest(spark, [("x_ma", "X", "MA", "", 1), ("x_ma", "X.", "MA", "01000", 1)])
+    geo = spark.createDataFrame([("x_ma", 4.0, 5.0, None, "X")], schemas.GEOCODE)
+    assert [(r.city, r.zip) for r in obs.normalize_observations(payloads(spark, rows), m, geo).collect()] == [("X.", "01000")]
+
+
 def test_normalize_matches_brute_force(spark, data_dir):
     """Payload merging against a plain-Python restatement over the sample tables."""
     import os

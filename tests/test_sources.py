@@ -9,7 +9,7 @@ from aerisk import schemas
 from aerisk.operators.patients import LEGACY_FIELDS
 from aerisk.plans.context import Tables
 from aerisk.plans.exports import ExportTables
-from aerisk.plans.features import baseline_people
+from aerisk.plans.features import baseline_people, run_feature_build
 from aerisk.sources.csv import read_csv_shards, read_csv_tree
 from aerisk.sources.sinks import reload_table
 from aerisk.sources.tables import MissingColumnError, conform_by_name, pick_column
@@ -78,3 +78,20 @@ def test_exports_need_a_known_patient_layout(spark, tmp_path):
     write(f"{tmp_path}/a/1/csv/encounters.csv", "PATIENT,START\np1,2026-01-01\n")
     with pytest.raises(MissingColumnError):
         ExportTables(spark, str(tmp_path)).validated_patients()
+
+
+@pytest.mark.parametrize("table, column", [("conditions", "DESCRIPTION"), ("encounters", "REASONDESCRIPTION"), ("medications", "START"),
+                                           ("encounters", "PATIENT"), ("patients", "STATE"), ("patients", "BIRTHDATE")])
+@pytest.mark.parametrize("csv", [False, True])
+def test_a_missing_column_stops_the_feature_build(spark, data_dir, tmp_path, table, column, csv):
+    """One export file without the column is enough."""
+    for name in ("patients", "towns", "conditions", "encounters", "medications"):
+        whole = Tables(spark, os.path.join(data_dir, "sf0.001")).raw(name).limit(5)
+        faulty = whole.drop(column) if name == table else whole
+        if csv:
+            whole.write.option("header", True).csv(f"{tmp_path}/a/1/csv/{name}.csv")
+            faulty.write.option("header", True).csv(f"{tmp_path}/b/1/csv/{name}.csv")
+        else:
+            faulty.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(MissingColumnError):
+        run_feature_build((ExportTables if csv else Tables)(spark, str(tmp_path)), f"{tmp_path}/out")
