@@ -1,6 +1,7 @@
 """Secrets in texts: known forms by pattern, others by comparing two character Markov models.
 
-One model has learned from secrets, the other from ordinary words. A token is
+One model has learned from secrets, the other from ordinary words, numbers,
+dates and file names. A token is
 reported where the secrets' model explains its characters far better, without
 the ordinary words joined to it.
 """
@@ -46,6 +47,11 @@ BACKOFF = 20
 #: Labelled strings of each class that the models learn from.
 EXAMPLES = 20_000
 
+#: Matches whose places are worked out together, so that a text with very many takes no longer for each.
+SLICE = 100
+#: Random by nature, but an identifier and no secret.
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+
 SPAN = "struct<start:bigint,rank:int,end:bigint,value:string>"
 
 
@@ -62,8 +68,18 @@ def _found(text: Column, form: Form) -> Column:
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["value"].alias("value")).cast(SPAN)
         return F.struct(end.cast("bigint").alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    # the text after the last match has no match beside it
-    spans = F.aggregate(F.filter(pairs, lambda pair: pair["value"].isNotNull()), start, add, lambda state: state["spans"])
+    def moved(part: Column) -> Column:
+        return F.transform(part["spans"], lambda span: F.struct(
+            (part["at"] + span["start"]).alias("start"), span["rank"].alias("rank"), (part["at"] + span["end"]).alias("end"), span["value"].alias("value")).cast(SPAN))
+
+    def slices(pairs: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.size(pairs), F.lit(SLICE)), lambda at: F.aggregate(F.slice(pairs, at + 1, F.lit(SLICE)), start, add))
+        placed = F.aggregate(parts, F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<struct<at:bigint,spans:array<{SPAN}>>>").alias("parts")), lambda state, part: F.struct(
+            (state["at"] + part["at"]).alias("at"), F.array_append(state["parts"], F.struct(state["at"].alias("at"), part["spans"].alias("spans"))).alias("parts")), lambda state: state["parts"])
+        return F.flatten(F.transform(placed, moved))
+
+    # The text after the last match has no match beside it. As the element of an array, the pairs are found once and not for each slice.
+    spans = F.get(F.transform(F.array(F.filter(pairs, lambda pair: pair["value"].isNotNull())), slices), F.lit(0))
     if form.group:
         spans = F.filter(spans, lambda span: F.length(F.regexp_extract(span["value"], form.pattern, form.group)) >= form.least)
     return F.when(text.rlike(form.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
@@ -137,8 +153,17 @@ def random_strings(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count).select(F.explode(F.array(digest, base64, F.translate(base64, "+/", "-_"), F.translate(base64, "+/", ""))).alias("value"))
 
 
+def ordinary_numbers(spark: SparkSession, count: int) -> DataFrame:
+    """(value) of ``count`` numbers and as many times, in the forms that identifiers, file names and paths have them."""
+    number = F.pmod(F.xxhash64("id"), F.lit(10**16))
+    time = F.timestamp_seconds(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2 * 10**9)))
+    digits = F.lpad(number.cast("string"), 16, "0")
+    dates = [F.date_format(time, form) for form in ("yyyyMMddHHmmssSSS", "'IMG_'yyyyMMdd_HHmmss", "yyyy-MM-dd'T'HH-mm-ss", "yyyy/MM/dd/'report'", "'v'yyyy-MM-dd")]
+    return spark.range(count).select(F.explode(F.array(digits, F.concat(F.lit("978"), F.substring(digits, 1, 10)), F.concat(F.lit("order-"), digits), *dates)).alias("value"))
+
+
 def labelled_strings(found: DataFrame, docs: DataFrame, text: str, limit: int) -> DataFrame:
-    """About ``limit`` secrets found by form and twice as many random strings (label 1), and the words of about ``limit`` / 20 documents (label 0).
+    """About ``limit`` secrets found by form and twice as many random strings (label 1); numbers, times and the words of about ``limit`` / 20 documents (label 0).
 
     The forms find secrets of few alphabets, the random strings have all the usual ones.
     """
@@ -153,6 +178,7 @@ def labelled_strings(found: DataFrame, docs: DataFrame, text: str, limit: int) -
     some = docs.where(picked(F.substring(column(docs, text), 1, 200), min(1, limit / 20 / max(1, size["docs"]))))
     words = some.select(F.explode(F.regexp_extract_all(column(some, text), F.lit(r"\b[A-Za-z_-]{8,}\b"), F.lit(0))).alias("value"))
     secrets = secrets.union(random_strings(docs.sparkSession, limit // 2))
+    words = words.union(ordinary_numbers(docs.sparkSession, limit // 4))
     return secrets.select(F.lit(1).alias("label"), "value").union(words.select(F.lit(0).alias("label"), "value"))
 
 
@@ -163,7 +189,7 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None, *, doc_id: s
     Kinds are those of ``FORMS`` and "random" for parts of tokens that the Markov
     models single out; these never overlap the former. The models learn from
     ``strings`` (label, value), or else from up to ``limit`` secrets found by
-    form, random strings and plain words. A null or empty text has no secrets;
+    form, random strings, plain words, numbers and times. UUIDs are no secrets. A null or empty text has no secrets;
     repeated rows are searched each.
     """
     work = Workspace(docs.sparkSession, "secrets")
@@ -177,7 +203,8 @@ def find_secrets(docs: DataFrame, strings: DataFrame | None = None, *, doc_id: s
         return ~F.exists("known", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
     def secret_parts(token: Column) -> Column:
-        return F.transform(_stretches(token["value"], ratios, threshold), lambda part: F.struct(
+        judged = F.regexp_replace(token["value"], UUID, "-" * 36)
+        return F.transform(_stretches(judged, ratios, threshold), lambda part: F.struct(
             (token["start"] + part["begin"]).alias("start"), token["rank"].alias("rank"), (token["start"] + part["end"]).alias("end"),
             F.substring(token["value"], part["begin"] + 1, part["end"] - part["begin"]).alias("value")).cast(SPAN))
 
