@@ -1,7 +1,8 @@
 """URL filter: explicit rules first, then a host's reputation from labelled pages.
 
 The share of bad pages is shrunk from level to level: a suffix towards all
-pages, a registered domain towards its suffix, a host towards its domain. How
+pages, a registered domain towards its suffix, a host towards its domain, each
+without its own pages, so that a page counts once. How
 strongly is itself estimated from how much the shares of a level differ
 (empirical Bayes). A host is blocked once even the lower bound of its share is
 too high, so a few bad pages of a little-known host don't suffice.
@@ -79,29 +80,31 @@ def prior_strength(groups: DataFrame) -> float:
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame, work: Workspace, deviations: float = DEVIATIONS) -> DataFrame:
-    """(host, share, bound) for every host of ``hosts``: the posterior share of bad pages and its lower bound.
+    """(host, share, bound) for every host of either table: the posterior share of bad pages and its lower bound.
 
-    ``outcomes``: (host, bad), bad 1 or 0 for each labelled page. They are
-    counted once, into a table of ``work``.
+    ``outcomes``: (host, bad), bad 1 or 0 for each labelled page; those without
+    a host don't count. They are counted once, into a table of ``work``.
     """
-    counted = outcomes.where("host is not null and bad in (0, 1)").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
-    known = work.save(with_levels(hosts.select("host").distinct().join(counted, "host", "left").fillna(0, ["pages", "bad"])), "counts")
+    counted = outcomes.where("host != '' and bad in (0, 1)").groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+    known = work.save(with_levels(hosts.select("host").distinct().join(counted, "host", "full").fillna(0, ["pages", "bad"])), "counts")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
     domains = known.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     total = suffixes.agg(*sums).first()
-    mean = ((total["bad"] or 0) + 1) / ((total["pages"] or 0) + 2)
-
-    def shrunk(level: DataFrame, towards: Column | float, name: str) -> Column:
-        weight = prior_strength(level)
-        return ((F.col("bad") + weight * towards) / (F.col("pages") + weight)).alias(name)
-
-    suffixes = suffixes.select("suffix", shrunk(suffixes, F.lit(mean), "of_suffix"))
-    of_domains = domains.join(suffixes, "suffix").select("suffix", "domain", shrunk(domains, F.col("of_suffix"), "of_domain"))
-    weight = prior_strength(known)
-    share = (F.col("bad") + weight * F.col("of_domain")) / (F.col("pages") + weight)
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("pages") + weight + 1))
-    return known.join(of_domains, ["suffix", "domain"]).select("host", "pages", share.alias("share")).select("host", "share", (F.col("share") - deviations * deviation).alias("bound"))
+    of_host, of_domain, of_suffix = (prior_strength(level) for level in (known, domains, suffixes))
+
+    def shrunk(bad: Column, pages: Column, weight: float, towards: Column) -> Column:
+        return (bad + weight * towards) / (pages + weight)
+
+    others = (F.lit(total["bad"] or 0) - F.col("bad") + 1) / (F.lit(total["pages"] or 0) - F.col("pages") + 2)
+    suffixes = suffixes.select("suffix", F.col("pages").alias("s_pages"), F.col("bad").alias("s_bad"), others.alias("others"))
+    domains = domains.join(suffixes, "suffix").select(
+        "suffix", "domain", F.col("pages").alias("d_pages"), F.col("bad").alias("d_bad"),
+        shrunk(F.col("s_bad") - F.col("bad"), F.col("s_pages") - F.col("pages"), of_suffix, F.col("others")).alias("suffix_share"))
+    around = shrunk(F.col("d_bad") - F.col("bad"), F.col("d_pages") - F.col("pages"), of_domain, F.col("suffix_share"))
+    rated = known.join(domains, ["suffix", "domain"]).select("host", "pages", shrunk(F.col("bad"), F.col("pages"), of_host, around).alias("share"))
+    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("pages") + of_host + 1))
+    return rated.select("host", "share", (F.col("share") - deviations * deviation).alias("bound"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], *, page_id: str = "page_id", url: str = "url", bad_share: float = BAD_SHARE) -> DataFrame:
