@@ -3,14 +3,15 @@
 Only the longest window from each word on is counted, padded where a piece of
 text ends sooner. ROLLUP then sums these counts over ever shorter beginnings,
 which gives the frequency of every phrase without listing the phrases of each
-length. A window also ends before a word pair that is too rare to stand in any
-phrase, and rare words only count towards their language. A table of bits of
-fixed size says which words and pairs aren't rare, so most windows are short.
+length. A window also ends before two or three words that are together too rare
+to stand in any phrase, and rare words only count towards their language. A
+table of bits of fixed size says which words, pairs and triples aren't rare, so
+most windows are short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ LEAST = 100
 #: Phrases returned for each language.
 TOP = 2000
 UNKNOWN = "und"
+#: Bytes of text whose words are counted at once; each takes about 30 bytes of memory.
+BLOCK_BYTES = 1 << 20
 
 #: A phrase doesn't go on across these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -45,26 +48,39 @@ class Words:
         self.goes_on = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
         self.pairs = sequence_hashes(self.hashes, 2)
 
+    @property
+    def triples(self) -> np.ndarray:
+        return sequence_hashes(self.hashes, 3)
+
 
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
     """(language of each text, words) of the (text, lang, hash of lang) rows, block by block."""
     for batch in batches:
         hashes = batch.column(2).to_numpy().view(np.uint64)
-        for first, last, data, offsets in text_blocks(batch.column(0)):
+        for first, last, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
             yield batch.column(1).slice(first, last - first), Words(data, offsets, hashes[first:last])
 
 
 def frequent_hashes(texts: DataFrame, least: int) -> BitTable:
-    """The hashes of words and word pairs that occur ``least`` times or more in a language. Others that are found only add to the windows."""
+    """The hashes of words, pairs and triples that occur ``least`` times or more in a language. Others that are found only add to the windows."""
+
+    def often(hashes_of: Callable[[Words], list[np.ndarray]]) -> BitTable:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, words in word_blocks(batches):
+                for hashes in hashes_of(words):
+                    once, counts = np.unique(hashes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+        return bit_table(map_batches(texts, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "hash")
+
+    first = often(lambda words: [words.hashes, words.pairs[words.goes_on]])
+    known = texts.sparkSession.sparkContext.broadcast(first)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in word_blocks(batches):
-            for hashes in (words.hashes, words.pairs[words.goes_on]):
-                once, counts = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(counts)], ["hash", "n"])
+    def triples(words: Words) -> list[np.ndarray]:
+        pairs = words.goes_on & known.value.holds(words.pairs)
+        return [words.triples[pairs[1:] & pairs[:-1]]]
 
-    often = map_batches(texts, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return bit_table(often, "hash")
+    return first | often(triples)
 
 
 def longest_windows(words: Words, frequent: BitTable, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,11 +92,13 @@ def longest_windows(words: Words, frequent: BitTable, longest: int) -> tuple[np.
     """
     _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
     goes_on = words.goes_on & frequent.holds(words.pairs)
+    third = frequent.holds(words.triples)
     members = [np.stack([np.arange(len(first)), *[np.full(len(first), -1)] * (longest - 1)], 1)]
     window, known, at = word.copy(), len(first), np.arange(len(word))
     for size in range(2, longest + 1):
         at = at[at + size - 1 < len(word)]
         at = at[goes_on[at + size - 2]]
+        at = at[third[at + size - 3]] if size > 2 else at
         longer, of = np.unique(window[at] * len(first) + word[at + size - 1], return_inverse=True)
         rows = np.concatenate(members)[longer // max(1, len(first))]
         rows[:, size - 1] = longer % max(1, len(first))

@@ -59,8 +59,8 @@ def _word_bytes(separators: bytes) -> np.ndarray:
     return inside
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, row after the last, bytes, offsets) of consecutive rows; a null is an empty text."""
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, row after the last, bytes, offsets) of consecutive rows, about ``limit`` bytes at once; a null is an empty text."""
     column = column.fill_null("") if column.null_count else column
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
@@ -69,7 +69,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < rows:
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
         yield first, last, data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
 
@@ -173,6 +173,9 @@ class BitTable:
         self._words = words
         self._mask = np.uint64(64 * len(words) - 1)
 
+    def __or__(self, other: BitTable) -> BitTable:
+        return BitTable(self._words | other._words)
+
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes & self._mask
         return ((self._words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)
