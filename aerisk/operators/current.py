@@ -10,6 +10,7 @@ ordering puts NULL below any value, which is "descending, NULLs last".
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,14 @@ def current_scores(scores: DataFrame) -> DataFrame:
     return latest_per(scores.select(*schemas.SCORES.fieldNames()), "patient_id")
 
 
+def newest_events(events: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` events by time, broker time and id, and all that equal one of them in these."""
+    keys = [F.col(c).alias(f"_{c}") for c in ORDER_KEYS[:3]]
+    newest = events.select(*keys).orderBy(*[F.col(f"_{c}").desc_nulls_last() for c in ORDER_KEYS[:3]]).limit(count)
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ORDER_KEYS[:3]])
+    return events.join(F.broadcast(newest), same, "left_semi")
+
+
 def current_score_table(spark: SparkSession, path: str, patients: int = 0) -> LatestTable:
     """The table of current scores, kept between cycles, with a bucket for each half million ``patients``."""
     return LatestTable(spark, path, schemas.SCORES, "patient_id", ORDER_KEYS, buckets=1 + patients // 500_000)

@@ -207,13 +207,18 @@ def risk_velocity(current: DataFrame, earlier: DataFrame, limit: int = 15) -> Da
 
 
 def hourly_risk_trend(scores: DataFrame, now: dt.datetime, hours: float = 24) -> DataFrame:
-    """Distinct patients per (hour, level), from each patient's last row in each hour."""
+    """Distinct patients per (hour, level), from each patient's last row in each hour.
+
+    Where ``scores`` has a column ``people``, a row stands for that many patients.
+    """
+    grouped = [c for c in scores.columns if c == "people"]
     rows = trailing_window(scores, now, hours).select(
         hour_bucket(F.col("event_time")).alias("hour"), "patient_id", "event_time", "kafka_timestamp",
-        "event_id", "final_risk_score", "final_risk_level",
+        "event_id", "final_risk_score", "final_risk_level", *grouped,
     )
     last = latest_per(rows, ["hour", "patient_id"])
-    return last.groupBy("hour", "final_risk_level").agg(F.count("patient_id").alias("patients")).filter(
+    patients = F.sum("people") if grouped else F.count("patient_id")
+    return last.groupBy("hour", "final_risk_level").agg(patients.alias("patients")).filter(
         F.col("patients") > 0
     ).orderBy("hour", "final_risk_level")
 

@@ -19,7 +19,7 @@ Strategy:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerisk import schemas
@@ -112,6 +112,30 @@ def readings_with_patients(events: DataFrame, cohort: DataFrame) -> DataFrame:
     return events.join(people, "location_id")
 
 
+def with_score_class(cohort: DataFrame) -> DataFrame:
+    """The cohort's (score_class, patient_id) with what a score depends on.
+
+    Patients of a location who agree in that get the same scores and are one
+    class, a hundred or so for each location however many live there. A patient
+    with several rows is a class alone, since scores of all the rows count.
+    """
+    side = cohort_side(cohort)
+    alone = F.count("*").over(Window.partitionBy("patient_id")) > 1
+    shared = F.concat_ws("|", F.lit("class"), "_ehr", "_asthma", "_copd", "location_id")
+    name = F.when(alone, F.concat(F.lit("patient|"), F.coalesce("patient_id", F.lit("")))).otherwise(shared)
+    return side.select(
+        name.alias("score_class"), "patient_id", "location_id", F.col("_ehr").alias("ehr_risk_score"), F.col("_asthma").alias("has_asthma"),
+        F.col("_copd").alias("has_copd"), F.lit(0).alias("has_emphysema"), F.lit(0).alias("has_chronic_bronchitis"))
+
+
+def class_cohort(members: DataFrame) -> DataFrame:
+    """One row for each class and location of ``with_score_class``, to be scored in place of its patients.
+
+    The class stands in for the patient.
+    """
+    return members.select(F.col("score_class").alias("patient_id"), *members.columns[2:]).distinct()
+
+
 def score_rows(df: DataFrame) -> Column:
     """Aggregate: how many score rows ``df`` stands for, which holds score rows or readings with ``patients``."""
     return F.coalesce(F.sum("patients"), F.lit(0)) if "patients" in df.columns else F.count("*")

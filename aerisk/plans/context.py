@@ -8,6 +8,7 @@ passes another. Nothing here reads the wall clock.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from aerisk.operators import locations as location_ops
 from aerisk.operators import patients as patient_ops
 from aerisk.operators.events import decode_events
 from aerisk.operators.reports import trailing_window
-from aerisk.operators.scoring import BROADCAST_ROWS, readings_with_patients, score_events
+from aerisk.operators.scoring import BROADCAST_ROWS, class_cohort, readings_with_patients, score_events, with_score_class
 from aerisk.session import scratch_dir
 from aerisk.sources.sinks import write_snapshot
 from aerisk.sources.tables import read_table, require_columns
@@ -152,10 +153,34 @@ class Tables:
         return self._memo(("as_of", hours), lambda: current_ops.current_scores(
             self.scored(current_ops.latest_events(before))))
 
+    def _classes(self) -> DataFrame:
+        """The cohort by score class, written once, as reports read it to score the classes and again to name their patients."""
+        def stored() -> DataFrame:
+            path = scratch_dir(self.spark, "classes") + "/classes"
+            write_snapshot(with_score_class(self.cohort()), path)
+            return self.spark.read.parquet(path)
+
+        return self._memo("classes", stored)
+
+    def class_scores(self, events: DataFrame) -> DataFrame:
+        """Scores of the classes instead of the patients."""
+        return score_events(events, class_cohort(self._classes()), cohort_rows=self.patient_rows)
+
     def last_scores_of_hours(self) -> DataFrame:
-        """Scores of each location's last events in every hour of the last 24."""
+        """Scores of each location's last events in every hour of the last 24, by class, with the number of its ``people``."""
         recent = trailing_window(self.events(), self.now, 24)
-        return self.scored(current_ops.latest_events(recent, hour_bucket(F.col("event_time"))))
+        people = self._classes().groupBy(F.col("score_class").alias("patient_id")).agg(F.count_distinct("patient_id").alias("people"))
+        return self.class_scores(current_ops.latest_events(recent, hour_bucket(F.col("event_time")))).join(people, "patient_id")
+
+    def by_patient(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``report`` finds in each patient's scores, worked out once for all patients of a class."""
+        found = report(self.class_scores(self.events()))
+        members = self._classes().select(F.col("score_class").alias("_class"), "patient_id").distinct()
+        return members.join(found.withColumnRenamed("patient_id", "_class"), "_class").drop("_class")
+
+    def newest_scores(self, events: int) -> DataFrame:
+        """Scores of the newest ``events`` that reach anyone, ties included; each gives one row at least."""
+        return self.scored(current_ops.newest_events(self.readings().select(*self.events().columns), events))
 
     def current_patients(self) -> DataFrame:
         return self._memo("current_patients", lambda: current_ops.current_patients(self.current(), self.features()))

@@ -43,7 +43,7 @@ def exposure_ranking(spark: SparkSession, root: str | Tables, limit: int = 15) -
 
 
 def recent_events(spark: SparkSession, root: str | Tables, limit: int = 200) -> DataFrame:
-    return report_ops.recent_events(Tables.over(spark, root).scores(), limit)
+    return report_ops.recent_events(Tables.over(spark, root).newest_scores(limit), limit)
 
 
 def risk_distribution(spark: SparkSession, root: str | Tables) -> DataFrame:
@@ -79,7 +79,7 @@ def condition_level_matrix(spark: SparkSession, root: str | Tables) -> DataFrame
 
 def high_risk_episodes(spark: SparkSession, root: str | Tables) -> DataFrame:
     """How long patients stay at high risk: each unbroken run of high scores."""
-    return find_episodes(Tables.over(spark, root).scores())
+    return Tables.over(spark, root).by_patient(find_episodes)
 
 
 def scores_partitioned_reports(spark: SparkSession, root: str | Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,12 @@ class StoredTables(Tables):
     def scores_as_of(self, hours: float) -> DataFrame:
         return current_ops.scores_as_of(self.scores(), self.now - dt.timedelta(hours=hours))
 
+    def by_patient(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return report(self.scores())
+
+    def newest_scores(self, events: int) -> DataFrame:
+        return self.scores()
+
     def last_scores_of_hours(self) -> DataFrame:
         return trailing_window(self.scores(), self.now, 24)
 

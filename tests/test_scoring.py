@@ -130,3 +130,26 @@ def test_event_broadcast_strategy_agrees(spark):
     assert sorted(map(tuple, by_cohort.collect())) == sorted(map(tuple, by_events.collect()))
     plan = by_events._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
+
+
+def test_classes_stand_in_for_their_patients(spark):
+    """Patients who share scores are scored once; those with several rows on their own."""
+    import datetime as dt
+
+    from aerisk.operators.current import newest_events
+    from aerisk.operators.episodes import high_risk_episodes
+    from aerisk.schemas import DECODED_EVENT
+    from aerisk.operators.scoring import class_cohort, score_events, with_score_class
+
+    people = [(f"p{i}", "a", i % 3 * 12, i % 2, 0, 0, 0) for i in range(30)] + [("twice", "a", 25, 1, 1, 0, 0), ("twice", "b", 0, 0, 0, 0, 0), (None, "b", 25, 1, 0, 1, 0)]
+    cohort = spark.createDataFrame(people, "patient_id string, location_id string, ehr_risk_score long, has_asthma int, has_copd int, has_emphysema int, has_chronic_bronchitis int")
+    at = dt.datetime(2026, 3, 1)
+    rows = [{"event_id": str(i), "location_id": "ab"[i % 2], "event_time": at + dt.timedelta(hours=i), "kafka_timestamp": at, "aqi": [20, 180, 320][i % 3], "pm25": float(i * 9)} for i in range(12)]
+    events = spark.createDataFrame([tuple(r.get(f.name) for f in DECODED_EVENT.fields) for r in rows], DECODED_EVENT)
+    members = with_score_class(cohort)
+    assert class_cohort(members).count() == 6 + 2 + 1
+    found = high_risk_episodes(score_events(events, class_cohort(members), cohort_rows=9)).withColumnRenamed("patient_id", "score_class")
+    expanded = members.select("score_class", "patient_id").distinct().join(found, "score_class").drop("score_class")
+    want = high_risk_episodes(score_events(events, cohort, cohort_rows=33)).select(*expanded.columns)
+    assert sorted(map(repr, expanded.collect())) == sorted(map(repr, want.collect())) != []
+    assert newest_events(events.union(events), 3).count() == 4  # both copies of the last one
