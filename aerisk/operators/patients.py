@@ -125,6 +125,39 @@ def legacy_feature_patients(lines: DataFrame, towns: DataFrame, as_of: Column) -
     return validate_cities(normalize_legacy_patients(lines, as_of), towns)
 
 
+def with_listed_town(people: DataFrame, address: str, towns: DataFrame, state: str = "MA") -> DataFrame:
+    """Adds ``listed_town``: the longest town of the list that ends an address before its state, ZIP and country; else NULL.
+
+    Letter case doesn't matter, and something must stand before the town. There
+    is a join for each number of words that town names have, so no address is
+    compared with the whole list.
+    """
+    listed = towns.where(F.col("state") == state).groupBy(F.lower("city").alias("_name")).agg(F.min("city").alias("_listed"))
+    listed = listed.withColumn("_size", F.size(F.split("_name", " ")))
+    sizes = sorted((r["_size"] for r in listed.select("_size").distinct().collect()), reverse=True)
+    before = F.lower(F.regexp_extract(F.col(address), f"(?s)^(.*) {state} [0-9]{{5}} US$", 1))
+    found = people.withColumn("_words", F.split(before, " "))
+    for size in sizes:
+        names = checked_broadcast(listed.where(F.col("_size") == size).select(F.col("_name").alias(f"_name{size}"), F.col("_listed").alias(f"_listed{size}")))
+        ends = F.size("_words") - size  # words before the town
+        street = F.array_join(F.slice("_words", F.lit(1), F.greatest(ends, F.lit(0))), " ")
+        tail = F.when((ends > 0) & (street != ""), F.array_join(F.slice("_words", F.greatest(ends, F.lit(0)) + 1, F.lit(size)), " "))
+        found = found.withColumn("_tail", tail).join(names, F.col("_tail") == F.col(f"_name{size}"), "left").drop("_tail", f"_name{size}")
+    longest = F.coalesce(*[F.col(f"_listed{size}") for size in sizes], F.lit(None).cast("string"))
+    return found.withColumn("listed_town", longest).drop("_words", *[f"_listed{size}" for size in sizes])
+
+
+def recover_legacy_towns(lines: DataFrame, towns: DataFrame, state: str = "MA") -> DataFrame:
+    """Legacy patients whom the address pattern loses or puts in another town than the list of towns does."""
+    fields = legacy_csv_fields(lines).select(F.col("f1").alias("patient_id"), F.col("f17").alias("address"))
+    city, parsed_state, _ = parse_address(F.coalesce("address", F.lit("")), STRICT_ADDRESS)
+    parsed = with_listed_town(fields, "address", towns, state).where("listed_town is not null").withColumn(
+        "_parsed", F.when(parsed_state == state, word_case(city)))
+    valid = checked_broadcast(towns.where(F.col("state") == state).select(F.col("city").alias("old_city")).distinct())
+    joined = parsed.join(valid, F.col("_parsed") == F.col("old_city"), "left").where(~F.col("listed_town").eqNullSafe(F.col("old_city")))
+    return joined.select("patient_id", "address", "old_city", F.col("listed_town").alias("city"), location_id(F.col("listed_town"), F.lit(state)).alias("location_id"))
+
+
 def legacy_lines(raw: DataFrame) -> DataFrame:
     """Legacy rows as text lines (``value``), also where the export has split them into named columns."""
     if pick_column(raw, "value", required=False):

@@ -78,6 +78,12 @@ def legacy_feature_patients(spark: SparkSession, root: str | Tables) -> DataFram
     return patient_ops.legacy_feature_patients(t.raw("patient_lines"), t.raw("towns"), t.as_of_col)
 
 
+def recover_legacy_towns(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """Legacy patients for whom the list of towns gives another town than the address pattern, or one at all."""
+    t = Tables.over(spark, root)
+    return patient_ops.recover_legacy_towns(t.raw("patient_lines"), t.raw("towns"))
+
+
 def read_legacy_patients(spark: SparkSession, root: str | Tables) -> DataFrame:
     return patient_ops.read_legacy_patients(Tables.over(spark, root).raw("patient_lines"))
 
