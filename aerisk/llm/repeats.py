@@ -226,23 +226,20 @@ def repeated_spans(texts: DataFrame, size: Repeat, work: Workspace) -> DataFrame
     places = segment_places(texts, repeated_grams(texts, size), size)
     # copies of a text are one row from here on
     places = work.save(places.groupBy(*places.columns).agg(F.count("*").alias("copies")), "places")
-    kinds = places.groupBy("gram").agg(F.sum("copies").alias("count"), F.min("segment").alias("low"), F.max("segment").alias("high")).where("count > 1")
-    places = places.join(kinds, "gram")
-    alike = places.where("low = high").select("a", "b", "start", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))
-
+    # a gram may have a large part of all places, but few distinct segments
     place = F.struct("a", "b", "start", "strings", "left")
-    unlike = places.where("low != high").groupBy("gram", "segment").agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
-    unlike = work.save(unlike.select("gram", "segment", "copies", "place.*"), "unlike")
-    found = work.save(cut_out(texts, unlike, size), "segments")
-    crowded = unlike.groupBy("gram").count().where(F.col("count") > size.together).select("gram")
+    distinct = places.groupBy("gram", "segment").agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
+    kinds = distinct.groupBy("gram").agg(F.sum("copies").alias("count"), F.count("*").alias("segments")).where("count > 1")
+    known = work.save(distinct.join(kinds, "gram").select("gram", "segment", "copies", "segments", "place.*"), "known")
+
+    found = work.save(cut_out(texts, known.where("segments > 1"), size), "segments")
+    crowded = known.where(F.col("segments") > size.together).select("gram").distinct()
     runs = merged_runs(found.join(crowded, "gram", "left_anti"), size).union(counted_runs(found.join(crowded, "gram", "left_semi"), size))
-    whole = unlike.where("copies > 1").select("gram", "segment", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))
-    partly = runs.join(unlike.where("copies > 1"), ["gram", "segment"], "left_anti")
-    runs = work.save(whole.union(partly), "runs")
-    again = places.where("low != high").join(runs, ["gram", "segment"]).select("a", "b", "start", "first", "last")
+    copied = known.where("copies > 1").select("gram", "segment", F.lit(0).alias("first"), (F.col("strings") - 1).alias("last"))
+    runs = work.save(copied.union(runs.join(copied, ["gram", "segment"], "left_anti")), "runs")
 
     span = F.shiftleft(F.col("start") + F.col("first"), 32) + F.col("start") + F.col("last") + size.length
-    return alike.union(again).groupBy("a", "b").agg(F.collect_set(span).alias("spans"))
+    return places.join(runs, ["gram", "segment"]).groupBy("a", "b").agg(F.collect_set(span).alias("spans"))
 
 
 ADDED = T.StructType([
