@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,30 +23,12 @@ def upper_text(col: str | Column) -> Column:
     return F.upper(F.coalesce(c, F.lit("")))
 
 
-def matches_any(text: Column, terms: Iterable[str] = (), words: Iterable[str] = ()) -> Column:
-    """True when ``text`` contains any term, or any whole word of ``words``."""
-    tests = [text.contains(t) for t in terms]
-    tests += [text.rlike(r"\b" + w + r"\b") for w in words]
-    if not tests:
-        return F.lit(False)
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
-
-
-def keyword_hit(rule: KeywordFlag, upper_col: Column | None = None) -> Column:
-    """Boolean test of one keyword rule against its (upper-cased) column."""
-    text = upper_col if upper_col is not None else upper_text(rule.column)
-    return matches_any(text, rule.terms, rule.words)
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def keyword_hit_sql(rule: KeywordFlag, column: str) -> str:
-    """The same test as :func:`keyword_hit` as one SQL expression over an upper-cased column.
+    """Whether an upper-cased column contains any term, or any whole word, of a rule, as one SQL expression.
 
     Built as text so a rule with many terms is a single expression for the
     planner rather than one client call per term.

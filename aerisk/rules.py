@@ -194,15 +194,3 @@ SEVERITY_PHRASES: dict[str, str] = {
     "medium": "is elevated",
     "low": "is within normal range",
 }
-
-
-@dataclass(frozen=True)
-class Windows:
-    """Report windows in hours or minutes."""
-
-    lookback_days: int = 90
-    report_hours: int = 24
-    velocity_hours: int = 6
-    cooldown_hours: int = 24
-    digest_minutes: int = 15
-    trend_days: int = 7

@@ -86,12 +86,6 @@ def write_score_stream(scores: DataFrame, path: str, checkpoint: str, available_
     return writer.start(path)
 
 
-def run_stream(query: StreamingQuery, available_now: bool = False) -> StreamingQuery:
-    """Block until a drain-and-stop query ends, or forever for a continuous one."""
-    query.awaitTermination()
-    return query
-
-
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The score table through its root, so only committed files are read."""
     return spark.read.schema(SCORE_TABLE).parquet(path)
