@@ -1,7 +1,6 @@
 """Shares of bad pages against the same formulas over plain lists."""
 
 import random
-from collections import Counter
 
 import pytest
 
