@@ -3,6 +3,7 @@
     python -m aerisk build-features --root DATA --out FEATURES
     python -m aerisk build-baseline --root DATA --out BASELINE
     python -m aerisk build-manifest --features FEATURES --out MANIFEST
+    python -m aerisk publish-events --root DATA --manifest MANIFEST --geocodes GEOCODES (--bootstrap SERVERS | --out DIR | --dry-run)
     python -m aerisk score-stream --records RECORDS_DIR --cohort FEATURES_cohort --out SCORES --checkpoint CHK
     python -m aerisk refresh-cycle --root DATA --base BASE [--cycle-id ID]
 
@@ -51,6 +52,18 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("build-manifest")
     p.add_argument("--features", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("publish-events")
+    p.add_argument("--root", required=True, help="folder with the landed provider and geocoder responses")
+    p.add_argument("--manifest", required=True, help="location manifest (build-manifest)")
+    p.add_argument("--geocodes", required=True, help="folder of the kept geocodes, extended by new locations")
+    p.add_argument("--geocode-cache", default=None, help="JSON cache from which new kept geocodes start")
+    p.add_argument("--min-patients", type=int, default=1, help="fewest patients of a location")
+    p.add_argument("--first-poll", type=int, default=None, help="leave out responses to earlier polls")
+    p.add_argument("--topic", default="environment_raw")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    target.add_argument("--out", help="folder for broker-shaped records, instead of a broker")
+    target.add_argument("--dry-run", action="store_true", help="show some records and publish none")
     p = sub.add_parser("score-stream")
     p.add_argument("--records", help="folder of landed broker records")
     p.add_argument("--records-glob", default=None, help="file-name pattern of the record files in that folder")
@@ -96,6 +109,20 @@ def main(argv: list[str] | None = None) -> None:
         manifest = location_manifest(spark.read.parquet(args.features))
         write_manifest(manifest, args.out)
         print(spark.read.option("header", True).csv(args.out).count(), "locations")
+    elif args.command == "publish-events":
+        from aerisk.plans.context import Tables
+        from aerisk.plans.producer import publish_responses
+        from aerisk.sources.geocodes import geocode_table, read_geocodes
+        from aerisk.sources.manifest import read_manifest
+
+        geocodes = geocode_table(spark, args.geocodes)
+        if not geocodes.versions():
+            geocodes.merge(read_geocodes(spark, args.geocode_cache), "cache")
+        records = publish_responses(
+            Tables(spark, args.root), read_manifest(spark, args.manifest, args.min_patients), geocodes, args.first_poll, topic=args.topic,
+            kafka_options={"kafka.bootstrap.servers": args.bootstrap} if args.bootstrap else None, path=args.out, dry_run=args.dry_run)
+        if args.dry_run:
+            records.selectExpr("cast(key as string) as key", "cast(value as string) as value").show(truncate=False)
     elif args.command == "score-stream":
         from aerisk.plans.scoring import load_cohort
         from aerisk.streaming.score_stream import read_event_stream, stream_scores, write_score_stream

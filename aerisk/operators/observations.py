@@ -67,10 +67,14 @@ def pick_geocode(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def new_geocodes(cached: DataFrame, manifest: DataFrame, responses: DataFrame) -> DataFrame:
+    """Geocodes of the manifest's locations that have no cached entry yet, not even an empty one."""
+    return pick_geocode(manifest.join(cached.select("location_id"), "location_id", "left_anti"), responses)
+
+
 def refresh_geocodes(cached: DataFrame, manifest: DataFrame, responses: DataFrame) -> DataFrame:
     """Cached entries unchanged, plus resolved misses among manifest locations."""
-    misses = manifest.join(cached.select("location_id"), "location_id", "left_anti")
-    return cached.select(*schemas.GEOCODE.fieldNames()).unionByName(pick_geocode(misses, responses))
+    return cached.select(*schemas.GEOCODE.fieldNames()).unionByName(new_geocodes(cached, manifest, responses))
 
 
 def _payload(payloads: DataFrame, api: str, body_schema) -> DataFrame:

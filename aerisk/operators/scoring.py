@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from aerisk import schemas
 from aerisk.functions import scoring
+from aerisk.functions.dates import utc_date
 from aerisk.operators.events import with_weather_scores
 from aerisk.operators.joins import checked_broadcast
 from aerisk.rules import FinalWeights
@@ -62,16 +63,23 @@ def _finish(joined: DataFrame, w: FinalWeights) -> DataFrame:
     ).select(*schemas.SCORES.fieldNames())
 
 
-def spread_events(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread_events(events: DataFrame, partitions: int | None = None, by_date: bool = False) -> DataFrame:
     """Hash-spread events over ``partitions`` tasks (default: the session's shuffle partitions).
 
     Events arrive in few partitions (a broker topic may have three), but
     each one multiplies into as many rows as its town has patients, so the
     fan-out should not inherit the source's parallelism. The shuffle moves only
     event rows; hashing on the event's identity keeps it deterministic on retry.
+
+    With ``by_date`` a task gets events of one date or of a few in a row, for
+    tables that are written by date: tasks and dates then add up to the number
+    of files instead of multiplying. Events of one date still spread evenly.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return events.repartition(n, "event_id", "kafka_timestamp", "location_id")
+    identity = ["event_id", "kafka_timestamp", "location_id"]
+    if by_date:
+        return events.repartitionByRange(n, utc_date(F.col("event_time")), F.xxhash64(*identity))
+    return events.repartition(n, *identity)
 
 
 def score_events(
@@ -83,6 +91,7 @@ def score_events(
     w: FinalWeights = FinalWeights(),
     partitions: int | None = None,
     event_rows: int | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """Score rows: one per (decoded event, cohort row) with equal ``location_id``.
 
@@ -91,14 +100,15 @@ def score_events(
     ``event_rows`` a known upper bound of the events (a micro-batch's rate
     limit). Events within ``EVENT_BROADCAST_ROWS`` are broadcast; else the
     cohort is broadcast when within ``broadcast_rows``; otherwise the salted
-    shuffle join is used.
+    shuffle join is used. ``by_date`` keeps the events of a date together when
+    the cohort is broadcast, see ``spread_events``.
     """
     ev = _event_side(events)
     side = cohort_side(cohort)
     if event_rows is not None and event_rows <= EVENT_BROADCAST_ROWS:
         return _finish(F.broadcast(ev).join(side, "location_id"), w)
     if cohort_rows is not None and cohort_rows <= broadcast_rows:
-        return _finish(spread_events(ev, partitions).join(F.broadcast(side), "location_id"), w)
+        return _finish(spread_events(ev, partitions, by_date).join(F.broadcast(side), "location_id"), w)
     return _finish(salted_join(ev, side, bucket_rows), w)
 
 

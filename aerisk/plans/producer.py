@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerisk.operators import events as event_ops
 from aerisk.operators import locations as location_ops
@@ -11,7 +14,8 @@ from aerisk.plans.context import Tables
 from aerisk.plans.duckdb_sql import REPORT_CTES, with_ctes
 from aerisk.session import scratch_dir
 from aerisk.sources import manifest as manifest_src
-from aerisk.sources.geocodes import geocodes_from_json, write_geocodes
+from aerisk.sources.geocodes import geocode_table, geocodes_from_json
+from aerisk.sources.latest_table import LatestTable
 from aerisk.streaming import publish
 
 
@@ -48,12 +52,30 @@ def _refreshed(t: Tables, manifest: DataFrame) -> DataFrame:
 
 
 def refresh_geocodes(spark: SparkSession, root: str | Tables) -> DataFrame:
-    """The refreshed cache, persisted as one JSON object and returned."""
+    """The kept geocodes after a start from the cache and an extension by the manifest's new locations."""
     t = Tables.over(spark, root)
-    refreshed = _refreshed(t, _manifest(t))
-    path = scratch_dir(spark, "geocodes") + "/geocode_cache"
-    write_geocodes(refreshed, path)
-    return geocodes_from_json(spark.read.option("wholetext", True).text(path))
+    table = geocode_table(spark, scratch_dir(spark, "geocodes") + "/geocodes")
+    table.merge(geocodes_from_json(t.raw("geocode_cache")), "cache")
+    return extend_geocodes(table, _manifest(t), t.raw("geocode_responses"), "responses")
+
+
+def extend_geocodes(table: LatestTable, manifest: DataFrame, responses: DataFrame, merge_id: str) -> DataFrame:
+    """Add the manifest's locations that the table lacks and the geocoder knows; return the table."""
+    table.merge(obs.new_geocodes(table.read(), manifest, responses), merge_id)
+    return table.read()
+
+
+def publish_responses(t: Tables, manifest: DataFrame, geocodes: LatestTable, first_poll: int | None = None, **target) -> DataFrame:
+    """Merge landed provider responses to events, from ``first_poll`` on, and publish them; returns the records.
+
+    Geocodes that are missing are added to the kept table first. ``target``
+    goes to ``aerisk.streaming.publish.publish_events``.
+    """
+    known = extend_geocodes(geocodes, manifest, t.raw("geocode_responses"), uuid.uuid4().hex)
+    payloads = t.raw("provider_payloads")
+    if first_poll is not None:
+        payloads = payloads.where(F.col("poll") >= first_poll)
+    return publish.publish_events(event_ops.encode_events(obs.normalize_observations(payloads, manifest, known)), **target)
 
 
 def normalize_observations(spark: SparkSession, root: str | Tables) -> DataFrame:

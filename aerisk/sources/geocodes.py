@@ -1,4 +1,4 @@
-"""The geocode cache: one JSON object keyed by location id, read as a table."""
+"""Geocodes of locations: kept as a table, which may start from a cache in one JSON object keyed by location id."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerisk import schemas
+from aerisk.sources.latest_table import LatestTable
 
 CACHE_MAP = T.MapType(T.StringType(), schemas.GEOCODE_ENTRY)
 
@@ -28,12 +29,9 @@ def read_geocodes(spark: SparkSession, path: str | None) -> DataFrame:
     return geocodes_from_json(text)
 
 
-def write_geocodes(geocodes: DataFrame, path: str) -> None:
-    """Persist the cache as one JSON object keyed by location id."""
-    entry = F.struct("latitude", "longitude", "timezone", "resolved_name")
-    obj = geocodes.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("location_id", entry))),
-                                 {"ignoreNullFields": "false"}).alias("value"))
-    obj.coalesce(1).write.mode("overwrite").text(path)
+def geocode_table(spark: SparkSession, path: str) -> LatestTable:
+    """The kept geocodes, one row for each location; a merge of new ones writes only the buckets they fall into."""
+    return LatestTable(spark, path, schemas.GEOCODE, "location_id", ())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -62,7 +62,7 @@ def stream_scores(records: DataFrame, cohort: DataFrame, cohort_rows: int | None
     events are broadcast and the cached cohort is probed in place.
     """
     return score_events(decode_events(records), cohort, cohort_rows=cohort_rows, broadcast_rows=broadcast_rows,
-                        event_rows=max_events_per_batch)
+                        event_rows=max_events_per_batch, by_date=True)
 
 
 def with_event_date(scores: DataFrame) -> DataFrame:

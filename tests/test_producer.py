@@ -7,7 +7,8 @@ import pytest
 
 from aerisk import schemas
 from aerisk.operators import observations as obs
-from aerisk.sources.geocodes import geocodes_from_json
+from aerisk.plans.producer import extend_geocodes
+from aerisk.sources.geocodes import geocode_table, geocodes_from_json, read_geocodes
 from aerisk.sources.manifest import EmptyManifestError, read_manifest, write_manifest
 
 
@@ -197,3 +198,20 @@ def test_encode_decode_round_trip_on_sample(spark, data_dir):
     records = encode_events(events).withColumn("timestamp", F.lit(None).cast("timestamp"))
     back = decode_events(records).drop("kafka_timestamp")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
+
+
+def test_kept_geocodes_gain_new_locations_only(spark, tmp_path):
+    candidate = {"results": [{"name": "found", "latitude": 1.0, "longitude": 2.0, "timezone": "UTC", "postcodes": []}]}
+    answers = spark.createDataFrame(
+        [(i, loc, dt.datetime(2026, 3, 1), json.dumps(candidate)) for i, loc in enumerate(["a_ma", "b_ma", "c_ma"])],
+        "request_id long, location_id string, fetched_at timestamp, body string")
+    (tmp_path / "cache.json").write_text(json.dumps({"a_ma": {"latitude": 9.0, "longitude": 9.0, "timezone": "X", "resolved_name": "cached"}, "z_ma": None}))
+    table = geocode_table(spark, str(tmp_path / "geocodes"))
+    table.merge(read_geocodes(spark, str(tmp_path / "cache.json")), "cache")
+    towns = [("a_ma", "A", "MA", "", 1), ("b_ma", "B", "MA", "", 1)]
+    for merge_id in ("first", "first", "again"):
+        got = {r["location_id"]: r["resolved_name"] for r in extend_geocodes(table, manifest(spark, towns), answers, merge_id).collect()}
+        assert got == {"a_ma": "cached", "b_ma": "found", "z_ma": None}
+    got = extend_geocodes(table, manifest(spark, [*towns, ("c_ma", "C", "MA", "", 1)]), answers, "more")
+    assert got.count() == 4
+    assert [r["location_id"] for r in table.changes().where("merge = 'more'").collect()] == ["c_ma"]

@@ -3,9 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from aerisk import schemas
 from aerisk.operators.events import decode_events
-from aerisk.operators.scoring import score_events
+from aerisk.operators.scoring import score_events, spread_events
 from aerisk.plans.scoring import run_score_stream
 from aerisk.streaming.loader import load_new_files
 from aerisk.streaming.score_stream import SCORE_TABLE, read_scores
@@ -61,3 +63,15 @@ def test_stream_equals_batch_and_restart(spark, tmp_path):
     again = load_new_files(spark, sink, target, tchk, SCORE_TABLE, schemas.SCORES)
     assert again.count() == 5
     assert set(again.columns) == set(schemas.SCORES.fieldNames())
+
+
+def test_a_task_writes_few_dates(spark):
+    """Tasks and dates add up to the number of files; the events of one date still spread over all tasks."""
+    hours = spark.range(0, 24 * 30).selectExpr(
+        "concat('e', id) as event_id", "timestamp'2026-03-01' + make_interval(0, 0, 0, 0, cast(id as int)) as event_time",
+        "timestamp'2026-03-31' as kafka_timestamp", "concat('town', id % 7) as location_id")
+    written = spread_events(hours, 8, by_date=True).selectExpr("spark_partition_id() as task", "date(event_time) as day").distinct()
+    assert 30 <= written.count() <= 30 + 8
+    one_date = spread_events(hours.selectExpr("event_id", "timestamp'2026-03-01' as event_time", "kafka_timestamp", "location_id"), 8, by_date=True)
+    sizes = [r["count"] for r in one_date.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3 * 720 / 8
