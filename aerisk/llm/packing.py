@@ -29,8 +29,8 @@ CUT_DOCUMENT, CUT_SENTENCE = 8, 32
 SENTENCE_STEP = 64
 #: Sequences that are laid out together; the last few are laid out again with what follows.
 STRETCH, AGAIN = 64, 4
-#: Distinct text pieces whose tokens a worker remembers.
-REMEMBERED = 1_000_000
+#: Distinct text pieces whose tokens a worker remembers, and bytes of text that it tokenizes at once.
+REMEMBERED, TEXT_BYTES = 250_000, 1 << 21
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -224,7 +224,7 @@ def pack(docs: DataFrame, tokenizer: str, *, end_id: int, size: int = 4096, doc_
         tokens = piece_tokens(definition.value)
         layout = Layout(size, TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for first, last, data, offsets in text_blocks(batch.column(1)):
+            for first, last, data, offsets in text_blocks(batch.column(1), TEXT_BYTES):
                 starts, ends, bounds = token_pieces(data, offsets)
                 ids, count = tokens.encode(data, starts, ends)
                 place = np.append(0, np.cumsum(count))
