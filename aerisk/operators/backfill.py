@@ -59,23 +59,28 @@ def replacing_events(events: DataFrame, schedule: Schedule) -> DataFrame:
     return _replacing(latest_events(seen, F.col("cycle")), "location_id", ORDER_KEYS[:3]).drop("cycle")
 
 
-def backfill_alerts(scores: DataFrame, features: DataFrame, alert_log: DataFrame, schedule: Schedule) -> DataFrame:
+def backfill_alerts(scores: DataFrame, members: DataFrame, features: DataFrame, alert_log: DataFrame, schedule: Schedule) -> DataFrame:
     """All alerts of the schedule's cycles, given the scores of ``replacing_events`` and the log before its start.
 
     Each cycle alerts patients whose current score is high and who had no
-    alert within the cooldown. Repeated feature rows give repeated alerts, as
-    in a single cycle.
+    alert within the cooldown. Scores are those of classes of patients who
+    always score alike, and ``members`` names the patients of each. Members who
+    are free to be alerted from the same cycle on get the same alerts, so these
+    are found once and then given to every one of them. Repeated feature rows
+    give repeated alerts, as in a single cycle.
     """
-    known = scores.where("patient_id is not null").withColumn("cycle", schedule.first_seen(F.col("kafka_timestamp")))
-    current = _replacing(latest_per(known, ["patient_id", "cycle"]), "patient_id", ORDER_KEYS)
-    following = F.lead("cycle").over(Window.partitionBy("patient_id").orderBy("cycle"))
+    known = scores.withColumnRenamed("patient_id", "score_class").withColumn("cycle", schedule.first_seen(F.col("kafka_timestamp")))
+    current = _replacing(latest_per(known.repartition("score_class"), ["score_class", "cycle"]), "score_class", ORDER_KEYS)
+    following = F.lead("cycle").over(Window.partitionBy("score_class").orderBy("cycle"))
     current = current.withColumn("until", F.coalesce(following - 1, F.lit(schedule.last).cast("long")))
     row = ("cycle", "until", "event_time", "location_id", "final_risk_score", "weather_risk_score", "aqi", "pm25", "ozone")
-    high = current.where("final_risk_level = 'high'").groupBy("patient_id").agg(F.array_sort(F.collect_list(F.struct(*row))).alias("high"))
+    high = current.where("final_risk_level = 'high'").groupBy("score_class").agg(F.array_sort(F.collect_list(F.struct(*row))).alias("high"))
 
     alerted = alert_log.where(F.col("alert_time") < ts_literal(schedule.start)).groupBy("patient_id").agg(F.max("alert_time").alias("latest"))
     free = F.floor(schedule.cycles_after_start(F.col("latest") + schedule.cooldown)) + 1
-    high = high.join(alerted, "patient_id", "left").withColumn("free", F.greatest(F.lit(0), free).cast("long"))
+    people = members.select("score_class", "patient_id").distinct().join(alerted, "patient_id", "left")
+    people = people.select("score_class", "patient_id", F.greatest(F.lit(0), free).cast("long").alias("free"))
+    high = high.join(people.select("score_class", "free").distinct(), "score_class")
 
     def alert(cycles: Column, span: Column) -> Column:
         next_free = F.coalesce(F.get(cycles, F.size(cycles) - 1) + schedule.pause, F.col("free"))
@@ -83,8 +88,8 @@ def backfill_alerts(scores: DataFrame, features: DataFrame, alert_log: DataFrame
         return F.when(first <= span["until"], F.concat(cycles, F.sequence(first, span["until"], F.lit(schedule.pause).cast("long")))).otherwise(cycles)
 
     alerts = high.withColumn("alerts", F.aggregate("high", F.array().cast("array<bigint>"), alert))
-    alerts = alerts.select("patient_id", "alerts", F.inline("high")).select(
+    alerts = alerts.select("score_class", "free", "alerts", F.inline("high")).select(
         "*", F.explode(F.filter("alerts", lambda cycle: cycle.between(F.col("cycle"), F.col("until")))).alias("at"))
     alerts = alerts.withColumn("alert_time", ts_literal(schedule.start) + F.col("at") * F.lit(schedule.step))
-    people = features.select("patient_id", "ehr_risk_score", "age", "has_asthma", "has_copd", "uses_oxygen")
-    return as_alert_log(alerts.join(people, "patient_id"))
+    people = people.join(features.select("patient_id", "ehr_risk_score", "age", "has_asthma", "has_copd", "uses_oxygen"), "patient_id")
+    return as_alert_log(people.join(alerts, ["score_class", "free"]))

@@ -32,8 +32,8 @@ def append_alerts(spark: SparkSession, root: str | Tables) -> DataFrame:
 def rebuild_alert_log(t: Tables, schedule: Schedule, path: str) -> DataFrame:
     """Write the log with the schedule's alerts in place of those since its start; returns the written log."""
     before = t.raw("alert_log").where(F.col("alert_time") < ts_literal(schedule.start))
-    scores = t.scored(replacing_events(t.events(), schedule))
-    write_snapshot(alert_ops.append_alerts(before, find_missed(scores, t.features(), before, schedule)), path)
+    scores = t.class_scores(replacing_events(t.events(), schedule))
+    write_snapshot(alert_ops.append_alerts(before, find_missed(scores, t.classes(), t.features(), before, schedule)), path)
     return t.spark.read.parquet(path)
 
 

@@ -153,7 +153,7 @@ class Tables:
         return self._memo(("as_of", hours), lambda: current_ops.current_scores(
             self.scored(current_ops.latest_events(before))))
 
-    def _classes(self) -> DataFrame:
+    def classes(self) -> DataFrame:
         """The cohort by score class, written once, as reports read it to score the classes and again to name their patients."""
         def stored() -> DataFrame:
             path = scratch_dir(self.spark, "classes") + "/classes"
@@ -164,18 +164,18 @@ class Tables:
 
     def class_scores(self, events: DataFrame) -> DataFrame:
         """Scores of the classes instead of the patients."""
-        return score_events(events, class_cohort(self._classes()), cohort_rows=self.patient_rows)
+        return score_events(events, class_cohort(self.classes()), cohort_rows=self.patient_rows)
 
     def last_scores_of_hours(self) -> DataFrame:
         """Scores of each location's last events in every hour of the last 24, by class, with the number of its ``people``."""
         recent = trailing_window(self.events(), self.now, 24)
-        people = self._classes().groupBy(F.col("score_class").alias("patient_id")).agg(F.count_distinct("patient_id").alias("people"))
+        people = self.classes().groupBy(F.col("score_class").alias("patient_id")).agg(F.count_distinct("patient_id").alias("people"))
         return self.class_scores(current_ops.latest_events(recent, hour_bucket(F.col("event_time")))).join(people, "patient_id")
 
     def by_patient(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """What ``report`` finds in each patient's scores, worked out once for all patients of a class."""
         found = report(self.class_scores(self.events()))
-        members = self._classes().select(F.col("score_class").alias("_class"), "patient_id").distinct()
+        members = self.classes().select(F.col("score_class").alias("_class"), "patient_id").distinct()
         return members.join(found.withColumnRenamed("patient_id", "_class"), "_class").drop("_class")
 
     def newest_scores(self, events: int) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from aerisk import schemas
+from aerisk.operators.backfill import Schedule, backfill_alerts
 from aerisk.operators.current import ORDER_KEYS
 from aerisk.plans.alerts import MARCH, rebuild_alert_log
 from aerisk.plans.context import Tables
@@ -56,3 +57,18 @@ def test_backfill_equals_every_cycle(spark, data_dir, tmp_path):
 
 def test_a_patient_who_stays_high_is_alerted_after_each_cooldown():
     assert MARCH.pause * MARCH.step == dt.timedelta(hours=24, minutes=10)
+
+
+def test_patients_who_score_alike_are_settled_together(spark):
+    """One score row stands for three made-up patients; one of them had an alert an hour before the period."""
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schedule = Schedule(start, start + dt.timedelta(hours=24))
+    scores = spark.createDataFrame([{
+        "patient_id": "alike", "location_id": "a_ma", "event_id": "e", "event_time": start, "kafka_timestamp": start,
+        "final_risk_score": 20.0, "final_risk_level": "high", "weather_risk_score": 9}], schemas.SCORES)
+    members = spark.createDataFrame([("alike", p) for p in ("p1", "p2", "p3")], "score_class string, patient_id string")
+    people = members.selectExpr("patient_id", "5L as ehr_risk_score", "60 as age", "1 as has_asthma", "0 as has_copd", "0 as uses_oxygen")
+    log = spark.createDataFrame([{"patient_id": "p2", "alert_time": start - dt.timedelta(hours=1)}], schemas.ALERTS)
+    found = backfill_alerts(scores, members, people, log, schedule).select("patient_id", "alert_time").collect()
+    first, later = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 23, 10)
+    assert sorted(map(tuple, found)) == [("p1", first), ("p2", later), ("p3", first)]
