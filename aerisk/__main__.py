@@ -125,6 +125,7 @@ def main(argv: list[str] | None = None) -> None:
             records.selectExpr("cast(key as string) as key", "cast(value as string) as value").show(truncate=False)
     elif args.command == "score-stream":
         from aerisk.plans.scoring import load_cohort
+        from aerisk.sources.sinks import large_dated_writes
         from aerisk.streaming.score_stream import read_event_stream, stream_scores, write_score_stream
 
         cohort = load_cohort(spark, args.cohort)
@@ -133,7 +134,8 @@ def main(argv: list[str] | None = None) -> None:
         records = read_event_stream(spark, kafka_options=kafka, path=args.records, starting_offsets="earliest",
                                     max_offsets_per_trigger=args.max_offsets_per_trigger, file_glob=args.records_glob)
         scores = stream_scores(records, cohort, rows, max_events_per_batch=args.max_offsets_per_trigger if kafka else None)
-        write_score_stream(scores, args.out, args.checkpoint, available_now=args.available_now).awaitTermination()
+        with large_dated_writes(spark):
+            write_score_stream(scores, args.out, args.checkpoint, available_now=args.available_now).awaitTermination()
     elif args.command == "refresh-cycle":
         from aerisk.plans import cycle
         from aerisk.plans.scoring import Warehouse

@@ -73,12 +73,14 @@ def spread_events(events: DataFrame, partitions: int | None = None, by_date: boo
 
     With ``by_date`` a task gets events of one date or of a few in a row, for
     tables that are written by date: tasks and dates then add up to the number
-    of files instead of multiplying. Events of one date still spread evenly.
+    of files instead of multiplying. Events of one date still spread evenly,
+    town by town, so that a file names few patients, and each of them often:
+    such columns take a fraction of the space.
     """
     n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     identity = ["event_id", "kafka_timestamp", "location_id"]
     if by_date:
-        return events.repartitionByRange(n, utc_date(F.col("event_time")), F.xxhash64(*identity))
+        return events.repartitionByRange(n, utc_date(F.col("event_time")), "location_id", F.xxhash64(*identity))
     return events.repartition(n, *identity)
 
 

@@ -75,3 +75,5 @@ def test_a_task_writes_few_dates(spark):
     one_date = spread_events(hours.selectExpr("event_id", "timestamp'2026-03-01' as event_time", "kafka_timestamp", "location_id"), 8, by_date=True)
     sizes = [r["count"] for r in one_date.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 3 * 720 / 8
+    towns = spread_events(hours.withColumn("event_time", F.lit("2026-03-01").cast("timestamp")), 8, by_date=True)
+    assert max(r["n"] for r in towns.groupBy(F.spark_partition_id()).agg(F.count_distinct("location_id").alias("n")).collect()) <= 3
