@@ -9,6 +9,7 @@ from aerisk import schemas
 from aerisk.operators.events import decode_events
 from aerisk.operators.scoring import score_events, spread_events
 from aerisk.plans.scoring import run_score_stream
+from aerisk.sources.sinks import DATED_WRITES
 from aerisk.streaming.loader import load_new_files
 from aerisk.streaming.score_stream import SCORE_TABLE, read_scores
 
@@ -77,3 +78,14 @@ def test_a_task_writes_few_dates(spark):
     assert len(sizes) == 8 and max(sizes) < 3 * 720 / 8
     towns = spread_events(hours.withColumn("event_time", F.lit("2026-03-01").cast("timestamp")), 8, by_date=True)
     assert max(r["n"] for r in towns.groupBy(F.spark_partition_id()).agg(F.count_distinct("location_id").alias("n")).collect()) <= 3
+
+
+def test_a_loaded_file_stores_each_patient_id_once(spark, tmp_path):
+    """30,000 made-up ids in 20 rows each take little more than a number a row, and the session keeps its settings."""
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("sha2(cast(id % 30000 as string), 256) as patient_id", "date'2026-03-01' as event_date")
+    rows.write.parquet(f"{tmp_path}/scores")
+    before = {name: spark.conf.get(name, None) for name in DATED_WRITES}
+    loaded = load_new_files(spark, f"{tmp_path}/scores", f"{tmp_path}/loaded", f"{tmp_path}/checkpoint", rows.schema, rows.schema, ["event_date"])
+    assert loaded.count() == 600_000 and loaded.distinct().count() == 30_000
+    assert sum(f.stat().st_size for f in (tmp_path / "loaded").rglob("*.parquet")) < 6_000_000
+    assert {name: spark.conf.get(name, None) for name in DATED_WRITES} == before
