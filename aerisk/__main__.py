@@ -4,7 +4,7 @@
     python -m aerisk build-baseline --root DATA --out BASELINE
     python -m aerisk build-manifest --features FEATURES --out MANIFEST
     python -m aerisk publish-events --root DATA --manifest MANIFEST --geocodes GEOCODES (--bootstrap SERVERS | --out DIR | --dry-run)
-    python -m aerisk score-stream --records RECORDS_DIR --cohort FEATURES_cohort --out SCORES --checkpoint CHK
+    python -m aerisk score-stream --records RECORDS_DIR --cohort FEATURES_groups --out SCORES --checkpoint CHK
     python -m aerisk refresh-cycle --root DATA --base BASE [--cycle-id ID]
 
 The refresh cycle reads BASE/lake/patient_features (build-features) and BASE/lake/risk_scores (score-stream) and

@@ -40,16 +40,21 @@ EVENT_COLUMNS = (
 
 
 def cohort_side(cohort: DataFrame) -> DataFrame:
-    """The narrow static side: location, patient and the three inputs of the bonus."""
+    """The narrow static side: location, patient, the three inputs of the bonus and, for groups, their ``patients``."""
     return cohort.select(
         "location_id",
         "patient_id",
         F.coalesce(F.col("ehr_risk_score"), F.lit(0)).cast("long").alias("_ehr"),
         F.coalesce(F.col("has_asthma"), F.lit(0)).cast("int").alias("_asthma"),
         scoring.copd_any().cast("int").alias("_copd"),
+        *_people(cohort),
     ).filter(F.col("location_id").isNotNull())
 
 
+def _people(df: DataFrame) -> list[str]:
+    return ["patients"] if "patients" in df.columns else []
+
+
 def _event_side(events: DataFrame) -> DataFrame:
     scored = with_weather_scores(events)
     return scored.select(*EVENT_COLUMNS, "weather_risk_score", "ozone_score", "particulate_score")
@@ -60,7 +65,7 @@ def _finish(joined: DataFrame, w: FinalWeights) -> DataFrame:
                                      "_asthma", "_copd", w)
     return joined.withColumn("final_risk_score", final).withColumn(
         "final_risk_level", scoring.level("final_risk_score", w.high_at, w.medium_at)
-    ).select(*schemas.SCORES.fieldNames())
+    ).select(*schemas.SCORES.fieldNames(), *_people(joined))
 
 
 def spread_events(events: DataFrame, partitions: int | None = None, by_date: bool = False) -> DataFrame:
@@ -103,7 +108,8 @@ def score_events(
     limit). Events within ``EVENT_BROADCAST_ROWS`` are broadcast; else the
     cohort is broadcast when within ``broadcast_rows``; otherwise the salted
     shuffle join is used. ``by_date`` keeps the events of a date together when
-    the cohort is broadcast, see ``spread_events``.
+    the cohort is broadcast, see ``spread_events``. Rows for the groups of
+    ``score_groups`` keep their number of ``patients``.
     """
     ev = _event_side(events)
     side = cohort_side(cohort)
@@ -148,6 +154,33 @@ def class_cohort(members: DataFrame) -> DataFrame:
     return members.select(F.col("score_class").alias("patient_id"), *members.columns[2:]).distinct()
 
 
+def score_groups(cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(groups, members): patients of a location who agree in all that a score depends on, to be scored and stored as one.
+
+    ``groups`` is a cohort with a row for each group, which stands in for the
+    patient, and its number of ``patients``. ``members`` has (score_group,
+    patient_id) for each cohort row. A group is named after its members too: a
+    rebuilt cohort gives a new name to each group that it changes, and scores
+    that are stored under the old one keep their patients.
+    """
+    alike = ["location_id", "_ehr", "_asthma", "_copd"]
+    side = cohort_side(cohort)
+    who = [F.sum(F.xxhash64(F.lit(seed), "patient_id").cast("decimal(20,0)")) for seed in (1, 2)]
+    found = side.groupBy(*alike).agg(F.count("*").alias("patients"), *[w.alias(f"_who{i}") for i, w in enumerate(who)])
+    found = found.withColumn("score_group", F.concat(F.lit("group-"), F.md5(F.concat_ws("|", *found.columns))))
+    groups = found.select(
+        F.col("score_group").alias("patient_id"), "location_id", F.col("_ehr").alias("ehr_risk_score"), F.col("_asthma").alias("has_asthma"),
+        F.col("_copd").alias("has_copd"), F.lit(0).alias("has_emphysema"), F.lit(0).alias("has_chronic_bronchitis"), "patients")
+    return groups, side.join(found, alike).select("score_group", "patient_id")
+
+
+def scores_of_members(scores: DataFrame, members: DataFrame) -> DataFrame:
+    """A score row for each patient, from rows of groups; rows that name a patient already stay as they are."""
+    named = members.select(F.col("score_group").alias("patient_id"), F.struct(F.col("patient_id").alias("id")).alias("_member"))
+    patient = F.when(F.col("_member").isNull(), F.col("patient_id")).otherwise(F.col("_member.id"))
+    return scores.join(named, "patient_id", "left").withColumn("patient_id", patient).select(*[c for c in scores.columns if c != "patients"])
+
+
 def score_rows(df: DataFrame) -> Column:
     """Aggregate: how many score rows ``df`` stands for, which holds score rows or readings with ``patients``."""
     return F.coalesce(F.sum("patients"), F.lit(0)) if "patients" in df.columns else F.count("*")

@@ -31,6 +31,7 @@ from aerisk.operators import status as status_ops
 from aerisk.plans.context import DEFAULT_NOW, Tables
 from aerisk.plans.scoring import Warehouse
 from aerisk.sources.sinks import write_snapshot
+from aerisk.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +46,9 @@ class CycleResult:
     row_counts: dict
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def seed_alert_log(spark: SparkSession, alerts_root: str, log: DataFrame) -> None:
     """Start the alert table from an existing log, once."""
-    if not _path_exists(spark, alerts_root):
+    if not path_exists(spark, alerts_root):
         dated = alert_ops.as_alert_log(log).withColumns({"alert_date": utc_date(F.col("alert_time")), "cycle": F.lit("seed")})
         dated.repartition("alert_date").write.partitionBy("alert_date", "cycle").parquet(alerts_root)
 
@@ -88,7 +83,7 @@ def refresh_cycle_run(wh: Warehouse, now: dt.datetime = DEFAULT_NOW, cycle_id: s
     """Run one cycle over the warehouse folders of ``wh``."""
     spark = wh.spark
     cycle_id = cycle_id or uuid.uuid4().hex
-    scores = wh.load_scores()
+    wh.load_scores()
     features = wh.reload_features()
     write_snapshot(location_ops.dim_location(features), wh.wh_dim)
     before = read_alert_log(spark, wh.wh_alerts, exclude_cycle=cycle_id, since=now - dt.timedelta(hours=COOLDOWN_HOURS))
@@ -99,7 +94,7 @@ def refresh_cycle_run(wh: Warehouse, now: dt.datetime = DEFAULT_NOW, cycle_id: s
     written = alert_ops.as_alert_log(spark.read.schema(schemas.ALERTS).parquet(target))
     log_after = read_alert_log(spark, wh.wh_alerts)
     digest = [r.asDict() for r in alert_ops.alert_digest(log_after, now).collect()] if not written.isEmpty() else []
-    counts = {r["table_name"]: r["total_rows"] for r in status_ops.table_row_counts(scores, features, log_after).collect()}
+    counts = {r["table_name"]: r["total_rows"] for r in status_ops.table_row_counts(wh.readings(), features, log_after).collect()}
     for message in digest:
         log.info("alert digest: %s\n%s", message["subject"], message["body"])
     log.info("cycle %s table rows: %s", cycle_id, counts)

@@ -13,11 +13,12 @@ from aerisk.functions.dates import date_literal
 from aerisk.operators import baseline as baseline_ops
 from aerisk.operators import features as feature_ops
 from aerisk.operators import patients as patient_ops
+from aerisk.operators.scoring import score_groups
 from aerisk.plans.context import DEFAULT_TODAY, Tables
 from aerisk.plans.duckdb_sql import FEATURE_CTES, slug_sql, with_ctes, years_sql
 from aerisk.session import scratch_dir
-from aerisk.sources.sinks import cohort_path, write_snapshot
-from aerisk.sources.tables import preview_table
+from aerisk.sources.sinks import cohort_path, groups_path, members_path, write_snapshot
+from aerisk.sources.tables import path_exists, preview_table
 
 log = logging.getLogger(__name__)
 
@@ -112,11 +113,23 @@ def run_feature_build(tables: Tables, feature_path: str) -> FeatureBuild:
     write_snapshot(tables.features(), feature_path)
     written = spark.read.parquet(feature_path)
     write_snapshot(feature_ops.respiratory_cohort(written), cohort_path(feature_path))
+    write_groups(spark, feature_path)
     summary = feature_ops.feature_summary(written).first().asDict()
     log.info("feature build at %s: %s", feature_path, summary)
     return FeatureBuild(feature_path, cohort_path(feature_path), summary)
 
 
+def write_groups(spark: SparkSession, feature_path: str) -> None:
+    """Write the score groups of the cohort snapshot, after adding the members of those that are new."""
+    groups, members = score_groups(spark.read.parquet(cohort_path(feature_path)))
+    path = members_path(feature_path)
+    if path_exists(spark, path):
+        known = spark.read.schema(members.schema).parquet(path).select("score_group").distinct()
+        members = members.join(known, "score_group", "left_anti")
+    members.write.mode("append").parquet(path)
+    write_snapshot(groups, groups_path(feature_path))
+
+
 def build_patient_features(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Batch job: raw records to the feature snapshot (returned) and the cohort snapshot."""
     out = scratch_dir(spark, "features") + "/patient_features"

@@ -14,7 +14,6 @@ from aerisk.operators.reports import trailing_window
 from aerisk.plans.context import Tables
 from aerisk.plans.cycle import read_alert_log
 from aerisk.plans.scoring import Warehouse
-from aerisk.streaming.score_stream import read_scores
 
 
 class StoredTables(Tables):
@@ -38,10 +37,10 @@ class StoredTables(Tables):
         return self.spark.read.parquet(self.warehouse.wh_dim)
 
     def scores(self) -> DataFrame:
-        return read_scores(self.spark, self.warehouse.wh_scores)
+        return self.warehouse.scores()
 
     def readings(self) -> DataFrame:
-        return self.scores()
+        return self.warehouse.readings()
 
     def rows_per_patient(self) -> DataFrame:
         return self.scores().groupBy("patient_id").agg(F.count("*").alias("score_rows"))

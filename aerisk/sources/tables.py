@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def pick_column(df: DataFrame, *names: str, required: bool = True) -> str | None:
     """The first of ``names`` present in ``df`` (exact name first, then ignoring case)."""
     cols = df.columns

@@ -9,6 +9,8 @@ the append exactly-once under retries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,13 +35,14 @@ def load_new_files(spark: SparkSession, src: str, dest: str, checkpoint: str, so
     return spark.read.schema(target_schema).parquet(dest)
 
 
-def merge_new_files(src: str, table: LatestTable, checkpoint: str) -> DataFrame:
+def merge_new_files(src: str, table: LatestTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Merge every committed file of ``src`` not merged before into ``table``; return the table.
 
     Each batch of files is one merge under the batch's number, so a batch that
     is run again after a failure changes nothing. ``checkpoint`` belongs to the table.
+    ``prepare`` turns the rows of a batch into those to merge.
     """
     stream = table.spark.readStream.schema(table.schema).parquet(src).writeStream
-    merge = stream.foreachBatch(lambda rows, batch: table.merge(rows, f"batch-{batch}"))
+    merge = stream.foreachBatch(lambda rows, batch: table.merge(prepare(rows), f"batch-{batch}"))
     merge.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     return table.read()

@@ -22,6 +22,9 @@ from aerisk.operators.scoring import BROADCAST_ROWS, score_events
 TOPIC = "environment_raw"
 SCORE_TABLE = T.StructType(schemas.SCORES.fields + [T.StructField("event_date", T.DateType(), True)])
 
+#: Scores as the stream stores them: a row may stand for all ``patients`` of a score group, which it names as ``patient_id``.
+GROUP_TABLE = T.StructType([*schemas.SCORES.fields, T.StructField("patients", T.LongType()), T.StructField("event_date", T.DateType())])
+
 
 def read_event_stream(spark: SparkSession, kafka_options: dict | None = None, path: str | None = None,
                       topic: str = TOPIC, starting_offsets: str = "latest",

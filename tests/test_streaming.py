@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aerisk import schemas
 from aerisk.operators.events import decode_events
 from aerisk.operators.scoring import score_events, spread_events
-from aerisk.plans.scoring import run_score_stream
+from aerisk.plans.features import write_groups
+from aerisk.plans.scoring import Warehouse, run_score_stream
 from aerisk.sources.sinks import DATED_WRITES
 from aerisk.streaming.loader import load_new_files
 from aerisk.streaming.score_stream import SCORE_TABLE, read_scores
@@ -89,3 +90,31 @@ def test_a_loaded_file_stores_each_patient_id_once(spark, tmp_path):
     assert loaded.count() == 600_000 and loaded.distinct().count() == 30_000
     assert sum(f.stat().st_size for f in (tmp_path / "loaded").rglob("*.parquet")) < 6_000_000
     assert {name: spark.conf.get(name, None) for name in DATED_WRITES} == before
+
+
+def test_stored_scores_do_not_grow_with_patients_who_score_alike(spark, tmp_path):
+    """500 made-up patients of a town take one stored row an event, and a later cohort leaves earlier scores alone."""
+    (tmp_path / "records").mkdir()
+    wh = Warehouse(spark, str(tmp_path), "groups", base=str(tmp_path / "base"))
+    spark.range(503).write.parquet(f"{tmp_path}/patients.parquet")
+    columns = ["location_id", "patient_id", "ehr_risk_score", "has_asthma", "has_copd", "has_emphysema", "has_chronic_bronchitis"]
+
+    def run(patients, name, events):
+        cohort = spark.range(patients).selectExpr("'a_ma'", "concat('p', id)", "10L", "1", "0", "0", "0").toDF(*columns)
+        others = [("a_ma", "twice", 3, 0, 1, 0, 0)] * 2 + [("a_ma", None, 20, 0, 0, 0, 0)]
+        cohort = cohort.union(spark.createDataFrame(others, "a string, b string, c long, d int, e int, f int, g int"))
+        cohort.write.mode("overwrite").parquet(wh.cohort)
+        write_groups(spark, wh.features)
+        land(spark, str(tmp_path), name, events)
+        wh.run_stream(f"{tmp_path}/records")
+        return score_events(decode_events(spark.read.parquet(f"{tmp_path}/records/{name}.parquet")), cohort, cohort_rows=patients + 3)
+
+    first = run(500, "first", [("a_ma", "2026-03-30T10:00:00Z", 40.0), ("a_ma", "2026-03-30T11:00:00Z", 5.0)])
+    want = sorted(map(repr, first.collect()))
+    loaded = wh.load_scores().select(*schemas.SCORES.fieldNames())
+    assert sorted(map(repr, loaded.collect())) == want and len(want) == 2 * 503
+    assert wh.readings().count() == 2 * 3 and wh.readings().agg(F.sum("patients")).first()[0] == 2 * 503
+    second = run(400, "second", [("a_ma", "2026-03-31T10:00:00Z", 300.0)])
+    want = sorted(want + list(map(repr, second.collect())))
+    assert sorted(map(repr, wh.load_scores().select(*schemas.SCORES.fieldNames()).collect())) == want
+    assert wh.merge_current().count() == 502
