@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from aerisk.llm import packing
 from aerisk.llm.packing import best_cuts, pack
 from aerisk.llm.winnowing import drop_leaked, find_leaks
 from tests.llm.texts import ODD, documents, prose
@@ -87,3 +88,24 @@ def test_short_items_drop_no_documents(spark):
     items = spark.createDataFrame([(1, "tower"), (2, "a red tower"), (3, prose(50, 10))], "item_id long, text string")
     left = drop_leaked(documents(spark, ["a red tower", "tower " * 20, "so " + prose(50, 10)]), items)
     assert sorted(r.doc_id for r in left.collect()) == [0, 1]
+
+
+def test_common_pieces_stay_remembered_among_many_rare_ones(monkeypatch):
+    """Words that come again in every text go through the tokenizer once, although rare ones fill the memory."""
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.PieceTokens(file.read())
+    plain, seen = tokens.tokenizer, []
+
+    class Watched:
+        def __getattr__(self, name):
+            return lambda texts, **options: seen.extend(texts) or getattr(plain, name)(texts, **options)
+
+    tokens.tokenizer = Watched()
+    for i in range(12):
+        text = " ".join([*(f"common{chr(97 + j)}" for j in range(10)), *(f"rare{chr(97 + i)}{chr(97 + j)}" for j in range(20))])
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts, ends, _ = packing.token_pieces(data, np.array([0, len(data)]))
+        ids, count = tokens.encode(data, starts, ends)
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and count.sum() == len(ids)
+    assert len(seen) == len(set(seen)) == 10 + 12 * 20
